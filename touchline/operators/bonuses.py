@@ -158,9 +158,36 @@ def page_played_wide(rows: DataFrame, bonuses=None) -> DataFrame:
     bonuses = bonuses or schemas.QUERIED_BONUSES
     counters = [_counter(s, b) for s in ("h", "v") for b in bonuses]
     per_key = rows.groupBy(*schemas.MATCH_KEY).agg(
-        F.count(F.lit(1)).alias("_rows"), *[F.sum(c).alias(c) for c in counters])
+        F.count(F.lit(1)).alias("pages"), *[F.sum(c).alias(c) for c in counters])
+    return played_wide_from_key_sums(per_key, bonuses)
+
+
+def played_wide_from_key_sums(per_key: DataFrame, bonuses=None) -> DataFrame:
+    """Per team played counts from per-match-key (pages, summed counters) rows."""
+    bonuses = bonuses or schemas.QUERIED_BONUSES
     sides = per_key.select(F.inline(F.array(*[
         F.struct(F.col(f"{s}_teamid").alias("team_id"),
-                 *[(F.col("_rows") * F.col(_counter(s, b))).alias(b) for b in bonuses])
+                 *[(F.col("pages") * F.col(_counter(s, b))).alias(b) for b in bonuses])
         for s in ("h", "v")])))
     return sides.groupBy("team_id").agg(*[F.sum(b).alias(b) for b in bonuses])
+
+
+# -- reference SQL (DuckDB, tables registered as views under their names) -------
+
+ALLOWANCE_GRID_CTE = """
+sizes AS (SELECT CAST(s AS INTEGER) AS nb_players FROM (VALUES (4), (6), (8), (10)) v(s)),
+tracked AS (SELECT b AS bonus FROM (VALUES ('valise'), ('ubereats'), ('suarez'), ('zahia'),
+    ('miroir'), ('chapron'), ('tonton'), ('decat')) v(b)),
+stock AS (SELECT nb_players, bonus, max(allowance) AS allowance FROM allowances GROUP BY ALL),
+grid AS (
+    SELECT s.nb_players, t.bonus, CAST(coalesce(st.allowance, 0) AS BIGINT) AS allowance
+    FROM sizes s CROSS JOIN tracked t
+    LEFT JOIN stock st ON st.nb_players = s.nb_players AND st.bonus = t.bonus)
+"""
+
+LOAD_ALLOWANCE_GRID_SQL = "WITH " + ALLOWANCE_GRID_CTE + "SELECT * FROM grid"
+
+STARTING_STOCK_PER_TEAM_SQL = "WITH " + ALLOWANCE_GRID_CTE + """,
+sized AS (SELECT DISTINCT team_id, nb_players FROM teams WHERE nb_players IN (4, 6, 8, 10))
+SELECT t.team_id, t.nb_players, g.bonus, g.allowance FROM sized t JOIN grid g USING (nb_players)
+"""

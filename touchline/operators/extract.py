@@ -182,3 +182,16 @@ def goal_kinds_by_colour(pages: DataFrame) -> DataFrame:
                         known[1].alias("awarded"), known[2].alias("saved"),
                         (total - known[0] - known[1] - known[2]).alias("unknown"))
     return valid.select("page_id", F.inline(F.array(side_struct("h"), side_struct("v"))))
+
+
+# -- reference SQL (DuckDB, tables registered as views under their names) -------
+
+READ_SAVED_PAGES_SQL = """
+SELECT page_id, url, league_id, season_nb, division, game_season_nb, fetched_at,
+       CAST(coalesce(length(html), 0) AS BIGINT) AS html_chars,
+       CASE WHEN html IS NULL OR length(trim(html, ' ')) = 0 THEN 'no_html'
+            WHEN game_season_nb IS NULL THEN 'no_matchweek'
+            WHEN length(trim(league_id, ' ')) = 0 THEN 'no_league'
+            ELSE 'ok' END AS status
+FROM match_pages
+"""

@@ -185,8 +185,9 @@ def dedupe_stored_history(games: DataFrame) -> DataFrame:
     """One row per match key in the stored layout, keeping the most complete copy."""
     others = [c for c in games.columns if c not in schemas.MATCH_KEY]
     nulls = sum(F.col(c).isNull().cast("int") for c in games.columns)
-    order = F.struct(nulls.alias("_nulls"), F.col("h_total_goals"), F.col("v_total_goals"),
-                     F.col("match_id"), *[F.col(c) for c in others])
+    first = ["h_total_goals", "v_total_goals", "match_id"]
+    order = F.struct(nulls.alias("_nulls"), *[F.col(c) for c in first],
+                     *[F.col(c) for c in others if c not in first])
     best = games.groupBy(*schemas.MATCH_KEY).agg(F.min(order).alias("_best"))
     return best.select(*[F.col(f"_best.{c}").alias(c) if c in others else F.col(c)
                          for c in games.columns])
@@ -319,3 +320,257 @@ def busiest_card_players(games: DataFrame, bonus: DataFrame, top: int = 100) ->
     totals = bonuses_played(games, bonus).groupBy("team_id").agg(
         F.sum("played").cast("bigint").alias("est_cards"))
     return totals.orderBy(F.desc("est_cards"), F.asc("team_id")).limit(top)
+
+
+# -- reference SQL (DuckDB, tables registered as views under their names) -------
+
+_Q8 = ["valise", "ubereats", "suarez", "zahia", "miroir", "chapron", "tonton", "decat"]
+_S10 = _Q8 + ["defenseurs5", "defenseurs4"]
+
+
+def _side_cells(side: str, names: list, team_alias: str = "team_id") -> str:
+    labels = ", ".join(f"'{schemas.STORED_BONUSES[schemas.STORED_COUNTERS.index(n)]}'"
+                       for n in names)
+    values = ", ".join(f"{side}_{n}" for n in names)
+    return (f"SELECT {side}_teamid AS {team_alias}, '{side}' AS side, game_season_nb, "
+            f"unnest([{labels}]) AS bonus, unnest([{values}]) AS n FROM joined")
+
+
+def _joined_cells(names: list) -> str:
+    return f"""
+joined AS (SELECT g.h_teamid, g.v_teamid, g.game_season_nb, b.*
+           FROM games_history g JOIN bonus_history b ON g.match_id = b.match_id),
+cells AS ({_side_cells('h', names)} UNION ALL {_side_cells('v', names)})
+"""
+
+
+_GRID = """
+sizes AS (SELECT CAST(s AS INTEGER) AS nb_players FROM (VALUES (4), (6), (8), (10)) v(s)),
+tracked AS (SELECT b AS bonus FROM (VALUES ('valise'), ('ubereats'), ('suarez'), ('zahia'),
+    ('miroir'), ('chapron'), ('tonton'), ('decat')) v(b)),
+stock AS (SELECT nb_players, bonus, max(allowance) AS allowance FROM allowances GROUP BY ALL),
+grid AS (
+    SELECT s.nb_players, t.bonus, CAST(coalesce(st.allowance, 0) AS BIGINT) AS allowance
+    FROM sizes s CROSS JOIN tracked t
+    LEFT JOIN stock st ON st.nb_players = s.nb_players AND st.bonus = t.bonus),
+sized AS (SELECT DISTINCT team_id, nb_players FROM teams WHERE nb_players IN (4, 6, 8, 10))
+"""
+
+_REPORT = "WITH " + _GRID + "," + _joined_cells(_Q8) + """,
+played AS (SELECT team_id, bonus, sum(n) AS played FROM cells GROUP BY ALL),
+report AS (
+    SELECT t.team_id, t.nb_players, g.bonus, g.allowance,
+           CAST(coalesce(p.played, 0) AS BIGINT) AS played,
+           CAST(g.allowance - coalesce(p.played, 0) AS BIGINT) AS remaining
+    FROM sized t JOIN grid g USING (nb_players)
+    LEFT JOIN played p ON p.team_id = t.team_id AND p.bonus = g.bonus)
+"""
+
+REMAINING_BONUS_FROM_HISTORY_SQL = _REPORT + "SELECT * FROM report"
+
+TEAMS_OUT_OF_STOCK_SQL = _REPORT + """
+SELECT *, remaining < 0 AS overspent FROM report WHERE allowance > 0 AND remaining <= 0
+"""
+
+BONUS_USAGE_BY_LEAGUE_SIZE_SQL = _REPORT + """
+SELECT nb_players, bonus, count(DISTINCT team_id) AS teams,
+       CAST(sum(allowance) AS BIGINT) AS allowance, CAST(sum(played) AS BIGINT) AS played,
+       CAST(sum(played) AS DOUBLE) / CAST(sum(allowance) AS DOUBLE) AS used_share
+FROM report GROUP BY nb_players, bonus HAVING sum(allowance) > 0
+"""
+
+GAMES_WITH_BONUSES_SQL = """
+SELECT g.match_id, g.h_teamid, g.v_teamid, g.game_season_nb,
+       b.h_valise, b.h_ubereats, b.v_valise, b.v_ubereats
+FROM games_history g JOIN bonus_history b ON g.match_id = b.match_id
+"""
+
+BONUSES_PLAYED_BY_SIDE_SQL = "WITH " + _joined_cells(_Q8).strip() + """
+SELECT team_id, side, bonus, CAST(sum(n) AS BIGINT) AS played FROM cells GROUP BY ALL
+"""
+
+BONUSES_PLAYED_SQL = "WITH " + _joined_cells(_Q8).strip() + """
+SELECT team_id, bonus, CAST(sum(n) AS BIGINT) AS played FROM cells GROUP BY ALL
+"""
+
+BONUS_FIRST_PLAYED_WEEK_SQL = "WITH " + _joined_cells(_S10).strip() + """
+SELECT team_id, bonus, min(game_season_nb) AS first_week, count(*) AS times
+FROM cells WHERE n > 0 GROUP BY ALL
+"""
+
+CUMULATIVE_BONUSES_BY_WEEK_SQL = "WITH " + _joined_cells(_Q8).strip() + """,
+weekly AS (SELECT team_id, game_season_nb, CAST(sum(n) AS BIGINT) AS week_cards
+           FROM cells GROUP BY ALL)
+SELECT team_id, game_season_nb, week_cards,
+       CAST(sum(week_cards) OVER (PARTITION BY team_id ORDER BY game_season_nb) AS BIGINT)
+           AS cumulative_cards
+FROM weekly
+"""
+
+REMAINING_BONUS_AS_OF_WEEK_SQL = "WITH " + _GRID + "," + _joined_cells(_Q8) + """,
+weekly AS (SELECT team_id, bonus, game_season_nb, sum(n) AS n FROM cells GROUP BY ALL),
+weeks AS (
+    SELECT t.team_id, t.nb_players, g.bonus, g.allowance,
+           CAST(unnest(range(1, 2 * (t.nb_players - 1) + 1)) AS BIGINT) AS week
+    FROM sized t JOIN grid g USING (nb_players))
+SELECT w.team_id, w.nb_players, w.bonus, w.week,
+       CAST(w.allowance - coalesce(sum(p.n), 0) AS BIGINT) AS remaining
+FROM weeks w LEFT JOIN weekly p
+  ON p.team_id = w.team_id AND p.bonus = w.bonus AND p.game_season_nb < w.week
+GROUP BY w.team_id, w.nb_players, w.bonus, w.week, w.allowance
+"""
+
+READ_STORED_HISTORY_SQL = """
+WITH gc AS (SELECT match_id, count(*) AS games_rows FROM games_history GROUP BY ALL),
+bc AS (SELECT match_id, count(*) AS bonus_rows FROM bonus_history GROUP BY ALL)
+SELECT g.match_id, g.league_id, g.division, g.season_nb, g.h_teamid, g.v_teamid,
+       g.h_total_goals, g.h_awarded_goals, g.v_total_goals, g.v_awarded_goals, g.game_season_nb,
+       gc.games_rows, CAST(coalesce(bc.bonus_rows, 0) AS BIGINT) AS bonus_rows
+FROM games_history g JOIN gc USING (match_id) LEFT JOIN bc USING (match_id)
+"""
+
+INGESTED_MATCHWEEKS_SQL = """
+SELECT league_id, season_nb, division, list_sort(list_distinct(list(game_season_nb))) AS weeks,
+       count(DISTINCT (game_season_nb, h_teamid, v_teamid)) AS matches, count(*) AS rows
+FROM games_history GROUP BY league_id, season_nb, division
+"""
+
+AUDIT_MATCH_ID_COLLISIONS_SQL = """
+SELECT match_id, count(DISTINCT (game_season_nb, h_teamid, v_teamid)) AS matches,
+       count(*) AS rows, list_sort(list_distinct(flatten([list(h_teamid), list(v_teamid)])))
+           AS teams
+FROM games_history GROUP BY match_id
+HAVING count(DISTINCT (game_season_nb, h_teamid, v_teamid)) > 1
+"""
+
+AUDIT_ORPHAN_GAMES_SQL = """
+WITH gc AS (SELECT match_id, count(*) AS games_rows FROM games_history GROUP BY ALL),
+bc AS (SELECT match_id, count(*) AS bonus_rows FROM bonus_history GROUP BY ALL),
+both_ AS (SELECT coalesce(gc.match_id, bc.match_id) AS match_id,
+                 coalesce(games_rows, 0) AS games_rows, coalesce(bonus_rows, 0) AS bonus_rows
+          FROM gc FULL OUTER JOIN bc ON gc.match_id = bc.match_id)
+SELECT match_id, games_rows, bonus_rows, games_rows - bonus_rows AS missing FROM both_
+WHERE games_rows > bonus_rows OR games_rows = 0
+"""
+
+AUDIT_DUPLICATE_SCRAPES_SQL = """
+WITH k AS (SELECT league_id, season_nb, division, game_season_nb, h_teamid, v_teamid,
+                  count(*) AS copies, min(match_id) AS match_id
+           FROM games_history GROUP BY league_id, season_nb, division, game_season_nb,
+                                       h_teamid, v_teamid HAVING count(*) > 1),
+bc AS (SELECT match_id, count(*) AS bonus_copies FROM bonus_history GROUP BY ALL)
+SELECT league_id, season_nb, division, game_season_nb, h_teamid, v_teamid, copies,
+       CAST(coalesce(bonus_copies, 0) AS BIGINT) AS bonus_copies,
+       CAST(copies * coalesce(bonus_copies, 0) AS BIGINT) AS joined_rows
+FROM k LEFT JOIN bc USING (match_id)
+"""
+
+DEDUPE_STORED_HISTORY_SQL = """
+WITH d AS (SELECT DISTINCT * FROM games_history),
+ranked AS (
+    SELECT *, row_number() OVER (
+        PARTITION BY league_id, season_nb, division, game_season_nb, h_teamid, v_teamid
+        ORDER BY (CAST(h_awarded_goals IS NULL AS INT) + CAST(v_awarded_goals IS NULL AS INT)
+                  + CAST(h_total_goals IS NULL AS INT) + CAST(v_total_goals IS NULL AS INT)
+                  + CAST(h_real_goals IS NULL AS INT) + CAST(v_real_goals IS NULL AS INT)),
+                 h_total_goals, v_total_goals, match_id) AS rn
+    FROM d)
+SELECT match_id, league_id, division, season_nb, h_teamid, v_teamid, h_total_goals,
+       v_total_goals, game_season_nb
+FROM ranked WHERE rn = 1
+"""
+
+AUDIT_TEAM_SIZE_CONFLICTS_SQL = """
+SELECT team_id, list_sort(list_distinct(list(nb_players))) AS sizes,
+       bool_or(nb_players IS NULL) AS has_null, count(*) AS rows
+FROM teams GROUP BY team_id
+HAVING count(DISTINCT nb_players) > 1
+    OR (count(DISTINCT nb_players) >= 1 AND bool_or(nb_players IS NULL))
+"""
+
+AUDIT_UNMATCHED_TEAM_IDS_SQL = """
+WITH known AS (SELECT h_teamid AS team_id FROM games_history
+               UNION SELECT v_teamid FROM games_history),
+roster AS (SELECT DISTINCT team_id FROM teams)
+SELECT r.team_id, contains(r.team_id, ' ') AS has_space,
+       CASE WHEN replace(r.team_id, ' ', '_') IN (SELECT team_id FROM known)
+            THEN replace(r.team_id, ' ', '_') END AS suggestion
+FROM roster r WHERE r.team_id NOT IN (SELECT team_id FROM known)
+"""
+
+_ONE_COPY = """
+one AS (
+    SELECT league_id, season_nb, division, game_season_nb, h_teamid, v_teamid,
+           h_total_goals, v_total_goals
+    FROM games_history
+    QUALIFY row_number() OVER (
+        PARTITION BY league_id, season_nb, division, game_season_nb, h_teamid, v_teamid
+        ORDER BY h_total_goals, v_total_goals) = 1),
+sides AS (
+    SELECT league_id, season_nb, division, game_season_nb, h_teamid AS team_id,
+           v_teamid AS opponent, h_total_goals AS gf, v_total_goals AS ga FROM one
+    UNION ALL
+    SELECT league_id, season_nb, division, game_season_nb, v_teamid, h_teamid,
+           v_total_goals, h_total_goals FROM one)
+"""
+
+LEAGUE_STANDINGS_SQL = "WITH " + _ONE_COPY + """,
+tab AS (
+    SELECT league_id, season_nb, division, team_id, count(*) AS played,
+           count(*) FILTER (WHERE gf > ga) AS won, count(*) FILTER (WHERE gf = ga) AS drawn,
+           count(*) FILTER (WHERE gf < ga) AS lost,
+           CAST(sum(gf) AS BIGINT) AS goals_for, CAST(sum(ga) AS BIGINT) AS goals_against
+    FROM sides GROUP BY ALL)
+SELECT *, CAST(3 * won + drawn AS BIGINT) AS points,
+       CAST(rank() OVER (PARTITION BY league_id, season_nb, division
+                         ORDER BY 3 * won + drawn DESC, goals_for - goals_against DESC,
+                                  goals_for DESC) AS INTEGER) AS rank
+FROM tab
+"""
+
+HEAD_TO_HEAD_SQL = "WITH " + _ONE_COPY + """
+SELECT least(h_teamid, v_teamid) AS team_a, greatest(h_teamid, v_teamid) AS team_b,
+       count(*) AS meetings,
+       count(*) FILTER (WHERE (CASE WHEN h_teamid < v_teamid THEN h_total_goals - v_total_goals
+                                    ELSE v_total_goals - h_total_goals END) > 0) AS a_wins,
+       count(*) FILTER (WHERE (CASE WHEN h_teamid < v_teamid THEN h_total_goals - v_total_goals
+                                    ELSE v_total_goals - h_total_goals END) < 0) AS b_wins,
+       count(*) FILTER (WHERE h_total_goals = v_total_goals) AS draws,
+       CAST(sum(CASE WHEN h_teamid < v_teamid THEN h_total_goals ELSE v_total_goals END)
+            AS BIGINT) AS a_goals,
+       CAST(sum(CASE WHEN h_teamid < v_teamid THEN v_total_goals ELSE h_total_goals END)
+            AS BIGINT) AS b_goals
+FROM one GROUP BY ALL
+"""
+
+_SIZES = """
+sizes AS (
+    SELECT league_id, season_nb, division, min(nb_players) AS nb_players
+    FROM (SELECT DISTINCT league_id, season_nb, division, nb_players FROM leagues
+          WHERE nb_players IN (4, 6, 8, 10))
+    GROUP BY ALL HAVING count(*) = 1)
+"""
+
+HOME_ADVANTAGE_BY_LEAGUE_SIZE_SQL = "WITH " + _ONE_COPY + "," + _SIZES + """
+SELECT nb_players, count(*) AS matches,
+       count(*) FILTER (WHERE h_total_goals > v_total_goals) AS home_wins,
+       count(*) FILTER (WHERE h_total_goals = v_total_goals) AS draws,
+       count(*) FILTER (WHERE h_total_goals < v_total_goals) AS away_wins,
+       count(*) FILTER (WHERE h_total_goals > v_total_goals) / count(*) AS home_win_rate,
+       avg(CAST(h_total_goals + v_total_goals AS DOUBLE)) AS avg_goals
+FROM one JOIN sizes USING (league_id, season_nb, division) GROUP BY nb_players
+"""
+
+TEAM_FORM_LAST5_SQL = "WITH " + _ONE_COPY + """,
+res AS (SELECT team_id, division, game_season_nb, opponent,
+               CASE WHEN gf > ga THEN 'W' WHEN gf = ga THEN 'D' ELSE 'L' END AS r FROM sides),
+prev AS (SELECT team_id, division, game_season_nb,
+                list(r) OVER (PARTITION BY team_id, division ORDER BY game_season_nb, opponent
+                              ROWS BETWEEN 5 PRECEDING AND 1 PRECEDING) AS l
+         FROM res)
+SELECT team_id, division, game_season_nb, coalesce(array_to_string(l, ''), '') AS form,
+       CAST(coalesce(list_sum(list_transform(l, lambda x: CASE x WHEN 'W' THEN 3 WHEN 'D' THEN 1
+                                                              ELSE 0 END)), 0) AS BIGINT)
+           AS points_last5
+FROM prev
+"""

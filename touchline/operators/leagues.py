@@ -103,3 +103,45 @@ def matchweek_progress(leagues: DataFrame, valid_pages: DataFrame,
         F.coalesce("matches_known", F.lit(0)).cast("bigint").alias("matches_known"),
         (F.coalesce("matches_known", F.lit(0)).cast("double")
          / (sw * F.col("nb_players") / 2).cast("double")).alias("share"))
+
+
+# -- reference SQL (DuckDB, tables registered as views under their names) -------
+
+VALIDATE_LEAGUE_CONFIGS_SQL = """
+WITH rows AS (SELECT DISTINCT league_id, season_nb, division, nb_players, matchweeks FROM leagues),
+checked AS (
+    SELECT *, coalesce(nb_players IN (4, 6, 8, 10), false) AS valid,
+           count(*) OVER (PARTITION BY league_id, season_nb, division) AS variants
+    FROM rows)
+SELECT league_id, season_nb, division, nb_players, valid,
+       CASE WHEN valid THEN CAST(2 * (nb_players - 1) AS BIGINT) END AS season_weeks,
+       list_sort(list_distinct(matchweeks)) AS weeks,
+       CAST(CASE WHEN valid THEN len(list_filter(coalesce(list_distinct(matchweeks), []),
+                                                 lambda w: w < 1 OR w > 2 * (nb_players - 1)))
+                 ELSE len(coalesce(list_distinct(matchweeks), [])) END AS BIGINT) AS out_of_range,
+       variants > 1 AS conflict
+FROM checked
+"""
+
+EXPECTED_FIXTURE_SLOTS_SQL = """
+WITH rows AS (
+    SELECT DISTINCT league_id, season_nb, division, nb_players, matchweeks FROM leagues
+    WHERE nb_players IN (4, 6, 8, 10)),
+weeks AS (
+    SELECT league_id, season_nb, division, nb_players,
+           unnest(coalesce(list_distinct(matchweeks),
+                           range(1, 2 * (nb_players - 1) + 1))) AS matchweek
+    FROM rows)
+SELECT DISTINCT league_id, season_nb, division, CAST(matchweek AS BIGINT) AS matchweek,
+       CAST(unnest(range(0, nb_players // 2)) AS INTEGER) AS slot
+FROM weeks
+"""
+
+SELECT_PAGES_FOR_MATCHWEEKS_SQL = """
+SELECT p.page_id, p.url, p.league_id, p.season_nb, p.division, p.game_season_nb, p.fetched_at
+FROM match_pages p
+WHERE EXISTS (
+    SELECT 1 FROM leagues c
+    WHERE c.league_id = p.league_id AND c.season_nb = p.season_nb AND c.division = p.division
+      AND (c.matchweeks IS NULL OR list_contains(c.matchweeks, p.game_season_nb)))
+"""
