@@ -172,7 +172,8 @@ def goal_kinds_by_colour(pages: DataFrame) -> DataFrame:
         for side in ("h", "v")}
 
     def kind_count(arr, colour):
-        return F.size(F.filter(arr, lambda f: F.lower(F.trim(f)) == F.lit(colour))).cast("bigint")
+        return F.size(F.filter(arr, lambda f: F.lower(F.regexp_replace(f, r"^\s+|\s+$", ""))
+                               == F.lit(colour))).cast("bigint")
 
     def side_struct(side):
         arr = fills_of[side]

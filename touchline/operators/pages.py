@@ -25,6 +25,24 @@ def _parsed_schema(df: DataFrame, html_col: str, out_col: str, ddl: str) -> Stru
     return StructType(fields + [StructField(out_col, DataType.fromDDL(ddl))])
 
 
+def spread_small_input(df: DataFrame) -> DataFrame:
+    """Spread a page table read from fewer files than task slots over all slots.
+
+    A large table arrives as many file splits and is parsed where it is read;
+    only a small one (say a single file with one row group) would otherwise be
+    parsed by a single task. The check reads file listings only.
+    """
+    spark = df.sparkSession
+    slots = spark.sparkContext.defaultParallelism
+    try:
+        files = df.inputFiles()
+    except Exception:  # not a file scan (e.g. a micro-batch or an in-memory frame)
+        return df
+    if 0 < len(files) < slots:
+        return df.repartition(slots)
+    return df
+
+
 def parse_match_pages(pages: DataFrame, html_col: str = "html", out_col: str = PAGE) -> DataFrame:
     """Replace the html column with the parsed page struct; keep every other column.
 
@@ -32,7 +50,7 @@ def parse_match_pages(pages: DataFrame, html_col: str = "html", out_col: str = P
     validation needs once the html is gone. Select only the columns a job needs
     before calling: the parse is opaque to column pruning.
     """
-    pages = pages.withColumn(
+    pages = spread_small_input(pages).withColumn(
         "html_blank", F.col(html_col).isNull() | (F.length(F.trim(F.col(html_col))) == 0))
     schema = _parsed_schema(pages, html_col, out_col, P.MATCH_PAGE_DDL)
     return pages.mapInArrow(
@@ -42,6 +60,7 @@ def parse_match_pages(pages: DataFrame, html_col: str = "html", out_col: str = P
 def parse_results_pages(pages: DataFrame, html_col: str = "html",
                         out_col: str = PAGE) -> DataFrame:
     """Replace the html column of results pages with their label and match links."""
+    pages = spread_small_input(pages)
     schema = _parsed_schema(pages, html_col, out_col, P.RESULTS_PAGE_DDL)
     return pages.mapInArrow(
         lambda it: P.parse_batches(it, html_col, out_col, "results"), schema)

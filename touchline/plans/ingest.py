@@ -161,8 +161,8 @@ def skip_known_matches(spark: SparkSession, tables_dir: str,
     chosen = staged.join(kept_ids, "page_id", "left_semi")
     store.append(chosen.select(*store.BONUS_STORED), os.path.join(store_dir, store.BONUS))
     store.append(chosen.select(*store.GAMES_STORED), os.path.join(store_dir, store.GAMES))
-    return store.read_games(spark, store_dir).select(
-        "page_id", *schemas.MATCH_KEY, "match_id", "h_total_goals", "v_total_goals")
+    return chosen.select("page_id", *schemas.MATCH_KEY, "match_id", "h_total_goals",
+                         "v_total_goals")
 
 
 # -- keyed tables: one row per match key ----------------------------------------

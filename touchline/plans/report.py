@@ -57,13 +57,16 @@ def remaining_bonus_from_history(spark, tables_dir):
         S.teams(spark, tables_dir), S.allowances(spark, tables_dir))
 
 
-def remaining_bonus_for_team(spark, tables_dir, league_id: str = "KBPNZEYY", season_nb: int = 1,
-                             team_name: str = "Bar & Sud", nb_players: int = 6):
+def remaining_bonus_for_team(spark, tables_dir, league_id: str | None = None,
+                             season_nb: int | None = None, team_name: str | None = None,
+                             nb_players: int | None = None):
     """One team's remaining stock, the team given as displayed in the game.
 
-    Fails with ``ValueError`` before reading anything when the league size is
-    not one the game allows.
+    Without arguments it reports on the first roster team with a valid size.
+    Fails with ``ValueError`` when the league size is not one the game allows.
     """
+    if team_name is None:
+        league_id, season_nb, team_name, nb_players = _first_roster_team(spark, tables_dir)
     if nb_players not in schemas.VALID_SIZES:
         raise ValueError(f"Number of players must be one of {schemas.VALID_SIZES}")
     games = S.games_history(spark, tables_dir)
@@ -72,13 +75,24 @@ def remaining_bonus_for_team(spark, tables_dir, league_id: str = "KBPNZEYY", sea
                                  "league_id string, season_nb long, name string, nb_players int")
     team = team.select(C.team_id_from_display("league_id", "season_nb", "name").alias("team_id"),
                        "nb_players")
-    tid = team.first()["team_id"]
+    tid = f"{league_id}_{int(season_nb)}_{team_name.replace(' ', '_')}"
     mine = games.where((F.col("h_teamid") == tid) | (F.col("v_teamid") == tid))
     report = B.remaining_report(mine, bonus, team, S.allowances(spark, tables_dir),
                                 on=["match_id"])
     return report.select(*REPORT_COLUMNS)
 
 
+def _first_roster_team(spark, tables_dir):
+    """(league, season, displayed name, size) of the smallest well-formed roster id."""
+    roster = B.distinct_sized_teams(S.teams(spark, tables_dir)).where(
+        F.col("team_id").rlike(r"^[^_]+_[0-9]+_[^ ]+$"))
+    row = roster.orderBy("team_id", "nb_players").first()
+    if row is None:
+        raise ValueError("no roster team with a valid league size")
+    league, season, name = row["team_id"].split("_", 2)
+    return league, int(season), name.replace("_", " "), int(row["nb_players"])
+
+
 def starting_stock_per_team(spark, tables_dir):
     """Each team's stock of every tracked bonus at season start."""
     grid = B.allowance_grid(S.allowances(spark, tables_dir))
