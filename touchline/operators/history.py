@@ -172,7 +172,7 @@ def audit_orphan_games(games: DataFrame, bonus: DataFrame) -> DataFrame:
 
 def audit_duplicate_scrapes(games: DataFrame, bonus: DataFrame) -> DataFrame:
     copies = games.groupBy(*schemas.MATCH_KEY).agg(
-        F.count(F.lit(1)).alias("copies"), F.first("match_id").alias("match_id"))
+        F.count(F.lit(1)).alias("copies"), F.min("match_id").alias("match_id"))
     dup = copies.where(F.col("copies") > 1)
     b = bonus.groupBy("match_id").agg(F.count(F.lit(1)).alias("bonus_copies"))
     return (dup.join(b, "match_id", "left")
