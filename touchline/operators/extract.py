@@ -92,7 +92,7 @@ def extract_results_links(results: DataFrame) -> DataFrame:
 
 def quarantine_bad_pages(pages: DataFrame) -> DataFrame:
     """One row per page that cannot be ingested, with the first failing check."""
-    parsed = P.page_rows(pages)
+    parsed = P.page_rows(pages, P.KEY_CONTEXT + ["url"])
     return (P.with_validation(parsed)
             .where(F.col("reason").isNotNull())
             .select("page_id", "url", "reason",

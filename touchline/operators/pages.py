@@ -182,16 +182,23 @@ def bonus_rows(valid: DataFrame) -> DataFrame:
                         *[F.col(c) for c in BONUS_ROW_TAIL])
 
 
-def page_rows(pages: DataFrame, extra=()) -> DataFrame:
-    """Parse the pages of a match-page table, keeping context columns and ``extra``."""
-    cols = ["page_id", "url", "league_id", "season_nb", "division", "game_season_nb",
-            "fetched_at", *extra, "html"]
-    return parse_match_pages(pages.select(*dict.fromkeys(cols)))
+KEY_CONTEXT = ["page_id", "league_id", "season_nb", "division", "game_season_nb"]
+FULL_CONTEXT = KEY_CONTEXT + ["url", "fetched_at"]
 
 
-def valid_pages_with_keys(pages: DataFrame) -> DataFrame:
+def page_rows(pages: DataFrame, context=None) -> DataFrame:
+    """Parse a match-page table keeping only the ``context`` columns (plus html).
+
+    The parse is opaque to column pruning, so each job names the columns it
+    needs and the scan reads only those.
+    """
+    cols = list(dict.fromkeys(list(context or KEY_CONTEXT) + ["html"]))
+    return parse_match_pages(pages.select(*cols))
+
+
+def valid_pages_with_keys(pages: DataFrame, context=None) -> DataFrame:
     """Ingestible parsed pages with team ids and match id."""
-    return with_keys(ingestible(page_rows(pages)))
+    return with_keys(ingestible(page_rows(pages, context)))
 
 
 def latest_per_match_key(df: DataFrame) -> DataFrame:

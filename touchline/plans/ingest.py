@@ -30,7 +30,7 @@ GAMES_OUT = ["page_id"] + schemas.GAMES_COLUMNS
 
 def staged_rows(pages: DataFrame) -> DataFrame:
     """Per page: reason (null when ingestible), detail, games and bonus values."""
-    parsed = P.with_keys(P.with_validation(P.page_rows(pages)))
+    parsed = P.with_keys(P.with_validation(P.page_rows(pages, P.FULL_CONTEXT)))
     detail = F.when(F.col("reason") == "unknown_bonus", P.reject_detail())
     return parsed.select(
         "page_id", "url", "fetched_at", "reason", detail.alias("detail"),

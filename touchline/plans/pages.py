@@ -109,7 +109,7 @@ def goal_kinds_by_colour(spark, tables_dir):
 
 def _latest_scorer_rows(pages: DataFrame) -> DataFrame:
     """Scorer rows of the latest ingestible page of every match key."""
-    valid = P.valid_pages_with_keys(pages)
+    valid = P.valid_pages_with_keys(pages, P.FULL_CONTEXT)
     latest = P.latest_per_match_key(valid.select(
         *schemas.MATCH_KEY, "page_id", "fetched_at", F.col("page.scorers").alias("scorers")))
     rows = latest.select(*schemas.MATCH_KEY, F.inline("scorers"))
@@ -176,7 +176,7 @@ def sample_pages_for_review(spark, tables_dir, fraction: float = 0.01, seed: int
 def page_refetch_changes(spark, tables_dir):
     """For urls fetched more than once: did a later fetch change the stored values?"""
     pages = S.match_pages(spark, tables_dir)
-    parsed = P.with_keys(P.with_validation(P.page_rows(pages)))
+    parsed = P.with_keys(P.with_validation(P.page_rows(pages, P.FULL_CONTEXT)))
     stored_values = F.when(F.col("reason").isNull(), F.struct(
         *[c for c in P.games_columns()], *P.bonus_counter_columns()))
     per_url = parsed.select("url", "fetched_at", stored_values.alias("v")).groupBy("url").agg(
@@ -190,7 +190,7 @@ def page_refetch_changes(spark, tables_dir):
 
 def bonus_usage_by_matchweek(spark, tables_dir):
     """Cards of each stored kind played per league division and matchweek."""
-    valid = P.valid_pages_with_keys(S.match_pages(spark, tables_dir))
+    valid = P.valid_pages_with_keys(S.match_pages(spark, tables_dir), P.FULL_CONTEXT)
     rows = P.latest_per_match_key(valid.select(
         *schemas.MATCH_KEY, "page_id", "fetched_at", *P.bonus_counter_columns()))
     cells = rows.select(*schemas.DIVISION_KEY, "game_season_nb", F.inline(F.array(*[
@@ -204,7 +204,7 @@ def bonus_usage_by_matchweek(spark, tables_dir):
 
 def bonus_result_effect(spark, tables_dir):
     """Win, draw and loss rates of sides that played each card, and of sides that played none."""
-    valid = P.valid_pages_with_keys(S.match_pages(spark, tables_dir))
+    valid = P.valid_pages_with_keys(S.match_pages(spark, tables_dir), P.FULL_CONTEXT)
     rows = P.latest_per_match_key(valid.select(
         *schemas.MATCH_KEY, "page_id", "fetched_at",
         P.goals_of("h").alias("hg"), P.goals_of("v").alias("vg"), *P.bonus_counter_columns()))
@@ -233,7 +233,8 @@ def audit_results_coverage(spark, tables_dir):
         .where(F.col("match_url").isNotNull())
     first_link = links.groupBy("match_url").agg(F.min_by(
         F.struct("league_id", "season_nb", "division", "matchweek"), F.col("page_id")).alias("c"))
-    parsed = P.with_validation(P.page_rows(S.match_pages(spark, tables_dir)))
+    parsed = P.with_validation(P.page_rows(S.match_pages(spark, tables_dir),
+                                           P.KEY_CONTEXT + ["url"]))
     saved = parsed.groupBy(F.col("url").alias("match_url")).agg(
         F.count(F.lit(1)).alias("saved"), F.count_if(F.col("reason").isNull()).alias("ingestible"))
     return first_link.join(saved, "match_url", "left").select(
