@@ -54,20 +54,24 @@ def distinct_sized_teams(teams: DataFrame) -> DataFrame:
 
 
 def priced_teams(teams: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split team rows into priceable (one valid size) and rejected ones with a reason.
+    """Split roster ids into priceable ones (one valid size) and rejects with a reason.
 
-    An id entered with two different sizes cannot be priced and is rejected
-    whole; rows with a missing or invalid size are rejected one by one.
+    One aggregation per id: an id entered with two different sizes cannot be
+    priced; an id whose only size is missing or not a size the game allows is
+    rejected too. Returns ``(team_id, nb_players)`` with one row per priced id,
+    and ``(team_id, sizes, rows, reason)`` for the rejects.
     """
-    sizes = (teams.where(F.col("nb_players").isNotNull())
-             .groupBy("team_id").agg(F.count_distinct("nb_players").alias("_sizes")))
-    marked = (teams.join(sizes, "team_id", "left")
-              .withColumn("reason",
-                          F.when(F.col("_sizes") > 1, "several_sizes")
-                          .when(F.col("nb_players").isNull(), "no_size")
-                          .when(~size_ok(), "invalid_size")))
-    good = marked.where(F.col("reason").isNull()).select("team_id", "nb_players").distinct()
-    rejected = marked.where(F.col("reason").isNotNull()).select("team_id", "nb_players", "reason")
+    per_id = teams.groupBy("team_id").agg(
+        F.array_sort(F.collect_set("nb_players")).alias("sizes"),
+        F.count(F.lit(1)).alias("rows"))
+    size = F.get(F.col("sizes"), 0)
+    reason = (F.when(F.size("sizes") > 1, "several_sizes")
+              .when(F.size("sizes") == 0, "no_size")
+              .when(~size.isin(schemas.VALID_SIZES), "invalid_size"))
+    marked = per_id.withColumn("reason", reason)
+    good = marked.where(F.col("reason").isNull()).select("team_id", size.alias("nb_players"))
+    rejected = marked.where(F.col("reason").isNotNull()).select("team_id", "sizes", "rows",
+                                                                "reason")
     return good, rejected
 
 
@@ -120,14 +124,23 @@ def played(games: DataFrame, bonus: DataFrame, on: list, bonuses=None) -> DataFr
     return _long(_played_wide(games, bonus, on, bonuses), ["team_id"], bonuses, "played")
 
 
-def remaining(stock: DataFrame, played_wide: DataFrame, bonuses=None,
+def remaining(sized_teams: DataFrame, played_wide: DataFrame, grid: DataFrame, bonuses=None,
               keep_size: bool = False) -> DataFrame:
-    """Stock minus played, unclamped; a team that never played keeps its full stock."""
+    """Stock minus played, unclamped; a team that never played keeps its full stock.
+
+    ``sized_teams`` holds distinct (team_id, nb_players) rows and ``played_wide``
+    one row per team with a column per bonus: they join on team_id (both sides
+    one row per team), and only then expand to one row per bonus, picking the
+    stock from the fixed 32-row grid.
+    """
     bonuses = bonuses or schemas.QUERIED_BONUSES
-    played_long = _long(played_wide, ["team_id"], bonuses, "played")
-    out = (stock.join(played_long, ["team_id", "bonus"], "left")
-           .withColumn("played", F.coalesce(F.col("played"), F.lit(0)).cast("bigint"))
-           .withColumn("remaining", (F.col("allowance") - F.col("played")).cast("bigint")))
+    joined = sized_teams.join(played_wide, "team_id", "left")
+    cells = joined.select("team_id", "nb_players", F.inline(F.array(*[
+        F.struct(F.lit(b).alias("bonus"),
+                 F.coalesce(F.col(b), F.lit(0)).cast("bigint").alias("played"))
+        for b in bonuses])))
+    out = cells.join(F.broadcast(grid), ["nb_players", "bonus"]).withColumn(
+        "remaining", (F.col("allowance") - F.col("played")).cast("bigint"))
     cols = ["team_id"] + (["nb_players"] if keep_size else []) + \
         ["bonus", "allowance", "played", "remaining"]
     return out.select(*cols)
@@ -135,17 +148,15 @@ def remaining(stock: DataFrame, played_wide: DataFrame, bonuses=None,
 
 def remaining_report(games: DataFrame, bonus: DataFrame, teams: DataFrame, allowances: DataFrame,
                      on=None, keep_size: bool = False) -> DataFrame:
-    """Remaining stock of every queried bonus for every team.
+    """Remaining stock of every queried bonus for every (team_id, nb_players) of ``teams``.
 
     ``on`` is the join key of games and bonus rows: the full match key by
     default, or ``["match_id"]`` for stored history joined as the old tool did.
-    ``teams`` must already hold only priceable rows.
     """
     on = on or schemas.MATCH_KEY
     grid = allowance_grid(allowances)
-    stock = starting_stock(teams, grid)
     wide = _played_wide(games, bonus, on, schemas.QUERIED_BONUSES)
-    return remaining(stock, wide, keep_size=keep_size)
+    return remaining(distinct_sized_teams(teams), wide, grid, keep_size=keep_size)
 
 
 def page_played_wide(rows: DataFrame, bonuses=None) -> DataFrame:

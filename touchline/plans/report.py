@@ -28,9 +28,8 @@ def report_from_pages(pages: DataFrame, teams: DataFrame, allowances: DataFrame)
     """(report, rejected team rows) with games and bonus rows joined on the match key."""
     good, rejected = B.priced_teams(teams)
     grid = B.allowance_grid(allowances)
-    stock = B.starting_stock(good, grid)
     played_wide = B.page_played_wide(page_counter_rows(pages))
-    return B.remaining(stock, played_wide), rejected
+    return B.remaining(good, played_wide, grid), rejected
 
 
 def remaining_bonus_report(spark: SparkSession, tables_dir: str,
