@@ -107,3 +107,32 @@ def test_export_by_league_round_trip(spark, odd, scratch):
     assert out.schema["league_id"].dataType.simpleString() == "string"
     leagues = {d for d in os.listdir(scratch) if d.startswith("league=")}
     assert leagues == {f"league={r.league_id}" for r in out.select("league_id").distinct().collect()}
+
+
+def test_raise_mode_writes_nothing(spark, odd, scratch):
+    with pytest.raises(ValueError):
+        ingest.ingest_match_pages(spark, odd, scratch, on_error="raise")
+    assert not os.path.exists(os.path.join(scratch, store.GAMES))
+    assert not os.path.exists(os.path.join(scratch, store.BONUS))
+
+
+def test_allowances_from_nested_json(spark, scratch):
+    from touchline.operators import bonuses as B
+    path = os.path.join(scratch, "bonus.json")
+    with open(path, "w") as f:
+        f.write('{"4_players": {"valise": 1, "ubereats": 1},\n'
+                ' "6_players": {"valise": 1, "ubereats": 2, "suarez": 1, "zahia": 1,'
+                ' "miroir": 1, "decat": 1}}')
+    got = sorted(tuple(r) for r in S.load_allowances_json(spark, path).collect())
+    want = sorted(tuple(r) for r in B.allowances_from_mapping(spark).where(
+        "nb_players in (4, 6)").collect())
+    assert got == want
+
+
+def test_league_size_check(spark):
+    from touchline.operators import leagues as L
+    ok = spark.createDataFrame([("A", "x", 1, 1, 6, None)], schemas.LEAGUES)
+    L.require_valid_sizes(ok)
+    bad = spark.createDataFrame([("A", "x", 1, 1, 5, None)], schemas.LEAGUES)
+    with pytest.raises(ValueError):
+        L.require_valid_sizes(bad)

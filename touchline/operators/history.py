@@ -26,6 +26,11 @@ def read_stored_history(games: DataFrame, bonus: DataFrame) -> DataFrame:
                     F.coalesce(F.col("bonus_rows"), F.lit(0)).cast("bigint").alias("bonus_rows")))
 
 
+def union_history(history: DataFrame, new: DataFrame) -> DataFrame:
+    """All stored rows plus a new batch, duplicates kept; columns missing on one side are null."""
+    return history.unionByName(new, allowMissingColumns=True)
+
+
 def games_with_bonuses(games: DataFrame, bonus: DataFrame) -> DataFrame:
     """Every (games row, bonus row) pair of equal match_id, as the old report joined them."""
     g = games.select("match_id", "h_teamid", "v_teamid", "game_season_nb")

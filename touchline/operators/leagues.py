@@ -31,6 +31,16 @@ def validate_league_configs(leagues: DataFrame) -> DataFrame:
         (F.col("_variants") > 1).alias("conflict"))
 
 
+def require_valid_sizes(leagues: DataFrame) -> None:
+    """Fail with ``ValueError`` when any configuration row has a size the game does not allow."""
+    bad = leagues.where(~F.coalesce(B.size_ok(), F.lit(False))).select(
+        *schemas.DIVISION_KEY, "nb_players").limit(5).collect()
+    if bad:
+        listed = ", ".join(f"{r.league_id}/{r.season_nb}/{r.division}: {r.nb_players}"
+                           for r in bad)
+        raise ValueError(f"league size must be one of {schemas.VALID_SIZES} ({listed})")
+
+
 def config_weeks(leagues: DataFrame, check_size: bool) -> DataFrame:
     """(division key, week) chosen by configurations; week null means every week."""
     rows = leagues

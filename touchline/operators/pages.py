@@ -125,6 +125,25 @@ def ingestible(parsed: DataFrame) -> DataFrame:
     return with_validation(parsed).where(F.col("reason").isNull()).drop("reason")
 
 
+def split_valid(parsed: DataFrame, on_error: str = "reject") -> tuple[DataFrame, DataFrame]:
+    """(ingestible pages, rejected pages with reason) of a parsed page table.
+
+    ``on_error="raise"`` instead fails with ``ValueError`` naming the first
+    rejected pages, before anything downstream is written; this runs one job
+    over the validated table, so persist or stage ``parsed`` first.
+    """
+    checked = with_validation(parsed)
+    rejects = checked.where(F.col("reason").isNotNull())
+    if on_error == "raise":
+        bad = rejects.select("page_id", "reason").limit(5).collect()
+        if bad:
+            listed = ", ".join(f"{r.page_id}: {r.reason}" for r in bad)
+            raise ValueError(f"pages cannot be ingested ({listed})")
+    elif on_error != "reject":
+        raise ValueError("on_error must be 'reject' or 'raise'")
+    return checked.where(F.col("reason").isNull()).drop("reason"), rejects
+
+
 def goals_of(side: str) -> Column:
     """Sum of goal icons of one side's scorers (0 when none)."""
     return F.aggregate(F.filter(_p("scorers"), lambda s: s["side"] == side),

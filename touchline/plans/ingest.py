@@ -55,17 +55,28 @@ def commit_staged(spark: SparkSession, staged: DataFrame, store_dir: str) -> Dat
     return ok.select(*GAMES_OUT)
 
 
-def ingest_pages(spark: SparkSession, pages: DataFrame, store_dir: str) -> tuple[DataFrame, str]:
+def ingest_pages(spark: SparkSession, pages: DataFrame, store_dir: str,
+                 on_error: str = "reject") -> tuple[DataFrame, str]:
+    """Stage, validate and commit a page batch. With ``on_error="raise"`` a batch
+    holding any rejected page fails before either table is written."""
     path = stage(spark, pages, store_dir)
     staged = spark.read.parquet(path)
+    if on_error == "raise":
+        bad = staged.where(F.col("reason").isNotNull()).select("page_id", "reason").limit(5)
+        found = bad.collect()
+        if found:
+            listed = ", ".join(f"{r.page_id}: {r.reason}" for r in found)
+            raise ValueError(f"pages cannot be ingested ({listed}); nothing was written")
+    elif on_error != "reject":
+        raise ValueError("on_error must be 'reject' or 'raise'")
     return commit_staged(spark, staged, store_dir), path
 
 
-def ingest_match_pages(spark: SparkSession, tables_dir: str,
-                       store_dir: str | None = None) -> DataFrame:
+def ingest_match_pages(spark: SparkSession, tables_dir: str, store_dir: str | None = None,
+                       on_error: str = "reject") -> DataFrame:
     """Ingest every saved match page: games and bonus rows appended, rejects quarantined."""
     store_dir = store_dir or fresh_store(spark, "ingest")
-    games, _ = ingest_pages(spark, S.match_pages(spark, tables_dir), store_dir)
+    games, _ = ingest_pages(spark, S.match_pages(spark, tables_dir), store_dir, on_error)
     return games
 
 

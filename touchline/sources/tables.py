@@ -83,3 +83,17 @@ def bonus_history(spark, tables_dir):
 def read_stored(spark: SparkSession, path: str, schema) -> DataFrame:
     """Any stored table folder in a known layout; empty when absent."""
     return _read_or_empty(spark, path, schema)
+
+
+def load_allowances_json(spark: SparkSession, path: str) -> DataFrame:
+    """Allowances from the game's nested JSON (``{"6_players": {"valise": 1, ...}, ...}``).
+
+    The file is read whole, parsed with ``from_json`` into a map of maps and
+    exploded twice into the allowances layout.
+    """
+    raw = spark.read.text(path, wholetext=True)
+    nested = raw.select(F.from_json("value", "map<string, map<string, bigint>>").alias("m"))
+    sizes = nested.select(F.explode("m").alias("size_key", "stock"))
+    return sizes.select(
+        F.regexp_extract("size_key", r"^([0-9]+)_players$", 1).cast("int").alias("nb_players"),
+        F.explode("stock").alias("bonus", "allowance"))
