@@ -164,3 +164,15 @@ def test_bonus_forecast_is_a_probability(spark, sf):
     out = models.forecast_bonus_play(spark, sf).toPandas()
     assert out.p_play.between(0, 1).all()
     assert (out.loc[out.remaining <= 0, "p_play"] == 0).all()
+
+
+def test_top_scorers_against_pandas_rank(spark, sf):
+    got = sorted(tuple(r) for r in pages.top_scorers(spark, sf).collect())
+    from touchline.plans.pages import _latest_scorer_rows
+    rows = _latest_scorer_rows(S.match_pages(spark, sf)).toPandas()
+    g = rows.groupby(["league_id", "season_nb", "team_id", "name"], dropna=False).real_goals.sum()
+    g = g.reset_index().rename(columns={"real_goals": "goals"})
+    g["rank"] = g.groupby(["league_id", "season_nb"]).goals.rank(method="min", ascending=False)
+    want = sorted((r.league_id, r.season_nb, r.team_id, r.name, r.goals, int(r.rank))
+                  for r in g[g["rank"] <= 10].itertuples())
+    assert got == want

@@ -118,15 +118,27 @@ def _latest_scorer_rows(pages: DataFrame) -> DataFrame:
 
 
 def top_scorers(spark, tables_dir, top: int = 10):
-    """The players with the most goal icons in each league season (ties share a rank)."""
+    """The players with the most goal icons in each league season (ties share a rank).
+
+    A player's rank is one plus the number of players of the league season
+    with more goals, so it follows from a histogram of goal totals per league
+    season (as many rows as distinct totals) rather than from sorting every
+    player of a league season in one task; the qualifying totals are then
+    joined back to the players.
+    """
     from pyspark.sql import Window
 
     rows = _latest_scorer_rows(S.match_pages(spark, tables_dir))
     goals = rows.groupBy("league_id", "season_nb", "team_id", "name").agg(
         F.sum("real_goals").cast("bigint").alias("goals"))
-    w = Window.partitionBy("league_id", "season_nb").orderBy(F.desc("goals"))
-    ranked = goals.withColumn("rank", F.rank().over(w).cast("int"))
-    return ranked.where(F.col("rank") <= top)
+    hist = goals.groupBy("league_id", "season_nb", "goals").agg(F.count(F.lit(1)).alias("n"))
+    w = Window.partitionBy("league_id", "season_nb").orderBy(F.desc("goals")) \
+        .rowsBetween(Window.unboundedPreceding, -1)
+    ranks = hist.select("league_id", "season_nb", "goals",
+                        (F.coalesce(F.sum("n").over(w), F.lit(0)) + 1).cast("int").alias("rank"))
+    qualifying = ranks.where(F.col("rank") <= top)
+    return goals.join(qualifying, ["league_id", "season_nb", "goals"]).select(
+        "league_id", "season_nb", "team_id", "name", "goals", "rank")
 
 
 def scorer_season_totals(spark, tables_dir):
