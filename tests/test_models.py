@@ -176,3 +176,34 @@ def test_top_scorers_against_pandas_rank(spark, sf):
     want = sorted((r.league_id, r.season_nb, r.team_id, r.name, r.goals, int(r.rank))
                   for r in g[g["rank"] <= 10].itertuples())
     assert got == want
+
+
+def test_scorer_streaks_against_python(spark, sf):
+    from touchline.plans.pages import _latest_scorer_rows
+    got = {(r.team_id, r.name): (r.longest_streak, r.streak_from_week, r.runs)
+           for r in pages.scorer_streaks(spark, sf).collect()}
+    rows = _latest_scorer_rows(S.match_pages(spark, sf)).toPandas()
+    rows = rows[rows.name.notna() & (rows.real_goals > 0)]
+    want = {}
+    for key, g in rows.groupby(["team_id", "name"]):
+        weeks = sorted(set(g.game_season_nb))
+        runs, start, best = [], weeks[0], None
+        for a, b in zip(weeks, weeks[1:] + [None]):
+            if b != a + 1:
+                runs.append((a - start + 1, start))
+                start = b
+        length = max(r[0] for r in runs)
+        first = min(r[1] for r in runs if r[0] == length)
+        want[key] = (length, first, len(runs))
+    assert got == want
+
+
+def test_card_spend_pace_is_cumulative_and_ends_at_total(spark, sf):
+    out = report.card_spend_pace(spark, sf).toPandas()
+    rep = report.remaining_bonus_from_history(spark, sf).toPandas()
+    for n, g in out.groupby("nb_players"):
+        g = g.sort_values("week")
+        assert list(g.week) == list(range(1, 2 * (n - 1) + 1))
+        assert (g.played_to_date.diff().dropna() >= 0).all()
+        sized = rep[rep.nb_players == n]
+        assert g.stock.iloc[0] == sized.allowance.sum()

@@ -118,6 +118,39 @@ def remaining_bonus_as_of_week(games, bonus, teams, allowances) -> DataFrame:
             .where(F.col("week") >= 1))
 
 
+def card_spend_pace(games: DataFrame, bonus: DataFrame, teams: DataFrame,
+                    allowances: DataFrame) -> DataFrame:
+    """Share of the season's stock teams of each league size had played by each week.
+
+    Played counts pair games and bonus rows on match_id as the report does;
+    stock is summed over the distinct priced teams of each size. One row per
+    (nb_players, week) for weeks 1 to 2 x (nb_players - 1).
+    """
+    sized = B.distinct_sized_teams(teams)
+    grid = B.allowance_grid(allowances)
+    stock = sized.join(F.broadcast(grid), "nb_players").groupBy("nb_players").agg(
+        F.sum("allowance").alias("stock"))
+    sides = _pair_sides(games, bonus, schemas.QUERIED_BONUSES)
+    cards = sum(F.col(b) for b in schemas.QUERIED_BONUSES)
+    per_team = sides.groupBy("team_id", "game_season_nb").agg(
+        F.sum(F.col("rows") * cards).alias("cards"))
+    by_size = per_team.join(sized, "team_id").groupBy("nb_players", "game_season_nb").agg(
+        F.sum("cards").alias("cards"))
+    weeks = stock.select("nb_players", "stock", F.explode(F.sequence(
+        F.lit(1).cast("bigint"), (2 * (F.col("nb_players") - 1)).cast("bigint"))).alias("week"))
+    # cards of weeks before the first count from week 1 on
+    by_size = by_size.select("nb_players", F.greatest(F.col("game_season_nb"), F.lit(1))
+                             .alias("week"), "cards").groupBy("nb_players", "week").agg(
+        F.sum("cards").alias("cards"))
+    filled = weeks.join(by_size, ["nb_players", "week"], "left").fillna(0, ["cards"])
+    w = Window.partitionBy("nb_players").orderBy("week").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    played = F.sum("cards").over(w).cast("bigint")
+    return filled.select("nb_players", "week", F.col("stock").cast("bigint").alias("stock"),
+                         played.alias("played_to_date"),
+                         (played / F.col("stock")).alias("share_played"))
+
+
 def bonus_usage_by_league_size(report: DataFrame) -> DataFrame:
     agg = report.groupBy("nb_players", "bonus").agg(
         F.count_distinct("team_id").alias("teams"),

@@ -150,6 +150,29 @@ def scorer_season_totals(spark, tables_dir):
         F.min("game_season_nb").alias("first_week"), F.max("game_season_nb").alias("last_week"))
 
 
+def scorer_streaks(spark, tables_dir):
+    """Longest run of consecutive matchweeks in which each player scored, per team season.
+
+    Gaps and islands: within a player's distinct scoring weeks, week minus its
+    position is constant along a run of consecutive weeks.
+    """
+    from pyspark.sql import Window
+
+    rows = _latest_scorer_rows(S.match_pages(spark, tables_dir)).where(
+        F.col("name").isNotNull() & (F.col("real_goals") > 0))
+    weeks = rows.select("team_id", "name", "game_season_nb").distinct()
+    w = Window.partitionBy("team_id", "name").orderBy("game_season_nb")
+    runs = weeks.withColumn("run", F.col("game_season_nb") - F.row_number().over(w))
+    lengths = runs.groupBy("team_id", "name", "run").agg(
+        F.count(F.lit(1)).alias("length"), F.min("game_season_nb").alias("from_week"))
+    # the longest run; among equally long runs the earliest
+    best = lengths.groupBy("team_id", "name").agg(
+        F.max(F.struct(F.col("length"), (-F.col("from_week")).alias("earlier"))).alias("b"),
+        F.count(F.lit(1)).alias("runs"))
+    return best.select("team_id", "name", F.col("b.length").alias("longest_streak"),
+                       (-F.col("b.earlier")).alias("streak_from_week"), "runs")
+
+
 def approx_distinct_scorers(spark, tables_dir, rsd: float = 0.01):
     """Estimated distinct (team, scorer) pairs per league season (HyperLogLog++)."""
     valid = P.valid_pages_with_keys(S.match_pages(spark, tables_dir))

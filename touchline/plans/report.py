@@ -123,6 +123,13 @@ def bonus_usage_by_league_size(spark, tables_dir):
     return H.bonus_usage_by_league_size(remaining_bonus_from_history(spark, tables_dir))
 
 
+def card_spend_pace(spark, tables_dir):
+    """How fast teams of each league size spend their season's stock, week by week."""
+    return H.card_spend_pace(S.games_history(spark, tables_dir),
+                             S.bonus_history(spark, tables_dir), S.teams(spark, tables_dir),
+                             S.allowances(spark, tables_dir))
+
+
 def teams_out_of_stock(spark, tables_dir):
     return H.teams_out_of_stock(remaining_bonus_from_history(spark, tables_dir))
 
