@@ -61,14 +61,16 @@ def audit_duplicate_scrapes(spark, tables_dir):
 def dedupe_stored_history(spark, tables_dir, store_dir: str | None = None):
     """Rewrite the stored games with one row per match key, swapped in when complete.
 
-    The stored table is first copied into ``store_dir/games`` (the live table),
-    the deduplicated rows are written beside it and then moved into place, so a
-    reader sees either the old table or the whole new one.
+    The live table is ``store_dir/games`` (started from the history files when
+    the store is new); the deduplicated rows are written beside it and then
+    moved into place, so a reader sees either the old table or the whole new
+    one. The old version stays beside it for rollback.
     """
     store_dir = store_dir or fresh_store(spark, "dedupe_history")
     live = os.path.join(store_dir, "games")
-    games = S.games_history(spark, tables_dir)
-    games.write.mode("overwrite").partitionBy("season_nb").parquet(live)
+    if not store.exists(spark, live):
+        # a new store starts from the history files
+        S.games_history(spark, tables_dir).write.partitionBy("season_nb").parquet(live)
     current = S.read_stored(spark, live, schemas.GAMES_HISTORY)
     store.replace_table(spark, H.dedupe_stored_history(current), live,
                         partition_by=["season_nb"])

@@ -44,8 +44,8 @@ def remaining_bonus_report(spark: SparkSession, tables_dir: str,
     report, rejected = report_from_pages(S.match_pages(spark, tables_dir),
                                          S.teams(spark, tables_dir),
                                          S.allowances(spark, tables_dir))
-    rejected.write.mode("overwrite").parquet(os.path.join(out_dir, "rejected_teams"))
-    report.write.mode("overwrite").parquet(os.path.join(out_dir, "report"))
+    rejected.write.mode("errorifexists").parquet(os.path.join(out_dir, "rejected_teams"))
+    report.write.mode("errorifexists").parquet(os.path.join(out_dir, "report"))
     return spark.read.parquet(os.path.join(out_dir, "report")).select(*REPORT_COLUMNS)
 
 

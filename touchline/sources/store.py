@@ -115,7 +115,7 @@ def import_history(spark: SparkSession, store_dir: str, games: DataFrame,
           for c in BONUS_KEY_TAIL])
     append(b, os.path.join(store_dir, BONUS))
     append(g, os.path.join(store_dir, GAMES))
-    spark.createDataFrame([("done",)], "state string").write.mode("overwrite").parquet(marker)
+    spark.createDataFrame([("done",)], "state string").write.parquet(marker)
 
 
 def games_schema():
