@@ -82,34 +82,34 @@ def starting_stock(teams: DataFrame, grid: DataFrame) -> DataFrame:
         .select("team_id", "nb_players", "bonus", "allowance")
 
 
-def _played_wide(games: DataFrame, bonus: DataFrame, on: list, bonuses) -> DataFrame:
-    """Per team: sum over joined (games, bonus) pairs of its side's counters, wide."""
+def _side_sums(games: DataFrame, bonus: DataFrame, on: list, bonuses) -> DataFrame:
+    """Per joined (games row, bonus row) pairs, summed per team and side, wide.
+
+    Both sides are first aggregated on the join key, so the join sees one
+    record per key and side instead of every pair.
+    """
     counters = [_counter(s, b) for s in ("h", "v") for b in bonuses]
     bonus_sums = bonus.groupBy(*on).agg(*[F.sum(c).alias(c) for c in counters])
     team_cols = [c for c in ("h_teamid", "v_teamid") if c not in on]
     game_counts = games.groupBy(*on, *team_cols).agg(F.count(F.lit(1)).alias("_rows"))
     joined = game_counts.join(bonus_sums, on, "inner")
     sides = joined.select(F.inline(F.array(*[
-        F.struct(F.col(f"{s}_teamid").alias("team_id"),
+        F.struct(F.col(f"{s}_teamid").alias("team_id"), F.lit(s).alias("side"),
                  *[(F.col("_rows") * F.col(_counter(s, b))).alias(b) for b in bonuses])
         for s in ("h", "v")])))
-    return sides.groupBy("team_id").agg(*[F.sum(b).alias(b) for b in bonuses])
+    return sides.groupBy("team_id", "side").agg(*[F.sum(b).alias(b) for b in bonuses])
+
+
+def _played_wide(games: DataFrame, bonus: DataFrame, on: list, bonuses) -> DataFrame:
+    """Per team: home plus away sums over the joined pairs, one column per bonus."""
+    return _side_sums(games, bonus, on, bonuses).groupBy("team_id").agg(
+        *[F.sum(b).alias(b) for b in bonuses])
 
 
 def played_by_side(games: DataFrame, bonus: DataFrame, on: list, bonuses=None) -> DataFrame:
     """(team_id, side, bonus, played) for every team and side with a joined row."""
     bonuses = bonuses or schemas.QUERIED_BONUSES
-    counters = [_counter(s, b) for s in ("h", "v") for b in bonuses]
-    bonus_sums = bonus.groupBy(*on).agg(*[F.sum(c).alias(c) for c in counters])
-    team_cols = [c for c in ("h_teamid", "v_teamid") if c not in on]
-    game_counts = games.groupBy(*on, *team_cols).agg(F.count(F.lit(1)).alias("_rows"))
-    joined = game_counts.join(bonus_sums, on, "inner")
-    sides = joined.select(F.inline(F.array(*[
-        F.struct(F.col(f"{s}_teamid").alias("team_id"), F.lit(s).alias("side"),
-                 *[(F.col("_rows") * F.col(_counter(s, b))).alias(b) for b in bonuses])
-        for s in ("h", "v")])))
-    wide = sides.groupBy("team_id", "side").agg(*[F.sum(b).alias(b) for b in bonuses])
-    return _long(wide, ["team_id", "side"], bonuses, "played")
+    return _long(_side_sums(games, bonus, on, bonuses), ["team_id", "side"], bonuses, "played")
 
 
 def _long(wide: DataFrame, ids: list, bonuses, value: str) -> DataFrame:

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -276,14 +274,3 @@ def audit_results_coverage(spark, tables_dir):
         "match_url", "c.league_id", "c.season_nb", "c.division", "c.matchweek",
         F.coalesce("saved", F.lit(0)).cast("bigint").alias("saved"),
         F.coalesce("ingestible", F.lit(0)).cast("bigint").alias("ingestible"))
-
-
-def write_parquet(df: DataFrame, path: str, mode: str = "append", partition_by=None) -> None:
-    writer = df.write.mode(mode)
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-
-
-def join_path(*parts):
-    return os.path.join(*parts)
