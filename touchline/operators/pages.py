@@ -16,6 +16,7 @@ from pyspark.sql.types import DataType, StructField, StructType
 from touchline import schemas
 from touchline.functions import columns as C
 from touchline.functions import pages as P
+from touchline.sources.store import input_bytes
 
 PAGE = "page"
 
@@ -25,12 +26,22 @@ def _parsed_schema(df: DataFrame, html_col: str, out_col: str, ddl: str) -> Stru
     return StructType(fields + [StructField(out_col, DataType.fromDDL(ddl))])
 
 
+def _size_in_bytes(value: str) -> int:
+    """A Spark size setting such as '134217728b' or '128m' in bytes."""
+    text = value.strip().lower().rstrip("b")
+    scale = {"k": 1 << 10, "m": 1 << 20, "g": 1 << 30, "t": 1 << 40}
+    if text and text[-1] in scale:
+        return int(float(text[:-1]) * scale[text[-1]])
+    return int(text)
+
+
 def spread_small_input(df: DataFrame) -> DataFrame:
-    """Spread a page table read from fewer files than task slots over all slots.
+    """Spread a small page table over all task slots before the parse.
 
-    A large table arrives as many file splits and is parsed where it is read;
-    only a small one (say a single file with one row group) would otherwise be
-    parsed by a single task. The check reads file listings only.
+    A large table arrives as many file splits (row groups) and is parsed where
+    it is read. Only an input smaller than one split per task slot (say a
+    single file of a few row groups) would leave slots idle, and shuffling it
+    is cheap; the check reads file listings only.
     """
     spark = df.sparkSession
     slots = spark.sparkContext.defaultParallelism
@@ -38,7 +49,10 @@ def spread_small_input(df: DataFrame) -> DataFrame:
         files = df.inputFiles()
     except Exception:  # not a file scan (e.g. a micro-batch or an in-memory frame)
         return df
-    if 0 < len(files) < slots:
+    if not files or len(files) >= slots:
+        return df
+    split = _size_in_bytes(spark.conf.get("spark.sql.files.maxPartitionBytes", "128m"))
+    if input_bytes(spark, files) < slots * split:
         return df.repartition(slots)
     return df
 

@@ -196,13 +196,8 @@ def _merge_into(spark: SparkSession, current: DataFrame, incoming: DataFrame, pa
         .unionByName(incoming)
     staging = f"{path}.merge-{uuid.uuid4().hex[:8]}"
     merged.write.mode("errorifexists").partitionBy("season_nb").parquet(staging)
-    prev = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        spark.read.schema(merged.schema).parquet(staging).write.mode("overwrite") \
-            .partitionBy("season_nb").parquet(path)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", prev)
+    spark.read.schema(merged.schema).parquet(staging).write.mode("overwrite") \
+        .option("partitionOverwriteMode", "dynamic").partitionBy("season_nb").parquet(path)
     store.delete_own(spark, staging)
 
 

@@ -165,13 +165,10 @@ def export_report_by_league(spark, tables_dir, out_dir: str | None = None):
     report, _ = report_from_pages(S.match_pages(spark, tables_dir), S.teams(spark, tables_dir),
                                   S.allowances(spark, tables_dir))
     out = report.withColumn("league_id", F.substring_index("team_id", "_", 1))
-    prev = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        (out.withColumn("league", F.col("league_id")).repartition("league")
-         .write.mode("overwrite").partitionBy("league").parquet(out_dir))
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", prev)
+    # only the league folders present in this run are replaced
+    (out.withColumn("league", F.col("league_id")).repartition("league")
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("league").parquet(out_dir))
     schema = "league_id string, team_id string, bonus string, allowance bigint, " \
              "played bigint, remaining bigint, league string"
     return spark.read.schema(schema).parquet(out_dir).select(
