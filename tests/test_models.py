@@ -160,10 +160,25 @@ def test_outcome_model_scores_held_out_week(spark, sf):
     assert accuracy >= base - 0.15
 
 
-def test_bonus_forecast_is_a_probability(spark, sf):
-    out = models.forecast_bonus_play(spark, sf).toPandas()
-    assert out.p_play.between(0, 1).all()
-    assert (out.loc[out.remaining <= 0, "p_play"] == 0).all()
+def test_bonus_forecast_beats_constant_rate_on_held_out_week(spark, sf):
+    from touchline.operators import learn as ML
+
+    g, b = S.games_history(spark, sf), S.bonus_history(spark, sf)
+    t, a = S.teams(spark, sf), S.allowances(spark, sf)
+    last = g.groupBy(*schemas.DIVISION_KEY).agg(F.max("game_season_nb").alias("last"))
+    g = g.join(last, schemas.DIVISION_KEY)
+    train = g.where(F.col("game_season_nb") < F.col("last")).drop("last")
+    test = g.where(F.col("game_season_nb") == F.col("last")).drop("last")
+    forecast = ML.forecast_bonus_play(train, b, t, a)
+    assert forecast.where((F.col("p_play") < 0) | (F.col("p_play") > 1)).count() == 0
+    actual = ML._bonus_examples(test.unionByName(train), b, t, a).join(
+        test.select(F.explode(F.array("h_teamid", "v_teamid")).alias("team_id"),
+                    "game_season_nb").distinct(), ["team_id", "game_season_nb"])
+    joined = forecast.join(actual.select("team_id", "bonus", "label"), ["team_id", "bonus"])
+    rate = ML._bonus_examples(train, b, t, a).agg(F.avg("label")).first()[0]
+    scores = joined.agg(F.avg((F.col("p_play") - F.col("label")) ** 2).alias("model"),
+                        F.avg((F.lit(rate) - F.col("label")) ** 2).alias("constant")).first()
+    assert scores.model <= scores.constant
 
 
 def test_top_scorers_against_pandas_rank(spark, sf):

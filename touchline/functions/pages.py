@@ -28,7 +28,7 @@ try:  # ship this module's code with the task instead of requiring it on workers
     from pyspark import cloudpickle as _cloudpickle
 
     _cloudpickle.register_pickle_by_value(sys.modules[__name__])
-except Exception:  # pragma: no cover - pyspark absent or module not registrable
+except Exception:  # pyspark absent or module not registrable
     pass
 
 # Whole class values of the elements a match page is read from.

@@ -18,7 +18,7 @@ try:  # ship this module's code with the task instead of requiring it on workers
     from pyspark import cloudpickle as _cloudpickle
 
     _cloudpickle.register_pickle_by_value(sys.modules[__name__])
-except Exception:  # pragma: no cover
+except Exception:  # pyspark absent
     pass
 
 KEY = ["league_id", "season_nb", "division"]

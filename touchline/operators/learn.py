@@ -86,29 +86,87 @@ def predict_match_outcome(games: DataFrame, bonus: DataFrame) -> DataFrame:
         F.get(names, F.col("label").cast("int")).alias("actual"))
 
 
+def _bonus_examples(games: DataFrame, bonus: DataFrame, teams: DataFrame,
+                    allowances: DataFrame) -> DataFrame:
+    """One row per (team, bonus, week the team played): stock left before the week,
+    season progress, the team's card rate so far, and whether it played the card."""
+    from touchline.operators.history import _pair_sides
+
+    grid = B.allowance_grid(allowances)
+    stock = B.starting_stock(teams, grid)
+    sides = _pair_sides(games, bonus, schemas.QUERIED_BONUSES)
+    cells = sides.select("team_id", "game_season_nb", F.inline(F.array(*[
+        F.struct(F.lit(b).alias("bonus"), (F.col("rows") * F.col(b)).alias("n"))
+        for b in schemas.QUERIED_BONUSES])))
+    weekly = cells.groupBy("team_id", "bonus", "game_season_nb").agg(F.sum("n").alias("n"))
+    weeks = games.select(F.explode(F.array("h_teamid", "v_teamid")).alias("team_id"),
+                         "game_season_nb").distinct()
+    rows = (stock.join(weeks, "team_id")
+            .join(weekly, ["team_id", "bonus", "game_season_nb"], "left").fillna(0, ["n"]))
+    w = Window.partitionBy("team_id", "nb_players", "bonus").orderBy("game_season_nb") \
+        .rowsBetween(Window.unboundedPreceding, -1)
+    tw = Window.partitionBy("team_id", "nb_players").orderBy("game_season_nb") \
+        .rangeBetween(Window.unboundedPreceding, -1)
+    before = F.coalesce(F.sum("n").over(w), F.lit(0))
+    team_before = F.coalesce(F.sum("n").over(tw), F.lit(0)) / F.lit(len(schemas.QUERIED_BONUSES))
+    season = (2 * (F.col("nb_players") - 1)).cast("double")
+    return rows.select(
+        "team_id", "nb_players", "bonus", "allowance", "game_season_nb",
+        (F.col("allowance") - before).alias("remaining"),
+        ((F.col("game_season_nb") - 1) / season).alias("progress"),
+        (team_before / F.greatest(F.col("game_season_nb") - 1, F.lit(1))).alias("team_rate"),
+        F.col("n"), (F.col("n") > 0).cast("double").alias("label"))
+
+
+def _bonus_features(df: DataFrame) -> DataFrame:
+    left = F.greatest(F.col("remaining"), F.lit(0)).cast("double")
+    weeks_left = F.greatest((1 - F.col("progress")) * 2 * (F.col("nb_players") - 1), F.lit(1.0))
+    return df.select("*", *[(F.col("bonus") == b).cast("double").alias(f"is_{b}")
+                            for b in schemas.QUERIED_BONUSES],
+                     left.alias("left"), (left > 0).cast("double").alias("has_left"),
+                     (left / weeks_left).alias("pressure"),
+                     (left * F.col("progress")).alias("left_late"),
+                     F.col("nb_players").cast("double").alias("size"))
+
+
+BONUS_FEATURES = (["left", "has_left", "pressure", "left_late", "progress", "team_rate", "size"]
+                  + [f"is_{b}" for b in schemas.QUERIED_BONUSES])
+
+
 def forecast_bonus_play(games: DataFrame, bonus: DataFrame, teams: DataFrame,
                         allowances: DataFrame) -> DataFrame:
-    """Chance each team plays each bonus in its division's next matchweek.
-
-    A team is expected to spend what it has left evenly over the weeks left in
-    its season, at the pace its league size has shown so far: the chance of a
-    card is (stock left / weeks left) scaled by the league size's observed
-    ratio of cards played to cards expected at that pace, capped at 1.
+    """Chance each team plays each bonus in its next matchweek.
+
+    A logistic regression learns, from every (team, bonus, week) of the stored
+    history, how the chance of playing a card depends on the stock left, how
+    far the season is, the team's card rate so far and the card itself; it then
+    scores each team's next week from its whole history. Stored history shows
+    cards played beyond the stock (repeated scrapes, colliding ids), so an
+    empty stock lowers the chance rather than zeroing it.
     """
-    report = B.remaining_report(games, bonus, teams, allowances, on=["match_id"],
-                                keep_size=True)
-    team_weeks = games.select(F.explode(F.array("h_teamid", "v_teamid")).alias("team_id"),
-                              "game_season_nb").groupBy("team_id").agg(
-        F.max("game_season_nb").alias("last_week"))
-    season = (2 * (F.col("nb_players") - 1))
-    base = report.join(team_weeks, "team_id", "left").fillna(0, ["last_week"]).withColumn(
-        "next_week", F.col("last_week") + 1).withColumn(
-        "weeks_left", F.greatest(season - F.col("last_week"), F.lit(1)))
-    pace = base.groupBy("nb_players").agg(
-        (F.sum("played") / F.greatest(F.sum(F.col("allowance") * F.col("last_week") / season),
-                                      F.lit(1e-9))).alias("pace"))
-    p = F.least(F.lit(1.0), F.greatest(F.col("remaining"), F.lit(0)) / F.col("weeks_left")
-                * F.coalesce(F.col("pace"), F.lit(1.0)))
-    return base.join(F.broadcast(pace), "nb_players", "left").select(
-        "team_id", "nb_players", "bonus", "next_week", "remaining",
-        p.cast("double").alias("p_play"))
+    from pyspark.ml import Pipeline
+    from pyspark.ml.classification import LogisticRegression
+    from pyspark.ml.feature import VectorAssembler
+    from pyspark.ml.functions import vector_to_array
+
+    examples = _bonus_features(_bonus_examples(games, bonus, teams, allowances))
+    model = Pipeline(stages=[
+        VectorAssembler(inputCols=BONUS_FEATURES, outputCol="features"),
+        LogisticRegression(maxIter=50, regParam=0.001),
+    ]).fit(examples)
+    last = examples.groupBy("team_id", "nb_players", "bonus").agg(
+        F.max_by(F.struct("game_season_nb", "remaining", "n", "allowance", "team_rate"),
+                 F.col("game_season_nb")).alias("l"),
+        F.count(F.lit(1)).alias("played_weeks"))
+    nxt = last.select(
+        "team_id", "nb_players", "bonus", F.col("l.allowance").alias("allowance"),
+        (F.col("l.game_season_nb") + 1).alias("game_season_nb"),
+        (F.col("l.remaining") - F.col("l.n")).alias("remaining"),
+        ((F.col("l.game_season_nb")) / (2 * (F.col("nb_players") - 1))).alias("progress"),
+        F.col("l.team_rate").alias("team_rate"))
+    scored = model.transform(_bonus_features(nxt))
+    p = vector_to_array("probability")[1]
+    return scored.select("team_id", "nb_players", "bonus",
+                         F.col("game_season_nb").alias("next_week"),
+                         F.col("remaining").cast("bigint").alias("remaining"),
+                         p.alias("p_play"))
