@@ -150,14 +150,13 @@ def test_sample_is_reproducible_and_stratified(spark, sf):
     assert outside <= 0.03 * total
 
 
-def test_outcome_model_scores_held_out_week(spark, sf):
-    out = models.predict_match_outcome(spark, sf).toPandas()
-    assert len(out) > 0
+def test_outcome_model_beats_majority_class_on_held_out_week(spark, data_dir):
+    out = models.predict_match_outcome(spark, os.path.join(data_dir, "sf0.1")).toPandas()
+    assert len(out) > 100
     assert np.allclose(out[["p_home", "p_draw", "p_away"]].sum(axis=1), 1.0)
     assert set(out.predicted) <= {"H", "D", "A"}
     accuracy = (out.predicted == out.actual).mean()
-    base = out.actual.value_counts(normalize=True).max()
-    assert accuracy >= base - 0.15
+    assert accuracy > out.actual.value_counts(normalize=True).max()
 
 
 def test_bonus_forecast_beats_constant_rate_on_held_out_week(spark, sf):

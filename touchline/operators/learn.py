@@ -74,7 +74,7 @@ def predict_match_outcome(games: DataFrame, bonus: DataFrame) -> DataFrame:
     test = data.where(F.col("held_out"))
     model = Pipeline(stages=[
         VectorAssembler(inputCols=FEATURES, outputCol="features"),
-        LogisticRegression(family="multinomial", maxIter=50, regParam=0.01),
+        LogisticRegression(family="multinomial", maxIter=50, regParam=0.1),
     ]).fit(train)
     scored = model.transform(test)
     prob = vector_to_array("probability")
