@@ -136,3 +136,55 @@ def test_league_size_check(spark):
     bad = spark.createDataFrame([("A", "x", 1, 1, 5, None)], schemas.LEAGUES)
     with pytest.raises(ValueError):
         L.require_valid_sizes(bad)
+
+
+def _tables_copy(src, dest, keep_leagues=None):
+    """A table folder like ``src`` whose match pages are limited to some leagues."""
+    import shutil
+    os.makedirs(dest)
+    for name in os.listdir(src):
+        if name.endswith(".parquet") and name != "match_pages.parquet":
+            shutil.copy(os.path.join(src, name), os.path.join(dest, name))
+    table = pq.read_table(os.path.join(src, "match_pages.parquet"))
+    if keep_leagues is not None:
+        import pyarrow.compute as pc
+        table = table.filter(pc.is_in(table["league_id"], value_set=__import__("pyarrow").array(
+            sorted(keep_leagues))))
+    pq.write_table(table, os.path.join(dest, "match_pages.parquet"))
+    if keep_leagues is not None:
+        teams = pq.read_table(os.path.join(src, "teams.parquet")).to_pandas()
+        teams = teams[teams.team_id.str.split("_").str[0].isin(keep_leagues)]
+        pq.write_table(__import__("pyarrow").Table.from_pandas(teams, preserve_index=False),
+                       os.path.join(dest, "teams.parquet"))
+    return dest
+
+
+def test_export_replaces_only_leagues_of_the_run(spark, odd, scratch):
+    out_dir = os.path.join(scratch, "export")
+    full = report.export_report_by_league(spark, odd, out_dir)
+    leagues = sorted(r.league_id for r in full.select("league_id").distinct().collect())
+    one = leagues[0]
+    before = {d: sorted(os.listdir(os.path.join(out_dir, d))) for d in os.listdir(out_dir)
+              if d.startswith("league=")}
+    subset = _tables_copy(odd, os.path.join(scratch, "subset"), {one})
+    report.export_report_by_league(spark, subset, out_dir)
+    after = {d: sorted(os.listdir(os.path.join(out_dir, d))) for d in os.listdir(out_dir)
+             if d.startswith("league=")}
+    assert set(after) == set(before)
+    for d in before:
+        if d != f"league={one}":
+            assert after[d] == before[d]
+
+
+def test_upsert_rewrites_only_touched_seasons(spark, odd, scratch):
+    ingest.upsert_games_by_match_key(spark, odd, scratch)
+    path = os.path.join(scratch, "games_by_key")
+    snap = {d: sorted(os.listdir(os.path.join(path, d))) for d in os.listdir(path)
+            if d.startswith("season_nb=")}
+    pages_seasons = {f"season_nb={r.season_nb}" for r in
+                     S.match_pages(spark, odd).select("season_nb").distinct().collect()}
+    ingest.upsert_games_by_match_key(spark, odd, scratch)
+    for d, files in snap.items():
+        now = sorted(os.listdir(os.path.join(path, d)))
+        if d not in pages_seasons:
+            assert now == files

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -56,12 +58,16 @@ def extract_results_links(spark, tables_dir):
 def quarantine_bad_pages(spark, tables_dir, quarantine_dir: str | None = None):
     """Pages that cannot be ingested, with the first failing check.
 
-    The rejects are also written to ``quarantine_dir`` (a fresh folder in the
-    store when not given) so they can be inspected and re-fed.
+    The rejects are also written under ``quarantine_dir`` (a fresh folder in
+    the store when not given), one ``run=<id>`` folder per run, so they can be
+    inspected and re-fed; the rows of this run are returned.
     """
+    import uuid
+
     rejects = X.quarantine_bad_pages(S.match_pages(spark, tables_dir))
-    target = quarantine_dir or fresh_store(spark, "quarantine")
-    rejects.write.mode("append").parquet(target)
+    target = os.path.join(quarantine_dir or fresh_store(spark, "quarantine"),
+                          f"run={uuid.uuid4().hex[:12]}")
+    rejects.write.parquet(target)
     return spark.read.parquet(target).select("page_id", "url", "reason", "detail")
 
 
