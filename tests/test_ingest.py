@@ -152,10 +152,12 @@ def _tables_copy(src, dest, keep_leagues=None):
             sorted(keep_leagues))))
     pq.write_table(table, os.path.join(dest, "match_pages.parquet"))
     if keep_leagues is not None:
-        teams = pq.read_table(os.path.join(src, "teams.parquet")).to_pandas()
-        teams = teams[teams.team_id.str.split("_").str[0].isin(keep_leagues)]
-        pq.write_table(__import__("pyarrow").Table.from_pandas(teams, preserve_index=False),
-                       os.path.join(dest, "teams.parquet"))
+        import pyarrow as pa
+        import pyarrow.compute as pc
+        teams = pq.read_table(os.path.join(src, "teams.parquet"))
+        prefix = pc.list_element(pc.split_pattern(teams["team_id"], "_"), 0)
+        teams = teams.filter(pc.is_in(prefix, value_set=pa.array(sorted(keep_leagues))))
+        pq.write_table(teams, os.path.join(dest, "teams.parquet"))
     return dest
 
 

@@ -1,8 +1,10 @@
 """Table layouts, bonus vocabularies and page selectors shared by every job.
 
-Stored tables keep the layout the original scraper wrote (`games`, `bonus`);
-inputs are read with these declared schemas rather than inferred ones, so a
-file with a drifting physical type is cast instead of silently changing type.
+Stored tables keep the layout the original scraper wrote (`games`, `bonus`).
+Inputs are read with these declared schemas rather than inferred ones, so a
+file whose types drift fails loudly at the scan instead of changing a column's
+type downstream; stored history files, whose counter types were never fixed,
+are read with their own schema and cast.
 """
 
 from __future__ import annotations
