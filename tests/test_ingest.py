@@ -190,3 +190,12 @@ def test_upsert_rewrites_only_touched_seasons(spark, odd, scratch):
         now = sorted(os.listdir(os.path.join(path, d)))
         if d not in pages_seasons:
             assert now == files
+
+
+def test_page_jobs_run_from_a_stored_parse(spark, odd, scratch):
+    parsed = ingest.stage_parsed(spark, odd, os.path.join(scratch, "parsed"))
+    assert "html" not in parsed.columns
+    pages = S.match_pages(spark, odd)
+    for job in (X.ingest_rows, X.build_bonuses, X.quarantine_bad_pages, X.extract_scorers,
+                X.extract_bonus_labels, X.extract_match_header, X.team_directory):
+        assert _rows(job(parsed)) == _rows(job(pages)), job.__name__

@@ -28,7 +28,7 @@ def read_saved_pages(pages: DataFrame) -> DataFrame:
 
 
 def _parsed(pages: DataFrame) -> DataFrame:
-    return P.parse_match_pages(pages.select("page_id", "html"))
+    return P.page_rows(pages, ["page_id"])
 
 
 def _structurally_present(parsed: DataFrame) -> DataFrame:

@@ -220,13 +220,16 @@ FULL_CONTEXT = KEY_CONTEXT + ["url", "fetched_at"]
 
 
 def page_rows(pages: DataFrame, context=None) -> DataFrame:
-    """Parse a match-page table keeping only the ``context`` columns (plus html).
+    """Parse a match-page table keeping only the ``context`` columns.
 
     The parse is opaque to column pruning, so each job names the columns it
-    needs and the scan reads only those.
+    needs and the scan reads only those. A table parsed once and stored (with
+    its ``page`` struct instead of html) is used as it is.
     """
-    cols = list(dict.fromkeys(list(context or KEY_CONTEXT) + ["html"]))
-    return parse_match_pages(pages.select(*cols))
+    context = list(dict.fromkeys(context or KEY_CONTEXT))
+    if PAGE in pages.columns:  # already parsed (see ``touchline.plans.ingest.stage_parsed``)
+        return pages.select(*context, "html_blank", PAGE)
+    return parse_match_pages(pages.select(*context, "html"))
 
 
 def valid_pages_with_keys(pages: DataFrame, context=None) -> DataFrame:

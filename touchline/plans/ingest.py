@@ -37,6 +37,19 @@ def staged_rows(pages: DataFrame) -> DataFrame:
         *P.games_columns(), *P.bonus_counter_columns())
 
 
+def stage_parsed(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Parse every saved match page once and store the parsed facts without the html.
+
+    Every page job accepts the stored table in place of the raw one, so a
+    deployment pays for the HTML pass once per page and runs each report over
+    a table a fraction of the size.
+    """
+    out_dir = out_dir or fresh_store(spark, "parsed_pages")
+    P.page_rows(S.match_pages(spark, tables_dir), P.FULL_CONTEXT).write.mode(
+        "errorifexists").parquet(out_dir)
+    return spark.read.parquet(out_dir)
+
+
 def stage(spark: SparkSession, pages: DataFrame, store_dir: str, run: str | None = None) -> str:
     """Parse the batch once and write its staged rows; returns the staged folder."""
     path = os.path.join(store_dir, store.BATCHES, run or uuid.uuid4().hex[:12])
