@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import os
+import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from touchline import schemas
@@ -62,8 +63,6 @@ def quarantine_bad_pages(spark, tables_dir, quarantine_dir: str | None = None):
     the store when not given), one ``run=<id>`` folder per run, so they can be
     inspected and re-fed; the rows of this run are returned.
     """
-    import uuid
-
     rejects = X.quarantine_bad_pages(S.match_pages(spark, tables_dir))
     target = os.path.join(quarantine_dir or fresh_store(spark, "quarantine"),
                           f"run={uuid.uuid4().hex[:12]}")
@@ -130,8 +129,6 @@ def top_scorers(spark, tables_dir, top: int = 10):
     player of a league season in one task; the qualifying totals are then
     joined back to the players.
     """
-    from pyspark.sql import Window
-
     rows = _latest_scorer_rows(S.match_pages(spark, tables_dir))
     goals = rows.groupBy("league_id", "season_nb", "team_id", "name").agg(
         F.sum("real_goals").cast("bigint").alias("goals"))
@@ -160,8 +157,6 @@ def scorer_streaks(spark, tables_dir):
     Gaps and islands: within a player's distinct scoring weeks, week minus its
     position is constant along a run of consecutive weeks.
     """
-    from pyspark.sql import Window
-
     rows = _latest_scorer_rows(S.match_pages(spark, tables_dir)).where(
         F.col("name").isNotNull() & (F.col("real_goals") > 0))
     weeks = rows.select("team_id", "name", "game_season_nb").distinct()
