@@ -96,6 +96,15 @@ def replace_table(spark: SparkSession, df: DataFrame, live: str, partition_by=No
 
 
 def append(df: DataFrame, path: str, partition_by=("season_nb",)) -> None:
+    """Add files to a stored table; existing files are never touched.
+
+    Rows are sorted by league and division inside each task, so Parquet
+    row-group statistics let league and team filters skip data (team ids
+    start with their league id).
+    """
+    order = [c for c in ("league_id", "division", "h_teamid") if c in df.columns]
+    if order:
+        df = df.sortWithinPartitions(*(list(partition_by or []) + order))
     writer = df.write.mode("append")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
