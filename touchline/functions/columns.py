@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -69,15 +67,3 @@ def matchweek_of_label(label) -> Column:
     pattern = r"^[^.]*\.([^/]*)/"
     part = F.trim(F.regexp_extract(c, pattern, 1))
     return F.when(c.rlike(pattern) & part.rlike(r"^[0-9]+$"), part.try_cast("bigint"))
-
-
-def sum_of(columns) -> Column:
-    return reduce(lambda a, b: a + b, [col(c) for c in columns])
-
-
-def side_struct_array(h_cols: dict, v_cols: dict, team_h="h_teamid", team_v="v_teamid"):
-    """Array of two structs (one per side) to ``inline`` a games row into side rows."""
-    def one(side, team, cols):
-        return F.struct(F.lit(side).alias("side"), col(team).alias("team_id"),
-                        *[col(src).alias(dst) for dst, src in cols.items()])
-    return F.array(one("h", team_h, h_cols), one("v", team_v, v_cols))
