@@ -50,3 +50,39 @@ def key_deltas(key, batches, state):
     h_team, v_team = key[KEY.index("h_teamid")], key[KEY.index("v_teamid")]
     rows = [[h_team, *h_delta.tolist()], [v_team, *v_delta.tolist()]]
     yield pd.DataFrame(rows, columns=["team_id", *TRACKED])
+
+
+DIVISION = ["league_id", "season_nb", "division"]
+SEEN_DDL = "fetched_us array<bigint>, page_ids array<bigint>, weeks array<bigint>"
+ALERT_DDL = ("league_id string, season_nb bigint, division bigint, page_id bigint, "
+             "game_season_nb bigint, fetched_us bigint, ahead_by bigint")
+
+
+def division_alerts(key, batches, state):
+    """Keep a division's (fetch time, page, week) rows; emit its current late pages.
+
+    A page is late when an earlier row (by fetch time, then page id) of the
+    division has a larger week. Rows can arrive out of order, so the whole
+    division is re-judged; the first emitted row (page_id null) marks the
+    division as re-judged even when nothing in it is late.
+    """
+    if state.exists:
+        fetched, pages, weeks = (list(x) for x in state.get)
+    else:
+        fetched, pages, weeks = [], [], []
+    for pdf in batches:
+        fetched += [int(x) for x in pdf["fetched_us"]]
+        pages += [int(x) for x in pdf["page_id"]]
+        weeks += [int(x) for x in pdf["game_season_nb"]]
+    state.update((fetched, pages, weeks))
+    order = np.lexsort((np.array(pages), np.array(fetched)))
+    league, season, division = key
+    out = [[league, season, division, None, None, None, None]]
+    best = None
+    for i in order:
+        if best is not None and best > weeks[i]:
+            out.append([league, season, division, pages[i], weeks[i], fetched[i],
+                        best - weeks[i]])
+        best = weeks[i] if best is None else max(best, weeks[i])
+    yield pd.DataFrame(out, columns=["league_id", "season_nb", "division", "page_id",
+                                     "game_season_nb", "fetched_us", "ahead_by"])
