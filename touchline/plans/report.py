@@ -110,16 +110,19 @@ def games_with_bonuses(spark, tables_dir):
 
 
 def bonuses_played_by_side(spark, tables_dir):
+    """Bonuses each team played at home and away, stored rows paired on match_id."""
     return H.bonuses_played_by_side(S.games_history(spark, tables_dir),
                                     S.bonus_history(spark, tables_dir))
 
 
 def bonuses_played(spark, tables_dir):
+    """Bonuses each team played, home plus away, stored rows paired on match_id."""
     return H.bonuses_played(S.games_history(spark, tables_dir),
                             S.bonus_history(spark, tables_dir))
 
 
 def bonus_usage_by_league_size(spark, tables_dir):
+    """Share of the season stock of each bonus used, by league size."""
     return H.bonus_usage_by_league_size(remaining_bonus_from_history(spark, tables_dir))
 
 
@@ -131,26 +134,31 @@ def card_spend_pace(spark, tables_dir):
 
 
 def teams_out_of_stock(spark, tables_dir):
+    """Bonuses each team has used up or overspent."""
     return H.teams_out_of_stock(remaining_bonus_from_history(spark, tables_dir))
 
 
 def bonus_first_played_week(spark, tables_dir):
+    """First matchweek each team played each stored bonus, and how often."""
     return H.bonus_first_played_week(S.games_history(spark, tables_dir),
                                      S.bonus_history(spark, tables_dir))
 
 
 def cumulative_bonuses_by_week(spark, tables_dir):
+    """Running total of tracked bonuses each team played, week by week."""
     return H.cumulative_bonuses_by_week(S.games_history(spark, tables_dir),
                                         S.bonus_history(spark, tables_dir))
 
 
 def remaining_bonus_as_of_week(spark, tables_dir):
+    """Each team's remaining stock of every bonus before each matchweek."""
     return H.remaining_bonus_as_of_week(
         S.games_history(spark, tables_dir), S.bonus_history(spark, tables_dir),
         S.teams(spark, tables_dir), S.allowances(spark, tables_dir))
 
 
 def approx_busiest_card_players(spark, tables_dir, top: int = 100):
+    """The teams that played the most cards (exact totals, bounded top-k)."""
     return H.busiest_card_players(S.games_history(spark, tables_dir),
                                   S.bonus_history(spark, tables_dir), top)
 
