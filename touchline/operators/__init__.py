@@ -1,0 +1,2 @@
+"""DataFrame -> DataFrame operators: page extracts, bonuses and the report,
+history audits, league configurations, ratings and forecasts."""
