@@ -106,3 +106,14 @@ def test_remaining_plus_played_is_stock(spark, games, bonus, sizes):
     assert len(rep) == 8 * 4
     for r in rep:
         assert r.remaining + r.played == r.allowance
+
+
+def test_single_team_report_equals_the_all_team_report(spark, data_dir):
+    folder = os.path.join(data_dir, "sf0.01")
+    one = report.remaining_bonus_for_team(spark, folder).collect()
+    team = one[0].team_id
+    allr = report.remaining_bonus_from_history(spark, folder).where(F.col("team_id") == team)
+    sizes = {r.nb_players for r in allr.collect()}
+    assert len(sizes) == 1
+    assert sorted(tuple(r) for r in one) == sorted(
+        tuple(r) for r in allr.drop("nb_players").collect())

@@ -76,7 +76,9 @@ def remaining_bonus_for_team(spark, tables_dir, league_id: str | None = None,
                        "nb_players")
     tid = f"{league_id}_{int(season_nb)}_{team_name.replace(' ', '_')}"
     mine = games.where((F.col("h_teamid") == tid) | (F.col("v_teamid") == tid))
-    report = B.remaining_report(mine, bonus, team, S.allowances(spark, tables_dir),
+    # only the bonus rows of the team's match ids are aggregated
+    theirs = bonus.join(mine.select("match_id").distinct(), "match_id", "left_semi")
+    report = B.remaining_report(mine, theirs, team, S.allowances(spark, tables_dir),
                                 on=["match_id"])
     return report.select(*REPORT_COLUMNS)
 
