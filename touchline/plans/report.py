@@ -175,8 +175,9 @@ def export_report_by_league(spark, tables_dir, out_dir: str | None = None):
     report, _ = report_from_pages(S.match_pages(spark, tables_dir), S.teams(spark, tables_dir),
                                   S.allowances(spark, tables_dir))
     out = report.withColumn("league_id", F.substring_index("team_id", "_", 1))
-    # only the league folders present in this run are replaced
-    (out.withColumn("league", F.col("league_id")).repartition("league")
+    # only the league folders present in this run are replaced; rebalancing lets
+    # AQE split a large league over several files and merge small ones
+    (out.withColumn("league", F.col("league_id")).hint("rebalance", "league")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("league").parquet(out_dir))
     schema = "league_id string, team_id string, bonus string, allowance bigint, " \
