@@ -84,7 +84,7 @@ def test_colliding_match_ids_are_kept_apart_by_the_match_key(spark):
     report = _report(spark, pages, teams)
     assert report[("LG_1_Real_Nord", "zahia")].played == 1
     assert report[("LG_1_Real_Sud", "zahia")].played == 0
-    # joined on match_id alone, as the old report did, both are charged
+    # joined on match_id alone, as the match_id report does, both are charged
     games = X.ingest_rows(pages)
     bonus = X.build_bonuses(pages)
     played = {(r.team_id, r.bonus): r.played

@@ -1,7 +1,7 @@
 """Reports and audits over the stored games and bonus history.
 
 The stored tables have no key: a match scraped k times has k rows, and
-``match_id`` collides between distinct matches. Jobs that reproduce the old
+``match_id`` collides between distinct matches. Jobs that answer the match_id
 report keep those semantics on purpose (joined on ``match_id``, repeats
 multiplying); jobs that describe football keep one copy per match key.
 """
@@ -32,7 +32,7 @@ def union_history(history: DataFrame, new: DataFrame) -> DataFrame:
 
 
 def games_with_bonuses(games: DataFrame, bonus: DataFrame) -> DataFrame:
-    """Every (games row, bonus row) pair of equal match_id, as the old report joined them."""
+    """Every (games row, bonus row) pair of equal match_id, as the match_id report joins them."""
     g = games.select("match_id", "h_teamid", "v_teamid", "game_season_nb")
     b = bonus.select("match_id", "h_valise", "h_ubereats", "v_valise", "v_ubereats")
     return g.join(b, "match_id", "inner").select(

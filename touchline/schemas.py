@@ -1,6 +1,6 @@
 """Table layouts, bonus vocabularies and page selectors shared by every job.
 
-Stored tables keep the layout the original scraper wrote (`games`, `bonus`).
+Stored tables keep the layout of the existing `games` and `bonus` files.
 Inputs are read with these declared schemas rather than inferred ones, so a
 file whose types drift fails loudly at the scan instead of changing a column's
 type downstream; stored history files, whose counter types were never fixed,
