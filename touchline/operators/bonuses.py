@@ -151,7 +151,7 @@ def remaining_report(games: DataFrame, bonus: DataFrame, teams: DataFrame, allow
     """Remaining stock of every queried bonus for every (team_id, nb_players) of ``teams``.
 
     ``on`` is the join key of games and bonus rows: the full match key by
-    default, or ``["match_id"]`` for stored history joined as the stored history was always read.
+    default, or ``["match_id"]`` to pair stored history as it has always been read.
     """
     on = on or schemas.MATCH_KEY
     grid = allowance_grid(allowances)

@@ -32,7 +32,7 @@ def union_history(history: DataFrame, new: DataFrame) -> DataFrame:
 
 
 def games_with_bonuses(games: DataFrame, bonus: DataFrame) -> DataFrame:
-    """Every (games row, bonus row) pair of equal match_id, as the match_id report joins them."""
+    """Every (games row, bonus row) pair of equal match_id, as the match_id report pairs them."""
     g = games.select("match_id", "h_teamid", "v_teamid", "game_season_nb")
     b = bonus.select("match_id", "h_valise", "h_ubereats", "v_valise", "v_ubereats")
     return g.join(b, "match_id", "inner").select(
