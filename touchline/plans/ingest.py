@@ -151,6 +151,7 @@ def resume_ingest_after_stop(spark: SparkSession, tables_dir: str, store_dir: st
             continue
         if stop_after is not None and written >= stop_after:
             raise InterruptedError(f"stopped before {name}")
+        # chunks are disjoint by page id and together hold every staged page
         part = staged.where(F.pmod(F.xxhash64("page_id"), F.lit(chunks)) == i)
         tmp = os.path.join(store_dir, "_incoming", f"{name}-{uuid.uuid4().hex[:8]}")
         # one folder per chunk; inside it the rows are not split further
@@ -180,8 +181,8 @@ def skip_known_matches(spark: SparkSession, tables_dir: str,
     staged = spark.read.parquet(path).where(F.col("reason").isNull())
     history = S.games_history(spark, tables_dir).select(*schemas.MATCH_KEY)
     new = staged.join(history, schemas.MATCH_KEY, "left_anti")
-    kept = P.latest_per_match_key(new)
-    kept_ids = kept.select("page_id")
+    kept_ids = P.latest_per_match_key(
+        new.select(*schemas.MATCH_KEY, "page_id", "fetched_at")).select("page_id")
     chosen = staged.join(kept_ids, "page_id", "left_semi")
     store.append(chosen.select(*store.BONUS_STORED), os.path.join(store_dir, store.BONUS))
     store.append(chosen.select(*store.GAMES_STORED), os.path.join(store_dir, store.GAMES))
