@@ -117,3 +117,14 @@ def test_single_team_report_equals_the_all_team_report(spark, data_dir):
     assert len(sizes) == 1
     assert sorted(tuple(r) for r in one) == sorted(
         tuple(r) for r in allr.drop("nb_players").collect())
+
+
+def test_command_line_runs_a_job(spark, data_dir, scratch, capsys):
+    from touchline.__main__ import jobs, main
+
+    assert {"remaining_bonus_report", "league_standings", "stream_ingest_match_pages"} <= set(jobs())
+    assert main(["--list"]) == 0
+    assert "league_standings" in capsys.readouterr().out
+    out = os.path.join(scratch, "standings")
+    assert main(["league_standings", os.path.join(data_dir, "sf0.001"), "--out", out]) == 0
+    assert spark.read.parquet(out).count() > 0

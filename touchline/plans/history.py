@@ -30,7 +30,7 @@ def ingested_matchweeks(spark, tables_dir):
     return H.ingested_matchweeks(S.games_history(spark, tables_dir))
 
 
-def default_team_id(spark, tables_dir) -> str:
+def _default_team_id(spark, tables_dir) -> str:
     """A roster team to report on when none is named: the smallest stored team id."""
     ids = H.stored_team_ids(S.games_history(spark, tables_dir))
     row = ids.agg(F.min("team_id").alias("t")).first()
@@ -39,7 +39,7 @@ def default_team_id(spark, tables_dir) -> str:
 
 def matches_of_team(spark, tables_dir, team_id: str | None = None):
     """Every stored match one team played, from its side's point of view."""
-    team_id = team_id if team_id is not None else default_team_id(spark, tables_dir)
+    team_id = team_id if team_id is not None else _default_team_id(spark, tables_dir)
     return H.matches_of_team(S.games_history(spark, tables_dir), team_id)
 
 
