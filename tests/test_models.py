@@ -221,3 +221,19 @@ def test_card_spend_pace_is_cumulative_and_ends_at_total(spark, sf):
         assert (g.played_to_date.diff().dropna() >= 0).all()
         sized = rep[rep.nb_players == n]
         assert g.stock.iloc[0] == sized.allowance.sum()
+
+
+def test_approx_distinct_scorers_within_five_percent(spark, sf):
+    from touchline.operators import pages as P
+
+    est = {(r.league_id, r.season_nb): r.est_scorers
+           for r in pages.approx_distinct_scorers(spark, sf).collect()}
+    valid = P.valid_pages_with_keys(S.match_pages(spark, sf))
+    rows = valid.select("league_id", "season_nb", "h_teamid", "v_teamid",
+                        F.inline("page.scorers")).where(F.col("name").isNotNull())
+    team = F.when(F.col("side") == "h", F.col("h_teamid")).otherwise(F.col("v_teamid"))
+    exact = rows.groupBy("league_id", "season_nb").agg(
+        F.count_distinct(team, F.col("name")).alias("n")).collect()
+    assert len(exact) == len(est)
+    for r in exact:
+        assert abs(est[(r.league_id, r.season_nb)] - r.n) <= 0.05 * r.n
