@@ -1,10 +1,11 @@
-"""Per-match-key streaming state for the live remaining-bonus report.
+"""Streaming state kept per division: the live report's match keys, late pages.
 
 Bonuses played pair every games row with every bonus row of a match key, so a
 key contributes (pages with the key) x (summed counters of those pages): not
-additive page by page. The state of a key keeps both parts; when new pages of
-the key arrive, the function emits, for each of its two teams, the change of
-that contribution. Summing the emitted changes per team gives bonuses played.
+additive page by page. A division's state keeps both parts for each of its
+match keys; when new pages arrive, the function emits, for each team involved,
+the change of its contribution. Summing the emitted changes per team gives
+bonuses played.
 
 Only pandas and numpy are imported, so Spark ships this module by value.
 """
@@ -25,30 +26,52 @@ except Exception:  # pyspark absent
 
 # Cards whose counters the live report tracks, in order.
 TRACKED = ["valise", "ubereats", "suarez", "zahia", "miroir", "chapron", "tonton", "decat"]
-KEY = ["league_id", "season_nb", "division", "game_season_nb", "h_teamid", "v_teamid"]
 
-STATE_DDL = "pages bigint, " + ", ".join(f"{s}_{b} bigint" for s in "hv" for b in TRACKED)
+STATE_DDL = ("weeks array<bigint>, homes array<string>, visitors array<string>, "
+             "pages array<bigint>, sums array<array<bigint>>")
 DELTA_DDL = "team_id string, " + ", ".join(f"{b} bigint" for b in TRACKED)
 
 
-def key_deltas(key, batches, state):
-    """Update a match key's (pages, sums) state; emit per-team changes of played counts."""
-    h_cols = [f"h_{b}" for b in TRACKED]
-    v_cols = [f"v_{b}" for b in TRACKED]
+def division_deltas(key, batches, state):
+    """Update a division's per-match-key (pages, sums) state; emit per-team changes.
+
+    The state holds one entry per match key of the division (a set bounded by
+    its fixture list), so one call handles every match key a micro-batch
+    brings for the division.
+    """
+    n = len(TRACKED)
+    cols = [f"h_{b}" for b in TRACKED] + [f"v_{b}" for b in TRACKED]
     if state.exists:
-        old = np.array(state.get, dtype=np.int64)
+        weeks, homes, visitors, pages, sums = (list(x) for x in state.get)
+        sums = [list(x) for x in sums]
     else:
-        old = np.zeros(1 + 2 * len(TRACKED), dtype=np.int64)
-    new = old.copy()
+        weeks, homes, visitors, pages, sums = [], [], [], [], []
+    index = {(int(w), h, v): i for i, (w, h, v) in enumerate(zip(weeks, homes, visitors))}
+    changes: dict = {}
     for pdf in batches:
-        new[0] += len(pdf)
-        new[1:] += pdf[h_cols + v_cols].to_numpy(dtype=np.int64).sum(axis=0)
-    state.update(tuple(int(x) for x in new))
-    n = len(TRACKED)
-    h_delta = new[0] * new[1:1 + n] - old[0] * old[1:1 + n]
-    v_delta = new[0] * new[1 + n:] - old[0] * old[1 + n:]
-    h_team, v_team = key[KEY.index("h_teamid")], key[KEY.index("v_teamid")]
-    rows = [[h_team, *h_delta.tolist()], [v_team, *v_delta.tolist()]]
+        grouped = pdf.groupby(["game_season_nb", "h_teamid", "v_teamid"], sort=False)
+        counts = grouped.size()
+        totals = grouped[cols].sum()
+        for k, count in counts.items():
+            k = (int(k[0]), k[1], k[2])
+            i = index.get(k)
+            if i is None:
+                i = len(weeks)
+                index[k] = i
+                weeks.append(k[0])
+                homes.append(k[1])
+                visitors.append(k[2])
+                pages.append(0)
+                sums.append([0] * (2 * n))
+            old_pages, old = int(pages[i]), np.array(sums[i], dtype=np.int64)
+            new = old + totals.loc[(k[0], k[1], k[2])].to_numpy(dtype=np.int64)
+            pages[i] = old_pages + int(count)
+            sums[i] = [int(x) for x in new]
+            for team, lo in ((k[1], 0), (k[2], n)):
+                delta = pages[i] * new[lo:lo + n] - old_pages * old[lo:lo + n]
+                changes[team] = changes.get(team, 0) + delta
+    state.update((weeks, homes, visitors, [int(p) for p in pages], sums))
+    rows = [[team, *[int(x) for x in delta]] for team, delta in changes.items()]
     yield pd.DataFrame(rows, columns=["team_id", *TRACKED])
 
 
