@@ -237,3 +237,21 @@ def test_approx_distinct_scorers_within_five_percent(spark, sf):
     assert len(exact) == len(est)
     for r in exact:
         assert abs(est[(r.league_id, r.season_nb)] - r.n) <= 0.05 * r.n
+
+
+def test_bonus_stock_alerts_against_pandas(spark, sf):
+    got = sorted(tuple(r) for r in report.bonus_stock_alerts(spark, sf).collect())
+    rep = report.remaining_bonus_from_history(spark, sf).toPandas()
+    g = S.games_history(spark, sf).toPandas()
+    last = pd.concat([g[["h_teamid", "game_season_nb"]].rename(columns={"h_teamid": "team_id"}),
+                      g[["v_teamid", "game_season_nb"]].rename(columns={"v_teamid": "team_id"})]
+                     ).groupby("team_id").game_season_nb.max()
+    want = []
+    for r in rep[rep.remaining == 1].itertuples():
+        if r.team_id not in last.index:
+            continue
+        season = 2 * (r.nb_players - 1)
+        left = season - last[r.team_id]
+        if 3 * left > season:
+            want.append((r.team_id, r.nb_players, r.bonus, 1, int(last[r.team_id]), int(left)))
+    assert got == sorted(want)

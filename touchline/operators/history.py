@@ -151,6 +151,24 @@ def card_spend_pace(games: DataFrame, bonus: DataFrame, teams: DataFrame,
                          (played / F.col("stock")).alias("share_played"))
 
 
+def bonus_stock_alerts(games: DataFrame, bonus: DataFrame, teams: DataFrame,
+                       allowances: DataFrame) -> DataFrame:
+    """Teams down to their last card of a kind with more than a third of the season left.
+
+    Remaining stock is the match_id report's; the season position is the last
+    matchweek the team has a stored match in.
+    """
+    report = remaining_bonus_from_history(games, bonus, teams, allowances)
+    last = games.select(F.explode(F.array("h_teamid", "v_teamid")).alias("team_id"),
+                        "game_season_nb").groupBy("team_id").agg(
+        F.max("game_season_nb").alias("last_week"))
+    season = (2 * (F.col("nb_players") - 1)).cast("bigint")
+    out = report.where(F.col("remaining") == 1).join(last, "team_id").withColumn(
+        "weeks_left", season - F.col("last_week"))
+    return out.where(F.col("weeks_left") * 3 > season).select(
+        "team_id", "nb_players", "bonus", "remaining", "last_week", "weeks_left")
+
+
 def bonus_usage_by_league_size(report: DataFrame) -> DataFrame:
     agg = report.groupBy("nb_players", "bonus").agg(
         F.count_distinct("team_id").alias("teams"),

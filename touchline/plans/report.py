@@ -135,6 +135,13 @@ def card_spend_pace(spark, tables_dir):
                              S.allowances(spark, tables_dir))
 
 
+def bonus_stock_alerts(spark, tables_dir):
+    """Teams holding their last card of a kind with over a third of the season to play."""
+    return H.bonus_stock_alerts(S.games_history(spark, tables_dir),
+                                S.bonus_history(spark, tables_dir), S.teams(spark, tables_dir),
+                                S.allowances(spark, tables_dir))
+
+
 def teams_out_of_stock(spark, tables_dir):
     """Bonuses each team has used up or overspent."""
     return H.teams_out_of_stock(remaining_bonus_from_history(spark, tables_dir))
