@@ -158,3 +158,13 @@ def test_zero_zero_page_gives_a_full_row_of_zeros(spark, golden):
     totals = {r.page_id: r for r in X.match_goal_totals(golden).collect()}
     assert totals[2].asDict() == {"page_id": 2, **{f"{s}_{k}_goals": 0 for s in "hv" for k in
                                                      ("real", "awarded", "own", "total")}}
+
+
+@pytest.mark.parametrize("label,week", [
+    ("Résultat J.5 /14", 5), ("Résultat J. 5 / 14", 5), ("Résultat J.5/14", 5),
+    ("Résultat J.12 /18", 12), ("Résultat J5 /14", None), ("Résultat J.5", None),
+    ("Résultat J.x /14", None), ("Résultat J.5.1 /14", None), (None, None)])
+def test_matchweek_label_variants(spark, label, week):
+    from touchline.functions import columns as C
+    df = spark.createDataFrame([(label,)], "label string")
+    assert df.select(C.matchweek_of_label("label").alias("w")).first().w == week
