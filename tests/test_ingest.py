@@ -199,3 +199,26 @@ def test_page_jobs_run_from_a_stored_parse(spark, odd, scratch):
     for job in (X.ingest_rows, X.build_bonuses, X.quarantine_bad_pages, X.extract_scorers,
                 X.extract_bonus_labels, X.extract_match_header, X.team_directory):
         assert _rows(job(parsed)) == _rows(job(pages)), job.__name__
+
+
+def test_pages_saved_as_html_files(spark, scratch):
+    import datetime as dt
+
+    from pagekit import golden_pages
+
+    folder = os.path.join(scratch, "html")
+    os.makedirs(folder)
+    manifest = []
+    for page_id, url, league, season, division, week, fetched, html in golden_pages():
+        name = f"page-{page_id}.html"
+        with open(os.path.join(folder, name), "w", encoding="utf-8") as f:
+            f.write(html)
+        manifest.append((name, page_id, url, league, season, division, week, fetched))
+    manifest.append(("missing.html", 99, "u", "LG", 1, 1, 1, dt.datetime(2024, 1, 2)))
+    mf = spark.createDataFrame(manifest, "file_name string, page_id long, url string, "
+                               "league_id string, season_nb long, division long, "
+                               "game_season_nb long, fetched_at timestamp")
+    pages = S.match_pages_from_files(spark, os.path.join(folder, "*.html"), mf)
+    assert {r.page_id for r in X.ingest_rows(pages).collect()} == {1, 2, 3, 4}
+    assert [(r.page_id, r.reason) for r in X.quarantine_bad_pages(pages).collect()] == \
+        [(99, "no_html")]

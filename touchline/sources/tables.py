@@ -97,3 +97,18 @@ def load_allowances_json(spark: SparkSession, path: str) -> DataFrame:
     return sizes.select(
         F.regexp_extract("size_key", r"^([0-9]+)_players$", 1).cast("int").alias("nb_players"),
         F.explode("stock").alias("bonus", "allowance"))
+
+
+def match_pages_from_files(spark: SparkSession, html_glob: str, manifest: DataFrame) -> DataFrame:
+    """Match pages saved as one HTML file each, in the ``match_pages`` layout.
+
+    ``manifest`` gives each file's context: ``file_name`` (the base name of the
+    file) plus the match_pages columns other than html. Files are read whole
+    (one row per file) and joined to the manifest on their name; a manifest
+    row whose file is missing keeps a null html, which validation rejects.
+    """
+    files = spark.read.text(html_glob, wholetext=True).select(
+        F.regexp_extract(F.col("_metadata.file_path"), r"([^/]+)$", 1).alias("file_name"),
+        F.col("value").alias("html"))
+    joined = manifest.join(files, "file_name", "left")
+    return joined.select(*[F.col(f.name).cast(f.dataType) for f in schemas.MATCH_PAGES.fields])
