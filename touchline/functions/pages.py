@@ -97,7 +97,6 @@ class _PageReader(HTMLParser):
 
     def __init__(self, selectors):
         super().__init__(convert_charrefs=True)
-        self.sel = selectors
         self.by_class = {v: k for k, v in selectors.items()}
         self.root = _Frame("#root")
         self.stack = [self.root]
