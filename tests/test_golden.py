@@ -35,8 +35,11 @@ def test_games_rows(golden):
     rows = {r.match_id: r for r in X.ingest_rows(golden).collect()}
     assert set(rows) == {"LG_1_1_Alph_Brav", "LG_1_1_Côte_Delt", "LG_1_1_Delt_Alph",
                          "LG_1_1_Brav_Alph"}
-    assert (rows["LG_1_1_Alph_Brav"].h_total_goals, rows["LG_1_1_Alph_Brav"].v_total_goals) == (2, 1)
-    assert (rows["LG_1_1_Côte_Delt"].h_total_goals, rows["LG_1_1_Côte_Delt"].v_total_goals) == (0, 0)
+    def goals(match_id):
+        return rows[match_id].h_total_goals, rows[match_id].v_total_goals
+
+    assert goals("LG_1_1_Alph_Brav") == (2, 1)
+    assert goals("LG_1_1_Côte_Delt") == (0, 0)
     # icons, not the displayed score
     assert rows["LG_1_1_Brav_Alph"].h_total_goals == 2
     for r in rows.values():
@@ -106,7 +109,8 @@ def test_league_sizes_and_stock_totals(spark):
 
 def test_unknown_label_rejects_the_page(spark):
     rows = [page_row(1, match_page("A", "B", "0 - 0", h_cards=["Joker"]), 1),
-            page_row(2, match_page("A", "C", "0 - 0", v_cards=["ZAHIA", "La  valise à Nanard"]), 1)]
+            page_row(2, match_page("A", "C", "0 - 0",
+                                   v_cards=["ZAHIA", "La  valise à Nanard"]), 1)]
     pages = pages_df(spark, rows)
     rejects = {r.page_id: (r.reason, r.detail) for r in X.quarantine_bad_pages(pages).collect()}
     assert rejects == {1: ("unknown_bonus", "joker")}

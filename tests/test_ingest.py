@@ -106,7 +106,8 @@ def test_export_by_league_round_trip(spark, odd, scratch):
     assert _rows(out.drop("league_id")) == _rows(direct)
     assert out.schema["league_id"].dataType.simpleString() == "string"
     leagues = {d for d in os.listdir(scratch) if d.startswith("league=")}
-    assert leagues == {f"league={r.league_id}" for r in out.select("league_id").distinct().collect()}
+    written = out.select("league_id").distinct().collect()
+    assert leagues == {f"league={r.league_id}" for r in written}
 
 
 def test_raise_mode_writes_nothing(spark, odd, scratch):

@@ -122,7 +122,8 @@ def test_single_team_report_equals_the_all_team_report(spark, data_dir):
 def test_command_line_runs_a_job(spark, data_dir, scratch, capsys):
     from touchline.__main__ import jobs, main
 
-    assert {"remaining_bonus_report", "league_standings", "stream_ingest_match_pages"} <= set(jobs())
+    wanted = {"remaining_bonus_report", "league_standings", "stream_ingest_match_pages"}
+    assert wanted <= set(jobs())
     assert main(["--list"]) == 0
     assert "league_standings" in capsys.readouterr().out
     out = os.path.join(scratch, "standings")

@@ -255,7 +255,8 @@ def bonus_result_effect(spark, tables_dir):
     per = sides.select("result", F.explode("bonuses").alias("bonus"))
     agg = per.groupBy("bonus").agg(
         F.count(F.lit(1)).alias("sides"), F.count_if(F.col("result") == "W").alias("w"),
-        F.count_if(F.col("result") == "D").alias("d"), F.count_if(F.col("result") == "L").alias("l"))
+        F.count_if(F.col("result") == "D").alias("d"),
+        F.count_if(F.col("result") == "L").alias("l"))
     return agg.select("bonus", "sides", *[(F.col(x) / F.col("sides")).alias(n) for x, n in
                                           [("w", "win_rate"), ("d", "draw_rate"),
                                            ("l", "loss_rate")]])
