@@ -84,13 +84,18 @@ def test_franchises_against_union_find(spark, sf):
             assert out[t] == (min(members), len(members))
 
 
-def test_graph_components_on_odd_shapes(spark):
-    edges = spark.createDataFrame([("a", "x"), ("b", "x"), ("b", "y"), ("c", "y"), ("d", "z"),
-                                   ("e", None)], "node string, attr string")
-    nodes = spark.createDataFrame([(n,) for n in "abcdef"], "node string")
-    got = {r.node: r.label for r in R.connected_groups(edges.where("attr is not null"),
-                                                        nodes).collect()}
-    assert got == {"a": "a", "b": "a", "c": "a", "d": "d", "e": "e", "f": "f"}
+def test_franchises_on_odd_shapes(spark):
+    """A chain of 150 teams, one manager name shared by 200 teams, and teams without managers."""
+    rows = [(f"chain{i:03d}", [f"m{i}", f"m{i + 1}"]) for i in range(150)]
+    rows += [(f"pool{i:03d}", ["Alex", None]) for i in range(200)]
+    rows += [("alone", ["Sam"]), ("empty", []), ("none", None), ("alone", ["Sam"])]
+    directory = spark.createDataFrame(rows, "team_id string, managers array<string>")
+    got = {r.team_id: (r.franchise, r.size) for r in R.franchise_links(directory).collect()}
+    assert {got[f"chain{i:03d}"] for i in range(150)} == {("chain000", 150)}
+    assert {got[f"pool{i:03d}"] for i in range(200)} == {("pool000", 200)}
+    assert {k: got[k] for k in ("alone", "empty", "none")} == {
+        k: (k, 1) for k in ("alone", "empty", "none")}
+    assert len(got) == 353
 
 
 def test_approx_distinct_within_five_percent(spark, sf):

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from touchline import schemas
 from touchline.functions import ratings as R
+from touchline.operators.components import connected_components
 from touchline.operators.history import one_copy_per_match
-from touchline.session import checkpoint_dir
+from touchline.session import staged
 
 RATING_SCHEMA = ("league_id string, season_nb bigint, division bigint, team_id string, "
                  "rating double, matches bigint")
@@ -28,37 +29,23 @@ def massey_ratings(games: DataFrame) -> DataFrame:
     return matches.groupBy(*schemas.DIVISION_KEY).applyInPandas(R.massey_division, RATING_SCHEMA)
 
 
-def connected_groups(edges: DataFrame, nodes: DataFrame, max_rounds: int = 100) -> DataFrame:
-    """Smallest node id of each node's connected group in a node--attribute graph.
+def franchise_links(directory: DataFrame) -> DataFrame:
+    """Team ids grouped into franchises by shared manager names.
 
-    ``edges`` is (node, attr): nodes sharing an attribute are linked. Labels
-    start as the node ids and repeatedly take the minimum over shared
-    attributes until nothing changes; every round is two aggregations and
-    two equi-joins, and its result is checkpointed to the session's shared
-    checkpoint folder so the plan stays short however many rounds run.
+    Every team of a manager is linked to that manager's first team, which gives the
+    same groups as linking all pairs, however common the name is.
     """
-    checkpoint_dir(edges.sparkSession)
-    edges = edges.select("node", "attr").distinct().checkpoint()
-    labels = nodes.select("node").distinct().withColumn("label", F.col("node")).checkpoint()
-    for _ in range(max_rounds):
-        by_attr = edges.join(labels, "node").groupBy("attr").agg(F.min("label").alias("label"))
-        pulled = edges.join(by_attr, "attr").select("node", "label")
-        new = labels.unionByName(pulled).groupBy("node").agg(F.min("label").alias("label")) \
-            .checkpoint()
-        changed = new.join(labels.withColumnRenamed("label", "old"), "node") \
-            .where(F.col("label") != F.col("old")).limit(1).count()
-        labels = new
-        if changed == 0:
-            break
-    return labels
-
-
-def franchise_links(directory: DataFrame) -> DataFrame:
-    """Team ids grouped into franchises by shared manager names."""
-    edges = directory.select(F.col("team_id").alias("node"),
-                             F.explode("managers").alias("attr"))
-    nodes = directory.select(F.col("team_id").alias("node"))
-    labels = connected_groups(edges, nodes)
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
-    return labels.join(sizes, "label").select(
-        F.col("node").alias("team_id"), F.col("label").alias("franchise"), "size")
+    managed = staged(directory.select("team_id", F.explode("managers").alias("manager"))
+                     .distinct(), "managed_teams")
+    first = staged(managed.groupBy("manager").agg(F.min("team_id").alias("first")),
+                   "first_teams")
+    links = managed.join(first, "manager").select(F.col("team_id").alias("a"),
+                                                  F.col("first").alias("b"))
+    groups = connected_components(links)
+    teams = directory.select("team_id").distinct()
+    labels = staged(
+        teams.join(groups, teams["team_id"] == groups["node"], "left")
+        .select("team_id", F.coalesce("component", "team_id").alias("franchise")), "franchises")
+    sizes = staged(labels.groupBy("franchise").agg(F.count(F.lit(1)).alias("size")),
+                   "franchise_sizes")
+    return labels.join(sizes, "franchise").select("team_id", "franchise", "size")

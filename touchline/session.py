@@ -3,17 +3,16 @@
 Jobs that write (ingest, upsert, export, streaming sinks) keep their files under
 one *store* folder. It comes from the session: ``touchline.store.dir`` when set,
 else a ``touchline`` folder inside ``spark.checkpoint.dir``, the folder a cluster
-shares between all executors. Only when neither is set -- a local session, as in
-tests -- is a fresh local folder taken.
+shares between all executors. A session with neither is refused: a folder of one
+machine would be invisible to the others.
 """
 
 from __future__ import annotations
 
 import os
-import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 STORE_CONF = "touchline.store.dir"
 CHECKPOINT_CONF = "spark.checkpoint.dir"
@@ -31,25 +30,28 @@ RECOMMENDED_CONF = {
 }
 
 
-def local_session(cores: int = 8, shuffle_partitions: int = 8) -> SparkSession:
-    """A local session with the settings the jobs assume (for tests and trials)."""
+def local_session(cores: int = 8, shuffle_partitions: int = 8,
+                  checkpoint_dir: str | None = None) -> SparkSession:
+    """A local session with the settings the jobs assume (for tests and trials).
+
+    ``checkpoint_dir`` is taken only where ``spark.checkpoint.dir`` is unset.
+    """
     builder = SparkSession.builder.master(f"local[{cores}]").appName("touchline")
     for k, v in RECOMMENDED_CONF.items():
         builder = builder.config(k, v)
     builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
-    return builder.getOrCreate()
+    spark = builder.getOrCreate()
+    if checkpoint_dir and not spark.conf.get(CHECKPOINT_CONF, None):
+        spark.sparkContext.setCheckpointDir(checkpoint_dir)
+    return spark
 
 
-def checkpoint_dir(spark: SparkSession) -> str:
-    """The session's checkpoint folder; a fresh local one only when none is set."""
-    path = spark.conf.get(CHECKPOINT_CONF, None)
-    if not path:
-        path = spark.sparkContext.getCheckpointDir()
+def shared_dir(spark: SparkSession) -> str:
+    """The folder that the session shares between all executors."""
+    path = spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getCheckpointDir()
     if not path:
-        path = tempfile.mkdtemp(prefix="touchline-ckpt-")
-        spark.conf.set(CHECKPOINT_CONF, path)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(path)
+        raise ValueError(f"Set {CHECKPOINT_CONF} (or {STORE_CONF}) to a folder that all "
+                         "executors can reach when you build the Spark session.")
     return path
 
 
@@ -57,9 +59,20 @@ def store_root(spark: SparkSession) -> str:
     path = spark.conf.get(STORE_CONF, None)
     if path:
         return path
-    return os.path.join(checkpoint_dir(spark), "touchline")
+    return os.path.join(shared_dir(spark), "touchline")
 
 
 def fresh_store(spark: SparkSession, name: str) -> str:
     """A new, empty folder for one run of a writing job."""
     return os.path.join(store_root(spark), f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+def staged(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written to a fresh folder of the store and read back.
+
+    Cuts the lineage, so a lost executor costs no more than its running tasks, and
+    lets adaptive execution split a hot key in joins with the result.
+    """
+    path = fresh_store(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
