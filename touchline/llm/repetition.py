@@ -9,14 +9,13 @@ is one pass without a shuffle, whatever the source or number of copies.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from touchline.llm.texts import as_bytes, chunks, offsets, sums
+from touchline.llm.texts import chunks, offsets, sums
 from touchline.sources.tables import read_table
 
 MIN_WORDS = 50
@@ -30,9 +29,11 @@ MAX_REPEAT = 100
 SYMBOLS = b"#*$%&|<>"
 BLANKS_AND_CONTINUATIONS = b" \t\n\v\f\r" + bytes(range(0x80, 0xC0))
 
-SCHEMA = ("doc_id bigint, n_words bigint, word_chars bigint, n_symbols bigint, "
-          "n_dup_lines bigint, n_repeat_words bigint, base_failed boolean, kept boolean, "
-          "covered_words bigint, longest_repeat bigint")
+FIGURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "covered_words",
+           "longest_repeat")
+VERDICTS = ("base_failed", "kept")
+VERDICT = T.StructType([T.StructField(k, T.LongType()) for k in FIGURES]
+                       + [T.StructField(k, T.BooleanType()) for k in VERDICTS])
 
 
 def suffix_order(codes: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
@@ -119,34 +120,33 @@ def measure(texts: list[bytes], min_repeat: int = MIN_REPEAT) -> dict[str, np.nd
     }
 
 
-def repetition_rules(docs: DataFrame, max_covered: float = MAX_COVERED,
-                     max_repeat: int = MAX_REPEAT, min_repeat: int = MIN_REPEAT) -> DataFrame:
-    """One row per row of ``docs`` (doc_id, text) with its figures and the verdict ``kept``.
+def repetition(text: Column, max_covered: float = MAX_COVERED, max_repeat: int = MAX_REPEAT,
+               min_repeat: int = MIN_REPEAT) -> Column:
+    """The repetition figures and verdicts of a text column, as a struct.
 
-    A text fails the base rules with fewer than 50 words, or when over half of
-    its words lie in three-word windows that occur again. Of the others, those
-    stay whose repeated passages (``min_repeat`` words or more) cover at most
-    ``max_covered`` of the words and are at most ``max_repeat`` words long.
-    A null or empty text has no words and fails; a null doc_id stays null;
-    repeated rows are judged alike; other columns of ``docs`` are not read.
+    A text fails the base rules (``base_failed``) with fewer than 50 words, or when over half
+    of its words lie in three-word windows that occur again. Of the others, those are
+    ``kept`` whose repeated passages (``min_repeat`` words or more) cover at most
+    ``max_covered`` of the words and are at most ``max_repeat`` words long. A null or empty
+    text has no words and fails.
     """
-    def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part, texts in chunks(batches):
-            m = measure(texts, min_repeat)
-            failed = (m["n_words"] < MIN_WORDS) | (
-                m["n_repeat_words"] > MAX_WINDOW_SHARE * m["n_words"])
-            kept = (~failed & (m["covered_words"] <= max_covered * m["n_words"])
-                    & (m["longest_repeat"] <= max_repeat))
-            base = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
-            yield pa.RecordBatch.from_pydict(
-                {"doc_id": part.column("doc_id")} | {k: m[k].astype(np.int64) for k in base}
-                | {"base_failed": failed, "kept": kept, "covered_words": m["covered_words"],
-                   "longest_repeat": m["longest_repeat"]})
-
-    rows = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), as_bytes().alias("text"))
-    return rows.mapInArrow(judge, SCHEMA)
+    @F.arrow_udf(VERDICT)
+    def judge(texts: pa.Array) -> pa.Array:
+        parts = [measure(part, min_repeat) for _, part in chunks(
+            [pa.RecordBatch.from_arrays([texts], ["text"])])]
+        m = {k: np.concatenate([p[k] for p in parts]).astype(np.int64) for k in FIGURES}
+        failed = (m["n_words"] < MIN_WORDS) | (m["n_repeat_words"] > MAX_WINDOW_SHARE * m["n_words"])
+        kept = (~failed & (m["covered_words"] <= max_covered * m["n_words"])
+                & (m["longest_repeat"] <= max_repeat))
+        return pa.StructArray.from_arrays(
+            [*map(pa.array, m.values()), pa.array(failed), pa.array(kept)], [*FIGURES, *VERDICTS])
+
+    return judge(F.coalesce(text.cast("string").cast("binary"), F.lit(b"")))
 
 
 def document_repetition(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The repetition figures and verdict of every document."""
-    return repetition_rules(read_table(spark, tables_dir, "documents"))
+    docs = read_table(spark, tables_dir, "documents")
+    return docs.select("doc_id", repetition(F.col("text")).alias("r")).select(
+        "doc_id", "r.n_words", "r.word_chars", "r.n_symbols", "r.n_dup_lines", "r.n_repeat_words",
+        "r.base_failed", "r.kept", "r.covered_words", "r.longest_repeat")
