@@ -10,6 +10,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -33,7 +34,7 @@ def chunks(batches: Iterator[pa.RecordBatch], column: str = "text",
         if not batch.num_rows:
             continue
         texts = batch.column(column)
-        ends = np.cumsum(np.asarray([len(t) for t in texts.to_pylist()], dtype=np.int64))
+        ends = np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False).astype(np.int64))
         start = 0
         while start < batch.num_rows:
             before = ends[start - 1] if start else 0

@@ -18,6 +18,7 @@ from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -32,6 +33,9 @@ TABLE_WORDS = 1 << 19
 TABLE_WORD_BYTES = 64
 STEPS_PER_DOUBLING = 8
 
+ENCODED = "doc_id bigint, ids binary"
+DECODED = f"{ENCODED}, text string"
+
 
 def tokenizer_path(name: str = TOKENIZER) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
@@ -87,31 +91,25 @@ def word_table(docs: DataFrame, content: str, most: int = TABLE_WORDS) -> pa.Tab
     return frequent.mapInArrow(encode, "word binary, ids binary").toArrow()
 
 
-def encode_texts(docs: DataFrame, tokenizer: str | None = None,
-                 table_words: int = TABLE_WORDS) -> DataFrame:
-    """(doc_id, ids) for every row of ``docs`` (doc_id, text).
+def read_tokenizer(path: str | None) -> str:
+    with open(path or tokenizer_path(), encoding="utf-8") as file:
+        return file.read()
 
-    ``ids`` holds little-endian unsigned 32-bit integers, as the tokenizer of the JSON file
-    ``tokenizer`` gives them for the whole text without added special tokens. A null or empty
-    text has no ids; a null doc_id stays null; repeated rows are encoded alike; other columns
-    are not read; an empty table gives an empty result.
-    """
-    with open(tokenizer or tokenizer_path(), encoding="utf-8") as file:
-        content = file.read()
+
+def encoder(docs: DataFrame, content: str, table_words: int):
+    """A function for ``mapInArrow`` that turns (doc_id, text) into (doc_id, ids)."""
     table = docs.sparkSession.sparkContext.broadcast(word_table(docs, content, table_words))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = {w: i for i, w in enumerate(table.value["word"].to_pylist())}
-        stored = table.value["ids"].to_pylist()
-        ids = np.frombuffer(b"".join(stored), dtype=np.uint32)
-        sizes = np.fromiter(map(len, stored), dtype=np.int64, count=len(stored)) // 4
-        del stored
+        stored = table.value["ids"].combine_chunks()
+        ids = np.frombuffer(b"".join(stored.to_pylist()), dtype=np.uint32)
+        sizes = pc.binary_length(stored).to_numpy(zero_copy_only=False).astype(np.int64) // 4
         for part, texts in chunks(batches):
             words = [t.split() for t in texts]
             first = offsets([len(w) for w in words])
-            at = np.fromiter((i for ws in words for i in map(known.get, ws, repeat(-1))),
-                             dtype=np.int64, count=int(first[-1]))
             flat = [w for ws in words for w in ws]
+            at = np.fromiter(map(known.get, flat, repeat(-1)), dtype=np.int64, count=len(flat))
             rare = np.flatnonzero(at < 0)
             own = {w: i for i, w in enumerate(dict.fromkeys(flat[i] for i in rare), len(known))}
             at[rare] = [own[flat[i]] for i in rare]
@@ -126,17 +124,11 @@ def encode_texts(docs: DataFrame, tokenizer: str | None = None,
                 "doc_id": part.column("doc_id"),
                 "ids": pa.array([out[a:b] for a, b in zip(ends, ends[1:])], pa.binary())})
 
-    rows = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), as_bytes().alias("text"))
-    return rows.mapInArrow(encode, "doc_id bigint, ids binary")
+    return encode
 
 
-def decode_texts(encoded: DataFrame, tokenizer: str | None = None) -> DataFrame:
-    """(doc_id, ids, text) for rows of :func:`encode_texts`.
-
-    A tokenizer without a decoder, the only kind accepted, puts a blank between pieces.
-    """
-    with open(tokenizer or tokenizer_path(), encoding="utf-8") as file:
-        content = file.read()
+def decoder(content: str):
+    """A function for ``mapInArrow`` that adds the text to (doc_id, ids)."""
     if json.loads(content)["decoder"] is not None:
         raise ValueError("This tokenizer has a decoder; its pieces can't be joined one by one.")
 
@@ -149,12 +141,40 @@ def decode_texts(encoded: DataFrame, tokenizer: str | None = None) -> DataFrame:
                 "text": pa.array([" ".join(pieces[np.frombuffer(i, "<u4")]) for i in ids],
                                  pa.string())})
 
-    return encoded.select("doc_id", "ids").mapInArrow(decode, "doc_id bigint, ids binary, text string")
+    return decode
+
+
+def with_bytes(docs: DataFrame) -> DataFrame:
+    return docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), as_bytes().alias("text"))
+
+
+def encode_texts(docs: DataFrame, tokenizer: str | None = None,
+                 table_words: int = TABLE_WORDS) -> DataFrame:
+    """(doc_id, ids) for every row of ``docs`` (doc_id, text).
+
+    ``ids`` holds little-endian unsigned 32-bit integers, as the tokenizer of the JSON file
+    ``tokenizer`` gives them for the whole text without added special tokens. A null or empty
+    text has no ids; a null doc_id stays null; repeated rows are encoded alike; other columns
+    are not read; an empty table gives an empty result.
+    """
+    encode = encoder(docs, read_tokenizer(tokenizer), table_words)
+    return with_bytes(docs).mapInArrow(encode, ENCODED)
+
+
+def decode_texts(encoded: DataFrame, tokenizer: str | None = None) -> DataFrame:
+    """(doc_id, ids, text) for rows of :func:`encode_texts`.
+
+    A tokenizer without a decoder, the only kind accepted, puts a blank between pieces.
+    """
+    decode = decoder(read_tokenizer(tokenizer))
+    return encoded.select("doc_id", "ids").mapInArrow(decode, DECODED)
 
 
 def document_bpe_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document encoded and decoded: number of ids, and digests of ids and text."""
-    encoded = encode_texts(read_table(spark, tables_dir, "documents"))
-    return decode_texts(encoded).select(
+    docs, content = read_table(spark, tables_dir, "documents"), read_tokenizer(None)
+    encode, decode = encoder(docs, content, TABLE_WORDS), decoder(content)
+    both = with_bytes(docs).mapInArrow(lambda batches: decode(encode(batches)), DECODED)
+    return both.select(
         "doc_id", (F.octet_length("ids") / 4).cast("bigint").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"), F.sha2("text", 256).alias("decoded_sha256"))
