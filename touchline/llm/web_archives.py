@@ -31,6 +31,7 @@ from touchline.sources.tables import read_table
 
 PACKAGE_BYTES = 256_000_000
 RANGE_BYTES = 4_000_000
+RANGES_PER_TASK = 4
 RECORDS, INDEX = "archive/pages.warc.gz", "indexes/index.cdxj"
 REVISIT = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 PAGE = "urn:page:"
@@ -204,7 +205,9 @@ def read_packages(packages: DataFrame, payloads: bool = True) -> DataFrame:
 
     ranges = staged(packages.select("path").repartition("path").mapInArrow(
         record_ranges, "path string, start bigint, lengths array<bigint>"), "record_ranges")
-    return ranges.repartition("path", "start").mapInArrow(read, READ)
+    # an exact number of tasks: Spark would merge them by the few bytes that the ranges take
+    tasks = max(1, ranges.count() // RANGES_PER_TASK)
+    return ranges.repartition(tasks, "path", "start").mapInArrow(read, READ)
 
 
 def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
