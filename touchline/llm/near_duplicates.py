@@ -30,8 +30,8 @@ from touchline.session import staged
 from touchline.sources.tables import read_table
 
 PERCENT = 75
-# Shingles of a bucket that one block holds: 8 MB.
-BLOCK_SHINGLES = 1_000_000
+# Shingles of a bucket that one block holds: 1.6 MB.
+BLOCK_SHINGLES = 200_000
 
 
 def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
