@@ -46,6 +46,7 @@ def test_sources_meet_their_targets_and_reruns_agree(spark):
     sizes, taken, seen = defaultdict(int), defaultdict(int), {}
     for r in got:
         assert r.mix.size == len((r.text or "").split()) and 0 <= r.mix.copies <= 3
+        assert r.mix.size or not r.mix.copies
         sizes[r.source] += r.mix.size
         taken[r.source] += r.mix.size * r.mix.copies
         seen[r.source] = (r.mix.source_size, r.mix.target)

@@ -157,8 +157,8 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS,
     draws depend on the rows alone, so a rerun takes the same documents. With ``size``,
     an expression for the words of a row, ``docs`` needs no text.
 
-    A null or empty text has size 0; documents without a source form a source; repeated
-    rows are drawn one by one; a source without words has target 0 and no copies. An
+    A null or empty text has size 0 and no copies; documents without a source form a
+    source; repeated rows are drawn one by one; a source without words has target 0. An
     empty table gives an empty result.
     """
     rows = docs.select(F.struct(*[c for c in docs.columns if c != "mix"]).alias("row"),
@@ -166,7 +166,7 @@ def mix_sources(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS,
                        F.col("source").alias("own_source"))
     targets = staged(source_targets(rows.select(F.col("own_source").alias("source"), "size"),
                                     weights, most_repeats), "source_targets")
-    ratio = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
+    ratio = F.when(F.col("size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
     order = F.xxhash64("row.doc_id", "size")
     planned = rows.join(targets, F.col("own_source").eqNullSafe(F.col("source"))).select(
         "row", "size", "source_size", "target", "number", order.alias("order"),
