@@ -30,10 +30,13 @@ def test_ingest_writes_both_tables_and_quarantine(spark, odd, scratch):
     stored_bonus = store.read_bonus(spark, scratch)
     assert stored_games.count() == games.count() == stored_bonus.count()
     assert stored_games.join(stored_bonus, "page_id", "left_anti").count() == 0
-    quarantined = spark.read.parquet(os.path.join(scratch, store.QUARANTINE))
+    quarantined = store.read_quarantine(spark, scratch)
     assert _rows(quarantined, ["page_id", "reason"]) == \
         _rows(X.quarantine_bad_pages(pages), ["page_id", "reason"])
-    assert os.path.isdir(os.path.join(scratch, store.GAMES, "season_nb=1"))
+    run = os.listdir(os.path.join(scratch, store.COMMITS))
+    assert len(run) == 1
+    assert os.path.isdir(os.path.join(scratch, store.COMMITS, run[0], "table=games",
+                                      "season_nb=1"))
 
 
 def test_two_appended_batches_equal_one(spark, data_dir, scratch):
@@ -65,18 +68,111 @@ def test_append_history_keeps_every_row(spark, odd, scratch):
         history.where(F.col("h_awarded_goals").isNull()).count()
 
 
-def test_resume_after_stop(spark, odd, scratch):
-    with pytest.raises(InterruptedError):
-        ingest.resume_ingest_after_stop(spark, odd, scratch, chunks=4, stop_after=1)
-    with pytest.raises(InterruptedError):
-        ingest.resume_ingest_after_stop(spark, odd, scratch, chunks=4, stop_after=2)
-    done = ingest.resume_ingest_after_stop(spark, odd, scratch, chunks=4)
-    again = ingest.resume_ingest_after_stop(spark, odd, scratch, chunks=4)
-    expected = X.ingest_rows(S.match_pages(spark, odd))
-    assert done.count() == expected.count() == again.count()
-    assert done.select("page_id").distinct().count() == done.count()
-    stored = ingest.stored_games_after_resume(spark, scratch)
-    assert stored.count() == S.games_history(spark, odd).count() + expected.count()
+def _page_batches(src, scratch, n=2):
+    """Copies of a table folder, each with one slice of the match pages."""
+    import shutil
+    table = pq.read_table(os.path.join(src, "match_pages.parquet"))
+    folders = []
+    for i in range(n):
+        folder = os.path.join(scratch, f"batch{i}")
+        os.makedirs(folder)
+        for name in ("games_history.parquet", "bonus_history.parquet"):
+            shutil.copyfile(os.path.join(src, name), os.path.join(folder, name))
+        pq.write_table(table.slice(i * table.num_rows // n, (i + 1) * table.num_rows // n
+                                   - i * table.num_rows // n),
+                       os.path.join(folder, "match_pages.parquet"))
+        folders.append(folder)
+    return folders
+
+
+@pytest.mark.parametrize("job", ["resume_ingest_after_stop", "append_history"])
+def test_stopped_at_every_write(spark, odd, scratch, monkeypatch, job):
+    """The job stops at its 1st, 2nd, ... write or rename; then it runs again, and once more."""
+    run, left = getattr(ingest, job), [0]
+
+    def stopping(step):
+        def call(*args, **kwargs):
+            if left[0] == 0:
+                raise InterruptedError
+            left[0] -= 1
+            return step(*args, **kwargs)
+        return call
+
+    monkeypatch.setattr(store, "append", stopping(store.append))
+    monkeypatch.setattr(store, "rename", stopping(store.rename))
+    out, stops = os.path.join(scratch, "store"), 0
+    first, second = _page_batches(odd, scratch)
+    for folder in (first, second, first):
+        for allowed in range(20):
+            left[0] = allowed
+            try:
+                run(spark, folder, out)
+                break
+            except InterruptedError:
+                stops += 1
+    assert stops >= 7
+    history, pages = S.games_history(spark, odd), X.ingest_rows(S.match_pages(spark, odd))
+    games, bonus = store.read_games(spark, out), store.read_bonus(spark, out)
+    assert _rows(games.where("page_id is not null"), ["page_id"]) == _rows(pages, ["page_id"])
+    assert games.where("page_id is null").count() == history.count()
+    assert _rows(bonus.where("page_id is not null"), ["page_id"]) == _rows(pages, ["page_id"])
+    assert bonus.where("page_id is null").count() == S.bonus_history(spark, odd).count()
+
+
+def test_second_run_of_skip_known_matches_adds_nothing(spark, odd, scratch):
+    kept = ingest.skip_known_matches(spark, odd, scratch).count()
+    assert ingest.skip_known_matches(spark, odd, scratch).count() == 0
+    assert store.read_games(spark, scratch).count() == kept > 0
+
+
+def test_an_older_fetch_never_replaces_a_newer_one(spark, odd, scratch):
+    from datetime import datetime
+    current = spark.createDataFrame([("L", 1, 1, 1, "a", "b", 5, datetime(2024, 3, 1), "march"),
+                                     ("L", 1, 1, 2, "a", "b", None, None, "history")],
+                                    "league_id string, season_nb long, division long, "
+                                    "game_season_nb long, h_teamid string, v_teamid string, "
+                                    "page_id long, fetched_at timestamp, source string")
+    late = spark.createDataFrame([("L", 1, 1, 1, "a", "b", 9, datetime(2024, 1, 1), "january"),
+                                  ("L", 1, 1, 2, "a", "b", 7, datetime(2024, 1, 1), "january")],
+                                 current.schema)
+    path = os.path.join(scratch, "keyed")
+    ingest._merge_into(spark, current, late, path)
+    assert sorted(r.source for r in spark.read.parquet(path).collect()) == ["january", "march"]
+
+
+def test_dedupe_keeps_page_ids_and_bonus_rows(spark, odd, scratch):
+    from touchline.plans import history
+    ingest.append_history(spark, odd, scratch)
+    bonus, pages = store.read_bonus(spark, scratch).count(), store.read_games(spark, scratch)
+    with_page = pages.where("page_id is not null").select(*schemas.MATCH_KEY).distinct().count()
+    history.dedupe_stored_history(spark, odd, scratch)
+    games = store.read_games(spark, scratch)
+    assert games.select(*schemas.MATCH_KEY).distinct().count() == games.count()
+    assert 0 < games.where("page_id is not null").count() <= with_page
+    assert store.read_bonus(spark, scratch).count() == bonus
+    ingest.append_history(spark, odd, scratch)  # knows the history, and the pages that stayed
+    assert store.read_games(spark, scratch).where("page_id is null").count() == \
+        games.where("page_id is null").count()
+
+
+def test_import_of_renamed_exports(spark, data_dir, scratch):
+    src = os.path.join(data_dir, "sf0.01")
+    out = ingest.import_old_exports(spark, src, scratch)
+    rows = out.collect()
+    raw = spark.read.parquet(os.path.join(src, "bonus_export.parquet"))
+    cards = {r.match_id: r for r in raw.distinct().collect()}
+    known = [r for r in rows if r.cards == "ok"]
+    assert known and all((r.h_defenseurs5, r.v_defenseurs4, r.h_valise) == (
+        cards[r.match_id].h_5defenseurs, cards[r.match_id].v_4defenseurs,
+        cards[r.match_id].h_valise) for r in known)
+    assert any(r.h_defenseurs5 for r in known)
+    assert len({tuple(r)[:6] for r in rows}) == len(rows) == store.read_games(spark, scratch).count()
+    assert store.read_bonus(spark, scratch).count() == len(known)
+    again = ingest.import_old_exports(spark, src, scratch)
+    assert _rows(again.select(*schemas.MATCH_KEY)) == _rows(out.select(*schemas.MATCH_KEY))
+    assert store.read_games(spark, scratch).count() == len(rows)
+    with pytest.raises(ValueError, match="h_awarded_goals"):
+        S.renamed(spark, src, "games_export", schemas.GAMES_HISTORY, {})
 
 
 def test_skip_known_matches(spark, odd, scratch):
@@ -113,8 +209,7 @@ def test_export_by_league_round_trip(spark, odd, scratch):
 def test_raise_mode_writes_nothing(spark, odd, scratch):
     with pytest.raises(ValueError):
         ingest.ingest_match_pages(spark, odd, scratch, on_error="raise")
-    assert not os.path.exists(os.path.join(scratch, store.GAMES))
-    assert not os.path.exists(os.path.join(scratch, store.BONUS))
+    assert not os.path.exists(os.path.join(scratch, store.COMMITS))
 
 
 def test_allowances_from_nested_json(spark, scratch):
@@ -145,7 +240,7 @@ def _tables_copy(src, dest, keep_leagues=None):
     os.makedirs(dest)
     for name in os.listdir(src):
         if name.endswith(".parquet") and name != "match_pages.parquet":
-            shutil.copy(os.path.join(src, name), os.path.join(dest, name))
+            shutil.copyfile(os.path.join(src, name), os.path.join(dest, name))
     table = pq.read_table(os.path.join(src, "match_pages.parquet"))
     if keep_leagues is not None:
         import pyarrow.compute as pc

@@ -31,6 +31,30 @@ def union_history(history: DataFrame, new: DataFrame) -> DataFrame:
     return history.unionByName(new, allowMissingColumns=True)
 
 
+def matches_of_export(games: DataFrame, bonus: DataFrame, history: DataFrame) -> DataFrame:
+    """One games row per exported match that ``history`` lacks, with its cards where certain.
+
+    ``cards`` is ok if exactly one distinct bonus row has the match_id and no other exported
+    match does, missing without a bonus row, else ambiguous; only ok rows have counters.
+    """
+    order = ["match_id", "h_total_goals", "v_total_goals", "h_awarded_goals", "v_awarded_goals"]
+    rest = [c for c in schemas.GAMES_COLUMNS if c not in schemas.MATCH_KEY and c not in order]
+    first = games.groupBy(*schemas.MATCH_KEY).agg(F.min(F.struct(*order, *rest)).alias("g")) \
+        .select(*schemas.MATCH_KEY, "g.*")
+    sharing = games.select("match_id", *schemas.MATCH_KEY).distinct() \
+        .groupBy("match_id").agg(F.count(F.lit(1)).alias("matches"))
+    cards = bonus.distinct().groupBy("match_id").agg(
+        F.count(F.lit(1)).alias("bonus_rows"), F.first(F.struct(*schemas.BONUS_COLUMNS)).alias("b"))
+    joined = first.join(history, schemas.MATCH_KEY, "left_anti") \
+        .join(sharing, "match_id").join(cards, "match_id", "left")
+    state = (F.when(F.col("bonus_rows").isNull(), "missing")
+             .when((F.col("bonus_rows") == 1) & (F.col("matches") == 1), "ok")
+             .otherwise("ambiguous"))
+    return joined.withColumn("cards", state).select(
+        *schemas.GAMES_COLUMNS, "cards",
+        *[F.when(F.col("cards") == "ok", F.col("b")[c]).alias(c) for c in schemas.BONUS_COLUMNS])
+
+
 def games_with_bonuses(games: DataFrame, bonus: DataFrame) -> DataFrame:
     """Every (games row, bonus row) pair of equal match_id, as the match_id report pairs them."""
     g = games.select("match_id", "h_teamid", "v_teamid", "game_season_nb")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -59,24 +60,23 @@ def audit_duplicate_scrapes(spark, tables_dir):
 
 
 def dedupe_stored_history(spark, tables_dir, store_dir: str | None = None):
-    """Rewrite the stored games with one row per match key, swapped in when complete.
+    """Rewrite the stored games with one row per match key, in one step.
 
-    The live table is ``store_dir/games`` (started from the history files when
-    the store is new); the deduplicated rows are written beside it and then
-    moved into place, so a reader sees either the old table or the whole new
-    one. The old version stays beside it for rollback.
+    A new store starts from the history files. The new tables are written beside the old
+    ones and become the current state by one rename, so a reader sees either all old rows
+    or all new ones; the old ones stay on disk. Page ids and bonus rows are kept.
     """
     store_dir = store_dir or fresh_store(spark, "dedupe_history")
-    live = os.path.join(store_dir, "games")
-    if not store.exists(spark, live):
-        # a new store starts from the history files
-        S.games_history(spark, tables_dir).write.partitionBy("season_nb").parquet(live)
-    current = S.read_stored(spark, live, schemas.GAMES_HISTORY)
-    store.replace_table(spark, H.dedupe_stored_history(current), live,
-                        partition_by=["season_nb"])
-    out = S.read_stored(spark, live, schemas.GAMES_HISTORY)
-    return out.select("match_id", "league_id", "division", "season_nb", "h_teamid", "v_teamid",
-                      "h_total_goals", "v_total_goals", "game_season_nb")
+    if not store.list_dirs(spark, os.path.join(store_dir, store.COMMITS)):
+        store.import_history(spark, store_dir, S.games_history(spark, tables_dir),
+                             S.bonus_history(spark, tables_dir))
+    games = H.dedupe_stored_history(store.read_games(spark, store_dir))
+    store.commit(spark, store_dir, f"deduped-{uuid.uuid4().hex[:12]}", rewrite=True, games=games,
+                 bonus=store.read_bonus(spark, store_dir),
+                 quarantine=store.read_quarantine(spark, store_dir))
+    return store.read_games(spark, store_dir).select(
+        "match_id", "league_id", "division", "season_nb", "h_teamid", "v_teamid",
+        "h_total_goals", "v_total_goals", "game_season_nb")
 
 
 def audit_team_size_conflicts(spark, tables_dir):

@@ -22,6 +22,7 @@ from touchline.operators import history as H
 from touchline.operators import leagues as L
 from touchline.operators import pages as P
 from touchline.session import fresh_store
+from touchline.session import staged as written
 from touchline.sources import store
 from touchline.sources import tables as S
 
@@ -58,14 +59,19 @@ def stage(spark: SparkSession, pages: DataFrame, store_dir: str, run: str | None
 
 
 def commit_staged(spark: SparkSession, staged: DataFrame, store_dir: str) -> DataFrame:
-    """Quarantine rejects, then append bonus rows, then games rows. Returns the games rows."""
-    rejects = staged.where(F.col("reason").isNotNull())
-    rejects.select("page_id", "url", "reason", "detail").write.mode("append").parquet(
-        os.path.join(store_dir, store.QUARANTINE))
-    ok = staged.where(F.col("reason").isNull())
-    store.append(ok.select(*store.BONUS_STORED), os.path.join(store_dir, store.BONUS))
-    store.append(ok.select(*store.GAMES_STORED), os.path.join(store_dir, store.GAMES))
-    return ok.select(*GAMES_OUT)
+    """Store a batch's games and bonus rows and its rejects in one commit.
+
+    Pages that an earlier commit holds are left out, so a batch can be given again after a
+    stop. Returns the games rows of all ingestible pages of the batch.
+    """
+    new = staged.join(store.committed_pages(spark, store_dir), "page_id", "left_anti")
+    ok = new.where(F.col("reason").isNull())
+    store.commit(
+        spark, store_dir, f"pages-{uuid.uuid4().hex[:12]}",
+        quarantine=new.where(F.col("reason").isNotNull()).select("page_id", "url", "reason",
+                                                                 "detail"),
+        bonus=ok.select(*store.BONUS_STORED), games=ok.select(*store.GAMES_STORED))
+    return staged.where(F.col("reason").isNull()).select(*GAMES_OUT)
 
 
 def ingest_pages(spark: SparkSession, pages: DataFrame, store_dir: str,
@@ -125,71 +131,71 @@ def append_history(spark: SparkSession, tables_dir: str,
     return store.read_games(spark, store_dir)
 
 
-def resume_ingest_after_stop(spark: SparkSession, tables_dir: str, store_dir: str | None = None,
-                             chunks: int = 4, stop_after: int | None = None) -> DataFrame:
-    """Ingest a batch in chunks that commit atomically, resuming where a stop left off.
+def resume_ingest_after_stop(spark: SparkSession, tables_dir: str,
+                             store_dir: str | None = None) -> DataFrame:
+    """Ingest the pages that no earlier run has committed; returns all stored page rows.
 
-    Each chunk's games and bonus rows are written into one temporary folder
-    that is renamed to ``commits/chunk-<i>`` when both are complete, so they
-    commit together; a rerun skips every chunk already committed. The stored
-    games table is the history plus every committed chunk's games rows.
-    ``stop_after`` stops the run after that many chunks (to rehearse a crash).
+    History and pages are committed by one rename each, so a run can stop anywhere and be
+    started again, with the same pages or with more, and every row is stored once.
     """
     store_dir = store_dir or fresh_store(spark, "resume_ingest")
     store.import_history(spark, store_dir, S.games_history(spark, tables_dir),
                          S.bonus_history(spark, tables_dir))
-    staged_path = os.path.join(store_dir, store.BATCHES, "resumable")
-    if not store.exists(spark, os.path.join(staged_path, "_SUCCESS")):
-        staged_rows(S.match_pages(spark, tables_dir)).write.mode("overwrite").parquet(staged_path)
-    staged = spark.read.parquet(staged_path).where(F.col("reason").isNull())
-    commits = os.path.join(store_dir, "commits")
-    done = set(store.list_dirs(spark, commits))
-    written = 0
-    for i in range(chunks):
-        name = f"chunk-{i}"
-        if name in done:
-            continue
-        if stop_after is not None and written >= stop_after:
-            raise InterruptedError(f"stopped before {name}")
-        # chunks are disjoint by page id and together hold every staged page
-        part = staged.where(F.pmod(F.xxhash64("page_id"), F.lit(chunks)) == i)
-        tmp = os.path.join(store_dir, "_incoming", f"{name}-{uuid.uuid4().hex[:8]}")
-        # one folder per chunk; inside it the rows are not split further
-        store.append(part.select(*store.BONUS_STORED), os.path.join(tmp, "bonus"), None)
-        store.append(part.select(*store.GAMES_STORED), os.path.join(tmp, "games"), None)
-        store.rename(spark, tmp, os.path.join(commits, name))
-        written += 1
-    games = spark.read.schema(store.games_schema()).parquet(
-        os.path.join(commits, "chunk-*", "games"))
+    ingest_pages(spark, S.match_pages(spark, tables_dir), store_dir)
+    games = store.read_games(spark, store_dir).where(F.col("page_id").isNotNull())
     return games.select("page_id", "match_id", "h_teamid", "v_teamid", "h_total_goals",
                         "v_total_goals", "game_season_nb")
 
 
-def stored_games_after_resume(spark: SparkSession, store_dir: str) -> DataFrame:
-    """The whole stored games table of a resumable store: history plus committed chunks."""
-    history = store.read_games(spark, store_dir)
-    chunks = spark.read.schema(store.games_schema()).parquet(
-        os.path.join(store_dir, "commits", "chunk-*", "games")).select(*store.GAMES_STORED)
-    return history.unionByName(chunks)
-
-
 def skip_known_matches(spark: SparkSession, tables_dir: str,
                        store_dir: str | None = None) -> DataFrame:
-    """Ingest only matches whose key is not stored yet, one page (the latest) per key."""
+    """Ingest only matches whose key is not stored yet, one page (the latest) per key.
+
+    A match is known when the history files or the store itself have it.
+    """
     store_dir = store_dir or fresh_store(spark, "skip_known")
     path = stage(spark, S.match_pages(spark, tables_dir), store_dir)
     staged = spark.read.parquet(path).where(F.col("reason").isNull())
-    history = S.games_history(spark, tables_dir).select(*schemas.MATCH_KEY)
-    new = staged.join(history, schemas.MATCH_KEY, "left_anti")
+    known = S.games_history(spark, tables_dir).select(*schemas.MATCH_KEY).unionByName(
+        store.read_games(spark, store_dir).select(*schemas.MATCH_KEY))
+    new = staged.join(known, schemas.MATCH_KEY, "left_anti")
     kept_ids = P.latest_per_match_key(
         new.select(*schemas.MATCH_KEY, "page_id", "fetched_at")).select("page_id")
-    chosen = staged.join(kept_ids, "page_id", "left_semi")
-    store.append(chosen.select(*store.BONUS_STORED), os.path.join(store_dir, store.BONUS))
-    store.append(chosen.select(*store.GAMES_STORED), os.path.join(store_dir, store.GAMES))
+    chosen = written(staged.join(kept_ids, "page_id", "left_semi"), "new_matches")
+    store.commit(spark, store_dir, f"new-{uuid.uuid4().hex[:12]}",
+                 bonus=chosen.select(*store.BONUS_STORED), games=chosen.select(*store.GAMES_STORED))
     return chosen.select("page_id", *schemas.MATCH_KEY, "match_id", "h_total_goals",
                          "v_total_goals")
 
 
+def import_old_exports(spark: SparkSession, tables_dir: str,
+                       store_dir: str | None = None) -> DataFrame:
+    """Matches of another machine's export files that the history doesn't have, now stored.
+
+    The export uses column names of its own, which ``schemas.EXPORT_NAMES`` explains; a
+    missing column that it doesn't explain stops the job. A match's cards are known
+    (``cards`` is ok) if one bonus row, and no other match, has its match_id; other bonus
+    rows go to the side table ``ambiguous_bonus``. A second run on one store adds nothing.
+    """
+    store_dir = store_dir or fresh_store(spark, "import_exports")
+    games = S.renamed(spark, tables_dir, "games_export", schemas.GAMES_HISTORY)
+    bonus = S.renamed(spark, tables_dir, "bonus_export", schemas.BONUS_HISTORY)
+    found = written(H.matches_of_export(games, bonus, S.games_history(spark, tables_dir)), "exports")
+    stored = store.read_games(spark, store_dir).select(*schemas.MATCH_KEY)
+    new = written(found.join(stored, schemas.MATCH_KEY, "left_anti"), "new_exports")
+    if not new.isEmpty():
+        page = F.lit(None).cast("bigint").alias("page_id")
+        ids = new.where(F.col("cards") == "ambiguous").select("match_id").distinct()
+        store.commit(
+            spark, store_dir, f"exports-{uuid.uuid4().hex[:12]}",
+            games=new.select(page, *schemas.GAMES_COLUMNS),
+            bonus=new.where(F.col("cards") == "ok").select(
+                page, *[c for c in store.BONUS_STORED if c != "page_id"]),
+            ambiguous_bonus=bonus.distinct().join(ids, "match_id", "left_semi"))
+    return found.select(*schemas.MATCH_KEY, "match_id", "h_total_goals", "h_awarded_goals",
+                        "v_total_goals", "v_awarded_goals", "cards", *schemas.BONUS_COLUMNS)
+
+
 # -- keyed tables: one row per match key ----------------------------------------
 
 KEYED_GAMES = [*schemas.MATCH_KEY, "match_id", "page_id", "fetched_at", "h_total_goals",
@@ -201,13 +207,13 @@ KEYED_BONUS = [*schemas.MATCH_KEY, "match_id", "page_id", "fetched_at", *schemas
 def _merge_into(spark: SparkSession, current: DataFrame, incoming: DataFrame, path: str) -> None:
     """Replace the season partitions ``incoming`` touches with the merged rows.
 
-    Per match key the incoming row wins over the stored one; the merge is
-    staged first because a table cannot be overwritten while it is read.
+    Per match key the row with the latest (fetched_at, page_id) stays, stored or incoming;
+    history rows have no fetch time and give way to any page. The merge is staged first
+    because a table cannot be overwritten while it is read.
     """
     seasons = incoming.select("season_nb").distinct()
     touched = current.join(seasons, "season_nb", "left_semi")
-    merged = touched.join(incoming.select(*schemas.MATCH_KEY), schemas.MATCH_KEY, "left_anti") \
-        .unionByName(incoming)
+    merged = P.latest_per_match_key(touched.unionByName(incoming))
     staging = f"{path}.merge-{uuid.uuid4().hex[:8]}"
     merged.write.mode("errorifexists").partitionBy("season_nb").parquet(staging)
     spark.read.schema(merged.schema).parquet(staging).write.mode("overwrite") \

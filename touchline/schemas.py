@@ -113,3 +113,13 @@ TABLE_SCHEMAS = {
     "bonus_history": BONUS_HISTORY,
     "pages": CRAWLED_PAGES,
 }
+
+# Column names that an older exporter uses, and ours.
+EXPORT_NAMES = {
+    "h_game_goals": "h_awarded_goals",
+    "v_game_goals": "v_awarded_goals",
+    "h_5defenseurs": "h_defenseurs5",
+    "v_5defenseurs": "v_defenseurs5",
+    "h_4defenseurs": "h_defenseurs4",
+    "v_4defenseurs": "v_defenseurs4",
+}

@@ -1,15 +1,16 @@
 """The stored games and bonus tables, and the file operations that keep them whole.
 
-Layout of a store folder::
+Every run writes all its tables into one folder, which a single rename makes visible::
 
-    games/season_nb=<n>/...     stored games rows (old layout + page_id)
-    bonus/season_nb=<n>/...     stored bonus rows (old layout + page_id + match key)
-    quarantine/                 rejected pages with their reason
-    batches/<run>/              the parsed rows of one ingest run (its durable record)
+    commits/run=g000000-<run>/table=games/season_nb=<n>/...   games rows (+ page_id)
+    commits/run=g000000-<run>/table=bonus/season_nb=<n>/...   bonus rows (+ page_id, match key)
+    commits/run=g000000-<run>/table=quarantine/               rejected pages with their reason
+    batches/<run>/                                            parsed rows of one ingest run
 
-Both tables are partitioned by season so a season can be rewritten alone, and
-appends add files without touching existing ones. Folder moves go through the
-Hadoop FileSystem API, so a swap is one rename on HDFS-like stores.
+A run that stops before its rename leaves nothing that a reader sees. A job that rewrites
+the whole store commits under the next number after the ``g``; readers take the folders
+with the highest one, so they see either all old tables or all new ones. Folder moves go
+through the Hadoop FileSystem API, so a commit is one rename on HDFS-like stores.
 """
 
 from __future__ import annotations
@@ -26,6 +27,7 @@ GAMES = "games"
 BONUS = "bonus"
 QUARANTINE = "quarantine"
 BATCHES = "batches"
+COMMITS = "commits"
 
 GAMES_STORED = ["page_id"] + schemas.GAMES_COLUMNS
 BONUS_KEY_TAIL = ["league_id", "season_nb", "division", "game_season_nb", "h_teamid", "v_teamid"]
@@ -76,33 +78,54 @@ def list_dirs(spark: SparkSession, path: str) -> list:
     return [s.getPath().getName() for s in fs.listStatus(p) if s.isDirectory()]
 
 
-def replace_table(spark: SparkSession, df: DataFrame, live: str, partition_by=None) -> str:
-    """Write ``df`` beside ``live`` and swap it in once complete.
+def generation(spark: SparkSession, store_dir: str) -> int:
+    """The number that the folders of the store's current state share."""
+    names = list_dirs(spark, os.path.join(store_dir, COMMITS))
+    return max((int(n[5:11]) for n in names), default=0)
 
-    The previous version is kept as ``<live>.previous-<id>`` (returned) so a
-    reader never sees a half-written table and the swap can be rolled back.
+
+def committed(spark: SparkSession, store_dir: str, run: str) -> bool:
+    return any(n[12:] == run for n in list_dirs(spark, os.path.join(store_dir, COMMITS)))
+
+
+def commit(spark: SparkSession, store_dir: str, run: str, rewrite: bool = False,
+           **tables: DataFrame) -> None:
+    """Write ``tables`` together and make them visible in one step.
+
+    With ``rewrite`` they replace everything stored so far. What they replace stays on disk.
+    A run that is committed already is left as it is.
     """
-    tag = uuid.uuid4().hex[:12]
-    staged = f"{live}.new-{tag}"
-    writer = df.write.mode("errorifexists")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(staged)
-    previous = f"{live}.previous-{tag}"
-    if exists(spark, live):
-        rename(spark, live, previous)
-    rename(spark, staged, live)
-    return previous
+    if committed(spark, store_dir, run):
+        return
+    number = generation(spark, store_dir) + int(rewrite)
+    incoming = os.path.join(store_dir, "_incoming", f"{run}-{uuid.uuid4().hex[:8]}")
+    for table, rows in tables.items():
+        append(rows, os.path.join(incoming, f"table={table}"),
+               ("season_nb",) if "season_nb" in rows.columns else ())
+    rename(spark, incoming, os.path.join(store_dir, COMMITS, f"run=g{number:06d}-{run}"))
+
+
+def read_committed(spark: SparkSession, store_dir: str, table: str, schema) -> DataFrame:
+    """All committed rows of a table; empty when no run has written it."""
+    base = os.path.join(store_dir, COMMITS)
+    pattern = os.path.join(base, f"run=g{generation(spark, store_dir):06d}-*", f"table={table}")
+    fs, p = _fs(spark, pattern)
+    if not fs.globStatus(p):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).option("basePath", base).parquet(pattern).select(
+        *schema.fieldNames())
 
 
 def append(df: DataFrame, path: str, partition_by=("season_nb",)) -> None:
-    """Add files to a stored table; existing files are never touched.
+    """Add files to a table folder; existing files are never touched.
 
     Rows are sorted by league and division inside each task, so Parquet
     row-group statistics let league and team filters skip data (team ids
     start with their league id).
     """
     order = [c for c in ("league_id", "division", "h_teamid") if c in df.columns]
+    if partition_by:  # few files per season, and several tasks for a large one
+        df = df.hint("rebalance", *partition_by)
     if order:
         df = df.sortWithinPartitions(*(list(partition_by or []) + order))
     writer = df.write.mode("append")
@@ -119,8 +142,7 @@ def import_history(spark: SparkSession, store_dir: str, games: DataFrame,
     columns stay null. ``season_nb`` for partitioning is taken from the games
     rows of the same match_id when it is unique, else left null.
     """
-    marker = os.path.join(store_dir, "_history_imported")
-    if exists(spark, marker):
+    if committed(spark, store_dir, "history"):
         return
     g = games.select(F.lit(None).cast("bigint").alias("page_id"), *schemas.GAMES_COLUMNS)
     seasons = games.groupBy("match_id").agg(F.min("season_nb").alias("_s"),
@@ -131,9 +153,7 @@ def import_history(spark: SparkSession, store_dir: str, games: DataFrame,
           .alias(c) if c != "season_nb" else
           F.when(F.col("_s") == F.col("_t"), F.col("_s")).alias("season_nb")
           for c in BONUS_KEY_TAIL])
-    append(b, os.path.join(store_dir, BONUS))
-    append(g, os.path.join(store_dir, GAMES))
-    spark.createDataFrame([("done",)], "state string").write.parquet(marker)
+    commit(spark, store_dir, "history", games=g, bonus=b)
 
 
 def games_schema():
@@ -142,9 +162,7 @@ def games_schema():
 
 
 def read_games(spark: SparkSession, store_dir: str) -> DataFrame:
-    from touchline.sources.tables import read_stored
-    return read_stored(spark, os.path.join(store_dir, GAMES), games_schema()).select(
-        *GAMES_STORED)
+    return read_committed(spark, store_dir, GAMES, games_schema()).select(*GAMES_STORED)
 
 
 def bonus_schema():
@@ -155,6 +173,17 @@ def bonus_schema():
 
 
 def read_bonus(spark: SparkSession, store_dir: str) -> DataFrame:
-    from touchline.sources.tables import read_stored
-    return read_stored(spark, os.path.join(store_dir, BONUS), bonus_schema()).select(
-        *BONUS_STORED)
+    return read_committed(spark, store_dir, BONUS, bonus_schema()).select(*BONUS_STORED)
+
+
+def read_quarantine(spark: SparkSession, store_dir: str) -> DataFrame:
+    from pyspark.sql.types import LongType, StringType, StructField, StructType
+    schema = StructType([StructField("page_id", LongType())] + [
+        StructField(c, StringType()) for c in ("url", "reason", "detail")])
+    return read_committed(spark, store_dir, QUARANTINE, schema)
+
+
+def committed_pages(spark: SparkSession, store_dir: str) -> DataFrame:
+    """page_id of every page that an earlier run stored or rejected."""
+    return read_games(spark, store_dir).select("page_id").unionByName(
+        read_quarantine(spark, store_dir).select("page_id")).where(F.col("page_id").isNotNull())

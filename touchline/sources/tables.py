@@ -80,6 +80,22 @@ def bonus_history(spark, tables_dir):
     return _read_or_empty(spark, table_path(tables_dir, "bonus_history"), schemas.BONUS_HISTORY)
 
 
+def renamed(spark: SparkSession, tables_dir: str, name: str, schema,
+            names: dict[str, str] = schemas.EXPORT_NAMES) -> DataFrame:
+    """A table with column names of its own, in the layout ``schema``.
+
+    ``names`` maps its names to those of the layout. A column of the layout that the table
+    lacks and no mapping explains is an error, so no counter is lost in silence.
+    """
+    raw = spark.read.parquet(table_path(tables_dir, name))
+    raw = raw.withColumnsRenamed({old: new for old, new in names.items() if old in raw.columns})
+    missing = [f.name for f in schema.fields if f.name not in raw.columns]
+    if missing:
+        raise ValueError(f"{name} has no column {', '.join(missing)}; name the columns that "
+                         "hold them")
+    return raw.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
+
+
 def read_stored(spark: SparkSession, path: str, schema) -> DataFrame:
     """Any stored table folder in a known layout; empty when absent."""
     return _read_or_empty(spark, path, schema)
