@@ -100,11 +100,13 @@ def test_league_sizes_and_stock_totals(spark):
     totals = {r.nb_players: r.t for r in grid.groupBy("nb_players").agg(
         F.sum("allowance").alias("t")).collect()}
     assert totals == {4: 2, 6: 7, 8: 10, 10: 11}
-    teams = spark.createDataFrame([("T", 5), ("U", 6), ("U", 8), ("V", None)], schemas.TEAMS)
+    teams = spark.createDataFrame([("T", 5), ("U", 6), ("U", 8), ("V", None),
+                                   ("W", 6), ("W", None)], schemas.TEAMS)
     good, rejected = B.priced_teams(teams)
-    assert good.count() == 0
-    assert {(r.team_id, r.reason) for r in rejected.collect()} == {
-        ("T", "invalid_size"), ("U", "several_sizes"), ("V", "no_size")}
+    assert [tuple(r) for r in good.collect()] == [("W", 6)]
+    assert {tuple(r) for r in rejected.collect()} == {
+        ("T", 5, "invalid_size"), ("U", 6, "several_sizes"), ("U", 8, "several_sizes"),
+        ("V", None, "no_size"), ("W", None, "no_size")}
 
 
 def test_unknown_label_rejects_the_page(spark):

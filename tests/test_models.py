@@ -156,7 +156,11 @@ def test_sample_is_reproducible_and_stratified(spark, sf):
 
 
 def test_outcome_model_beats_majority_class_on_held_out_week(spark, data_dir):
-    out = models.predict_match_outcome(spark, os.path.join(data_dir, "sf0.1")).toPandas()
+    from touchline.operators import learn as ML
+
+    folder = os.path.join(data_dir, "sf0.1")
+    out = ML.backtest_match_outcome(S.games_history(spark, folder),
+                                    S.bonus_history(spark, folder)).toPandas()
     assert len(out) > 100
     assert np.allclose(out[["p_home", "p_draw", "p_away"]].sum(axis=1), 1.0)
     assert set(out.predicted) <= {"H", "D", "A"}
@@ -164,6 +168,26 @@ def test_outcome_model_beats_majority_class_on_held_out_week(spark, data_dir):
     assert accuracy > out.actual.value_counts(normalize=True).max()
 
 
+def test_forecasts_are_for_coming_fixtures_and_use_no_later_cards(spark, sf):
+    from touchline.operators import learn as ML
+
+    g, b = S.games_history(spark, sf), S.bonus_history(spark, sf)
+    key = ["league_id", "season_nb", "division", "h_teamid", "v_teamid"]
+    out = models.predict_match_outcome(spark, sf)
+    assert out.count() > 0 and out.join(g, key, "left_semi").count() == 0
+    assert out.select(*key).distinct().count() == out.count()
+    # doubling the cards of a division's last week changes no features of that week
+    last = g.groupBy(*key[:3]).agg(F.max("game_season_nb").alias("game_season_nb"))
+    late = g.join(last, [*key[:3], "game_season_nb"], "left_semi").select("match_id")
+    early = g.join(last, [*key[:3], "game_season_nb"], "left_anti").select("match_id")
+    only_late = late.join(early, "match_id", "left_anti").distinct().withColumn("late", F.lit(2))
+    more = b.join(only_late, "match_id", "left").withColumns(
+        {c: F.col(c) * F.coalesce("late", F.lit(1)) for c in ("h_valise", "v_valise")}).drop("late")
+    features = lambda cards: sorted(map(repr, ML.match_features(*ML._team_weeks(g, cards)).join(
+        last, [*key[:3], "game_season_nb"], "left_semi").collect()))
+    assert features(b) == features(more)
+
+
 def test_bonus_forecast_beats_constant_rate_on_held_out_week(spark, sf):
     from touchline.operators import learn as ML
 

@@ -54,25 +54,23 @@ def distinct_sized_teams(teams: DataFrame) -> DataFrame:
 
 
 def priced_teams(teams: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split roster ids into priceable ones (one valid size) and rejects with a reason.
+    """Split the roster into priceable ids (one valid size) and rejected rows with a reason.
 
-    One aggregation per id: an id entered with two different sizes cannot be
-    priced; an id whose only size is missing or not a size the game allows is
-    rejected too. Returns ``(team_id, nb_players)`` with one row per priced id,
-    and ``(team_id, sizes, rows, reason)`` for the rejects.
+    Returns ``(team_id, nb_players)`` with one row per priced id, and ``(team_id,
+    nb_players, reason)`` with every roster row that has no size, an invalid size, or an id
+    entered with several sizes. A row without a size is rejected even if another row
+    gives its id one.
     """
-    per_id = teams.groupBy("team_id").agg(
-        F.array_sort(F.collect_set("nb_players")).alias("sizes"),
-        F.count(F.lit(1)).alias("rows"))
-    size = F.get(F.col("sizes"), 0)
-    reason = (F.when(F.size("sizes") > 1, "several_sizes")
-              .when(F.size("sizes") == 0, "no_size")
-              .when(~size.isin(schemas.VALID_SIZES), "invalid_size"))
-    marked = per_id.withColumn("reason", reason)
-    good = marked.where(F.col("reason").isNull()).select("team_id", size.alias("nb_players"))
-    rejected = marked.where(F.col("reason").isNotNull()).select("team_id", "sizes", "rows",
-                                                                "reason")
-    return good, rejected
+    per_id = teams.groupBy("team_id").agg(F.min("nb_players").alias("low"),
+                                          F.max("nb_players").alias("high"))
+    good = per_id.where((F.col("low") == F.col("high")) & F.col("low").isin(schemas.VALID_SIZES)) \
+        .select("team_id", F.col("low").alias("nb_players"))
+    several = per_id.where(F.col("low") != F.col("high")).select("team_id", F.lit(True).alias("many"))
+    reason = (F.when(F.col("nb_players").isNull(), "no_size").when(F.col("many"), "several_sizes")
+              .when(~F.col("nb_players").isin(schemas.VALID_SIZES), "invalid_size"))
+    rejected = teams.join(several, "team_id", "left").select("team_id", "nb_players",
+                                                             reason.alias("reason"))
+    return good, rejected.where(F.col("reason").isNotNull())
 
 
 def starting_stock(teams: DataFrame, grid: DataFrame) -> DataFrame:

@@ -12,78 +12,108 @@ from pyspark.sql import functions as F
 
 from touchline import schemas
 from touchline.operators import bonuses as B
-from touchline.operators.history import one_copy_per_match, team_sides
+from touchline.operators.history import one_copy_per_match
 
 OUTCOMES = ["H", "D", "A"]
 
 
-def _form_features(matches: DataFrame) -> DataFrame:
-    """Per (match, side): the team's points, goal difference and matches before the week."""
-    sides = team_sides(matches)
-    pts = F.when(F.col("goals_for") > F.col("goals_against"), 3) \
-        .when(F.col("goals_for") == F.col("goals_against"), 1).otherwise(0)
-    per_week = sides.groupBy(*schemas.DIVISION_KEY, "team_id", "game_season_nb").agg(
-        F.sum(pts).alias("pts"), F.sum(F.col("goals_for") - F.col("goals_against")).alias("gd"),
-        F.count(F.lit(1)).alias("n"))
-    w = Window.partitionBy(*schemas.DIVISION_KEY, "team_id").orderBy("game_season_nb") \
-        .rowsBetween(Window.unboundedPreceding, -1)
-    return per_week.select(
-        *schemas.DIVISION_KEY, "team_id", "game_season_nb",
-        F.coalesce(F.sum("n").over(w), F.lit(0)).cast("double").alias("n_before"),
-        F.coalesce(F.sum("pts").over(w), F.lit(0)).cast("double").alias("pts_before"),
-        F.coalesce(F.sum("gd").over(w), F.lit(0)).cast("double").alias("gd_before"))
+FORM = ["points", "goal_difference", "cards"]
+FEATURES = [f"{side}_{f}" for side in ("h", "v") for f in FORM]
 
 
-def match_features(games: DataFrame, bonus: DataFrame) -> DataFrame:
-    """One row per stored match: both teams' prior form, cards played, result label."""
-    matches = one_copy_per_match(games)
+def _team_weeks(games: DataFrame, bonus: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Stored matches, and each team's matches, points, goals and cards per week."""
     ids = games.groupBy(*schemas.MATCH_KEY).agg(F.min("match_id").alias("match_id"))
     cards = bonus.groupBy("match_id").agg(*[
         F.avg(sum(F.col(f"{s}_{b}") for b in schemas.QUERIED_BONUSES)).alias(f"{s}_cards")
         for s in ("h", "v")])
-    form = _form_features(matches)
+    matches = one_copy_per_match(games)
+    played = matches.join(ids, schemas.MATCH_KEY).join(cards, "match_id", "left")
+
+    def side(own: str, other: str):
+        lead = F.col(f"{own}_total_goals") - F.col(f"{other}_total_goals")
+        return F.struct(F.col(f"{own}_teamid").alias("team_id"), lead.alias("goal_difference"),
+                        F.when(lead > 0, 3).when(lead == 0, 1).otherwise(0).alias("points"),
+                        F.coalesce(f"{own}_cards", F.lit(0.0)).alias("cards"))
+
+    sides = played.select(*schemas.DIVISION_KEY, "game_season_nb",
+                          F.inline(F.array(side("h", "v"), side("v", "h"))))
+    weeks = sides.groupBy(*schemas.DIVISION_KEY, "team_id", "game_season_nb").agg(
+        F.count(F.lit(1)).alias("n"), *[F.sum(f).alias(f) for f in FORM])
+    return matches, weeks
+
+
+def _with_form(matches: DataFrame, form: DataFrame, key: list) -> DataFrame:
+    """Both teams' averages per match, from sums that ``form`` holds under ``key``."""
+    for side in ("h", "v"):
+        averages = form.select(*key, F.col("team_id").alias(f"{side}_teamid"), *[
+            (F.coalesce(f, F.lit(0)) / F.greatest("n", F.lit(1))).cast("double")
+            .alias(f"{side}_{f}") for f in FORM])
+        matches = matches.join(averages, [*key, f"{side}_teamid"])
+    return matches
+
+
+def match_features(matches: DataFrame, weeks: DataFrame) -> DataFrame:
+    """Stored matches with both teams' form in the weeks before, and the result as label."""
+    before = Window.partitionBy(*schemas.DIVISION_KEY, "team_id").orderBy("game_season_nb") \
+        .rowsBetween(Window.unboundedPreceding, -1)
     key = [*schemas.DIVISION_KEY, "game_season_nb"]
-
-    def side_form(side):
-        return form.select(*key, F.col("team_id").alias(f"{side}_teamid"),
-                           *[(F.col(c) / F.greatest(F.col("n_before"), F.lit(1.0)))
-                             .alias(f"{side}_{c}") for c in ("pts_before", "gd_before")])
-    out = (matches.join(ids, schemas.MATCH_KEY).join(cards, "match_id", "left")
-           .join(side_form("h"), [*key, "h_teamid"]).join(side_form("v"), [*key, "v_teamid"]))
-    label = F.when(F.col("h_total_goals") > F.col("v_total_goals"), 0.0) \
-        .when(F.col("h_total_goals") == F.col("v_total_goals"), 1.0).otherwise(2.0)
-    return out.fillna(0.0, ["h_cards", "v_cards"]).withColumn("label", label)
+    form = weeks.select(*key, "team_id", *[F.sum(f).over(before).alias(f) for f in ("n", *FORM)])
+    lead = F.col("h_total_goals") - F.col("v_total_goals")
+    return _with_form(matches, form, key).withColumn(
+        "label", F.when(lead > 0, 0.0).when(lead == 0, 1.0).otherwise(2.0))
 
 
-FEATURES = ["h_pts_before", "h_gd_before", "v_pts_before", "v_gd_before", "h_cards", "v_cards"]
+def coming_fixtures(matches: DataFrame, weeks: DataFrame) -> DataFrame:
+    """Every home and away pairing of a division without a stored result, with present form."""
+    form = weeks.groupBy(*schemas.DIVISION_KEY, "team_id").agg(
+        *[F.sum(f).alias(f) for f in ("n", *FORM)])
+    teams = form.select(*schemas.DIVISION_KEY, "team_id")  # a division has at most ten
+    pairs = teams.withColumnRenamed("team_id", "h_teamid").join(
+        teams.withColumnRenamed("team_id", "v_teamid"), schemas.DIVISION_KEY) \
+        .where(F.col("h_teamid") != F.col("v_teamid"))
+    open_ = pairs.join(matches, [*schemas.DIVISION_KEY, "h_teamid", "v_teamid"], "left_anti")
+    return _with_form(open_, form, schemas.DIVISION_KEY)
 
 
-def predict_match_outcome(games: DataFrame, bonus: DataFrame) -> DataFrame:
-    """Multinomial logistic regression on prior form and cards; scored on each
-    division's last stored week, trained on the weeks before it."""
+def _outcome_model(train: DataFrame):
     from pyspark.ml import Pipeline
     from pyspark.ml.classification import LogisticRegression
     from pyspark.ml.feature import VectorAssembler
-    from pyspark.ml.functions import vector_to_array
-
-    data = match_features(games, bonus)
-    last = data.groupBy(*schemas.DIVISION_KEY).agg(F.max("game_season_nb").alias("_last"))
-    data = data.join(last, schemas.DIVISION_KEY).withColumn(
-        "held_out", F.col("game_season_nb") == F.col("_last")).drop("_last")
-    train = data.where(~F.col("held_out"))
-    test = data.where(F.col("held_out"))
-    model = Pipeline(stages=[
+    return Pipeline(stages=[
         VectorAssembler(inputCols=FEATURES, outputCol="features"),
         LogisticRegression(family="multinomial", maxIter=50, regParam=0.1),
     ]).fit(train)
-    scored = model.transform(test)
-    prob = vector_to_array("probability")
-    names = F.array(*[F.lit(o) for o in OUTCOMES])
+
+
+def _outcomes(scored: DataFrame, *more) -> DataFrame:
+    from pyspark.ml.functions import vector_to_array
+    prob, names = vector_to_array("probability"), F.array(*[F.lit(o) for o in OUTCOMES])
     return scored.select(
-        *schemas.MATCH_KEY,
+        *schemas.DIVISION_KEY, "h_teamid", "v_teamid",
         F.get(names, F.col("prediction").cast("int")).alias("predicted"),
         prob[0].alias("p_home"), prob[1].alias("p_draw"), prob[2].alias("p_away"),
-        F.get(names, F.col("label").cast("int")).alias("actual"))
+        *[F.get(names, F.col(c).cast("int")).alias("actual") for c in more])
+
+
+def predict_match_outcome(games: DataFrame, bonus: DataFrame) -> DataFrame:
+    """Chances of a home win, draw and away win for every fixture still to come.
+
+    A multinomial logistic regression learns from all stored matches, each described by
+    what was known before its week: points, goal difference and cards per match so far.
+    """
+    matches, weeks = _team_weeks(games, bonus)
+    model = _outcome_model(match_features(matches, weeks))
+    return _outcomes(model.transform(coming_fixtures(matches, weeks)))
+
+
+def backtest_match_outcome(games: DataFrame, bonus: DataFrame) -> DataFrame:
+    """The same model learnt without each division's last week, and that week's results."""
+    data = match_features(*_team_weeks(games, bonus))
+    last = data.groupBy(*schemas.DIVISION_KEY).agg(F.max("game_season_nb").alias("_last"))
+    data = data.join(last, schemas.DIVISION_KEY)
+    held_out = F.col("game_season_nb") == F.col("_last")
+    return _outcomes(_outcome_model(data.where(~held_out)).transform(data.where(held_out)), "label")
 
 
 def _bonus_examples(games: DataFrame, bonus: DataFrame, teams: DataFrame,

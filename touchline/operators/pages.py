@@ -16,7 +16,6 @@ from pyspark.sql.types import DataType, StructField, StructType
 from touchline import schemas
 from touchline.functions import columns as C
 from touchline.functions import pages as P
-from touchline.sources.store import input_bytes
 
 PAGE = "page"
 
@@ -26,45 +25,15 @@ def _parsed_schema(df: DataFrame, html_col: str, out_col: str, ddl: str) -> Stru
     return StructType(fields + [StructField(out_col, DataType.fromDDL(ddl))])
 
 
-def _size_in_bytes(value: str) -> int:
-    """A Spark size setting such as '134217728b' or '128m' in bytes."""
-    text = value.strip().lower().rstrip("b")
-    scale = {"k": 1 << 10, "m": 1 << 20, "g": 1 << 30, "t": 1 << 40}
-    if text and text[-1] in scale:
-        return int(float(text[:-1]) * scale[text[-1]])
-    return int(text)
-
-
-def spread_small_input(df: DataFrame) -> DataFrame:
-    """Spread a small page table over all task slots before the parse.
-
-    A large table arrives as many file splits (row groups) and is parsed where
-    it is read. Only an input smaller than one split per task slot (say a
-    single file of a few row groups) would leave slots idle, and shuffling it
-    is cheap; the check reads file listings only.
-    """
-    spark = df.sparkSession
-    slots = spark.sparkContext.defaultParallelism
-    try:
-        files = df.inputFiles()
-    except Exception:  # not a file scan (e.g. a micro-batch or an in-memory frame)
-        return df
-    if not files or len(files) >= slots:
-        return df
-    split = _size_in_bytes(spark.conf.get("spark.sql.files.maxPartitionBytes", "128m"))
-    if input_bytes(spark, files) < slots * split:
-        return df.repartition(slots)
-    return df
-
-
 def parse_match_pages(pages: DataFrame, html_col: str = "html", out_col: str = PAGE) -> DataFrame:
     """Replace the html column with the parsed page struct; keep every other column.
 
     Also adds ``html_blank`` (html null or empty after trimming), which the
     validation needs once the html is gone. Select only the columns a job needs
-    before calling: the parse is opaque to column pruning.
+    before calling: the parse is opaque to column pruning. Pages are parsed where they are
+    read; a caller with a small table in few files can ``repartition`` it first.
     """
-    pages = spread_small_input(pages).withColumn(
+    pages = pages.withColumn(
         "html_blank", F.col(html_col).isNull() | (F.length(F.trim(F.col(html_col))) == 0))
     schema = _parsed_schema(pages, html_col, out_col, P.MATCH_PAGE_DDL)
     return pages.mapInArrow(
@@ -74,7 +43,6 @@ def parse_match_pages(pages: DataFrame, html_col: str = "html", out_col: str = P
 def parse_results_pages(pages: DataFrame, html_col: str = "html",
                         out_col: str = PAGE) -> DataFrame:
     """Replace the html column of results pages with their label and match links."""
-    pages = spread_small_input(pages)
     schema = _parsed_schema(pages, html_col, out_col, P.RESULTS_PAGE_DDL)
     return pages.mapInArrow(
         lambda it: P.parse_batches(it, html_col, out_col, "results"), schema)

@@ -75,11 +75,16 @@ def commit_staged(spark: SparkSession, staged: DataFrame, store_dir: str) -> Dat
 
 
 def ingest_pages(spark: SparkSession, pages: DataFrame, store_dir: str,
-                 on_error: str = "reject") -> tuple[DataFrame, str]:
-    """Stage, validate and commit a page batch. With ``on_error="raise"`` a batch
-    holding any rejected page fails before either table is written."""
-    path = stage(spark, pages, store_dir)
-    staged = spark.read.parquet(path)
+                 on_error: str = "reject", choose=None) -> tuple[DataFrame, DataFrame]:
+    """Stage, validate and commit a page batch; returns its games rows and staged rows.
+
+    With ``on_error="raise"`` a batch holding any rejected page fails before either table is
+    written. ``choose`` picks among the parsed rows, which are small: a join there doesn't
+    move any html.
+    """
+    staged = spark.read.parquet(stage(spark, pages, store_dir))
+    if choose:
+        staged = choose(staged)
     if on_error == "raise":
         bad = staged.where(F.col("reason").isNotNull()).select("page_id", "reason").limit(5)
         found = bad.collect()
@@ -88,7 +93,7 @@ def ingest_pages(spark: SparkSession, pages: DataFrame, store_dir: str,
             raise ValueError(f"pages cannot be ingested ({listed}); nothing was written")
     elif on_error != "reject":
         raise ValueError("on_error must be 'reject' or 'raise'")
-    return commit_staged(spark, staged, store_dir), path
+    return commit_staged(spark, staged, store_dir), staged
 
 
 def ingest_match_pages(spark: SparkSession, tables_dir: str, store_dir: str | None = None,
@@ -111,9 +116,9 @@ def ingest_league_matchweeks(spark: SparkSession, tables_dir: str,
     checked = L.validate_league_configs(leagues)
     checked.where(~F.col("valid")).write.mode("append").parquet(
         os.path.join(store_dir, "league_quarantine"))
-    selected = L.select_pages(S.match_pages(spark, tables_dir), leagues, check_size=True)
-    _, staged_path = ingest_pages(spark, selected, store_dir)
-    staged = spark.read.parquet(staged_path)
+    _, staged = ingest_pages(
+        spark, S.match_pages(spark, tables_dir), store_dir,
+        choose=lambda rows: written(L.select_pages(rows, leagues, check_size=True), "chosen_pages"))
     return staged.groupBy(*schemas.DIVISION_KEY).agg(
         F.array_sort(F.collect_set(F.when(F.col("reason").isNull(), F.col("game_season_nb"))))
         .alias("weeks"),

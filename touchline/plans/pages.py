@@ -201,8 +201,9 @@ def sample_pages_for_review(spark, tables_dir, fraction: float = 0.01, seed: int
     u = (F.xxhash64(F.lit(seed), F.col("page_id")).bitwiseAND(F.lit((1 << 53) - 1))
          .cast("double") / float(1 << 53))
     chosen = pages.where(u < F.lit(fraction))
-    firsts = pages.groupBy("league_id").agg(F.min("page_id").alias("page_id"))
-    first_pages = pages.join(firsts, ["league_id", "page_id"], "left_semi")
+    # each task passes on one page per league, so no other html is shuffled
+    first_pages = pages.groupBy("league_id").agg(
+        F.min(F.struct("page_id", "url", "html")).alias("p")).select("league_id", "p.*")
     cols = ["page_id", "league_id", "url", "html"]
     return chosen.select(*cols).unionByName(first_pages.select(*cols)).dropDuplicates(["page_id"])
 

@@ -62,15 +62,6 @@ def delete_own(spark: SparkSession, path: str) -> None:
         fs.delete(p, True)
 
 
-def input_bytes(spark: SparkSession, paths) -> int:
-    """Total size of the given files."""
-    total = 0
-    for path in paths:
-        fs, p = _fs(spark, path)
-        total += fs.getFileStatus(p).getLen()
-    return total
-
-
 def list_dirs(spark: SparkSession, path: str) -> list:
     fs, p = _fs(spark, path)
     if not fs.exists(p):
