@@ -12,7 +12,7 @@ import sys
 from pyspark.sql import SparkSession
 
 from touchline.plans import history, ingest, models, pages, report
-from touchline.session import RECOMMENDED_CONF
+from touchline.session import CHECKPOINT_CONF, RECOMMENDED_CONF
 from touchline.streaming import jobs as streaming
 
 MODULES = (pages, report, history, ingest, models, streaming)
@@ -38,6 +38,7 @@ def main(argv=None) -> int:
     parser.add_argument("job", nargs="?", help="job name (see --list)")
     parser.add_argument("tables_dir", nargs="?", help="folder of <table>.parquet inputs")
     parser.add_argument("--out", help="where to write the result (Parquet)")
+    parser.add_argument("--checkpoint-dir", help="folder that all executors share")
     parser.add_argument("--list", action="store_true", help="list the jobs and exit")
     args = parser.parse_args(argv)
     available = jobs()
@@ -51,6 +52,8 @@ def main(argv=None) -> int:
     builder = SparkSession.builder.appName(f"touchline {args.job}")
     for key, value in RECOMMENDED_CONF.items():
         builder = builder.config(key, value)
+    if args.checkpoint_dir:
+        builder = builder.config(CHECKPOINT_CONF, args.checkpoint_dir)
     spark = builder.getOrCreate()
     result = available[args.job](spark, args.tables_dir)
     result.write.mode("errorifexists").parquet(args.out)

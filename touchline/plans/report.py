@@ -67,7 +67,7 @@ def remaining_bonus_for_team(spark, tables_dir, league_id: str | None = None,
     if team_name is None:
         league_id, season_nb, team_name, nb_players = _first_roster_team(spark, tables_dir)
     if nb_players not in schemas.VALID_SIZES:
-        raise ValueError(f"Number of players must be one of {schemas.VALID_SIZES}")
+        raise ValueError(f"league size must be one of {schemas.VALID_SIZES}, not {nb_players}")
     games = S.games_history(spark, tables_dir)
     bonus = S.bonus_history(spark, tables_dir)
     team = spark.createDataFrame([(league_id, int(season_nb), team_name, int(nb_players))],
