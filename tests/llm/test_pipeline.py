@@ -1,4 +1,4 @@
-"""The corpus pipeline on the odd tables and on made-up rows."""
+"""The corpus pipeline on made-up rows."""
 
 import numpy as np
 
