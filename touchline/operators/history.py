@@ -13,24 +13,25 @@ from pyspark.sql import functions as F
 
 from touchline import schemas
 from touchline.operators import bonuses as B
+from touchline.session import staged
 
 
 def read_stored_history(games: DataFrame, bonus: DataFrame) -> DataFrame:
-    """Games rows with the number of games and bonus rows sharing their match_id."""
+    """Games rows with the number of games and bonus rows sharing their match_id.
+
+    The counts are a table of their own, so adaptive execution can split the join on a
+    match_id that very many rows share.
+    """
     g_counts = games.groupBy("match_id").agg(F.count(F.lit(1)).alias("games_rows"))
     b_counts = bonus.groupBy("match_id").agg(F.count(F.lit(1)).alias("bonus_rows"))
-    return (games.join(g_counts, "match_id", "left").join(b_counts, "match_id", "left")
+    counts = staged(g_counts.join(b_counts, "match_id", "left"), "match_id_counts")
+    return (games.join(counts, "match_id", "left")
             .select("match_id", "league_id", "division", "season_nb", "h_teamid", "v_teamid",
                     "h_total_goals", "h_awarded_goals", "v_total_goals", "v_awarded_goals",
                     "game_season_nb", "games_rows",
                     F.coalesce(F.col("bonus_rows"), F.lit(0)).cast("bigint").alias("bonus_rows")))
 
 
-def union_history(history: DataFrame, new: DataFrame) -> DataFrame:
-    """All stored rows plus a new batch, duplicates kept; columns missing on one side are null."""
-    return history.unionByName(new, allowMissingColumns=True)
-
-
 def matches_of_export(games: DataFrame, bonus: DataFrame, history: DataFrame) -> DataFrame:
     """One games row per exported match that ``history`` lacks, with its cards where certain.
 
