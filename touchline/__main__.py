@@ -11,11 +11,11 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from touchline.plans import history, ingest, models, pages, report
+from touchline.plans import history, ingest, models, pages, report, seasons
 from touchline.session import CHECKPOINT_CONF, RECOMMENDED_CONF
 from touchline.streaming import jobs as streaming
 
-MODULES = (pages, report, history, ingest, models, streaming)
+MODULES = (pages, report, history, ingest, models, seasons, streaming)
 
 
 def jobs() -> dict:

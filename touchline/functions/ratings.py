@@ -10,6 +10,7 @@ these functions to workers by value.
 from __future__ import annotations
 
 import sys
+import zlib
 
 import numpy as np
 import pandas as pd
@@ -84,3 +85,68 @@ def massey_division(matches: pd.DataFrame) -> pd.DataFrame:
         "league_id": first["league_id"], "season_nb": first["season_nb"],
         "division": first["division"], "team_id": teams,
         "rating": [float(x) for x in r], "matches": [int(counts[t]) for t in teams]})
+
+
+SIMULATED_SEASONS = 10_000  # the standard error of a chance is then at most 0.005
+
+
+def poisson_chances(mean: float, upto: int) -> np.ndarray:
+    """Chances of 0, 1, ... ``upto`` goals."""
+    if mean <= 0:
+        return np.eye(1, upto + 1)[0]
+    goals = np.arange(upto + 1)
+    log_factorial = np.concatenate([[0.0], np.cumsum(np.log(goals[1:]))])
+    return np.exp(goals * np.log(mean) - mean - log_factorial)
+
+
+def title_odds_division(matches: pd.DataFrame) -> pd.DataFrame:
+    """Expected final points and title chance of every team, from the matches so far.
+
+    Both sides of a fixture score independent Poisson counts, whose means follow from the
+    goals that the teams scored and conceded. Points are exact expectations. The title needs
+    the whole table at once, so it is counted over simulated seasons; their random numbers
+    depend on the division alone, so a rerun gives the same odds.
+    """
+    teams = sorted(set(matches["h_teamid"]) | set(matches["v_teamid"]))
+    n, at = len(teams), {t: i for i, t in enumerate(teams)}
+    h, v = (matches[c].map(at).to_numpy() for c in ("h_teamid", "v_teamid"))
+    hg, vg = (matches[c].to_numpy(dtype=float) for c in ("h_total_goals", "v_total_goals"))
+
+    def per_team(home, away):
+        return np.bincount(h, home, n) + np.bincount(v, away, n)
+
+    scored, conceded = per_team(hg, vg), per_team(vg, hg)
+    played = per_team(np.ones(len(h)), np.ones(len(v)))
+    points = per_team(3 * (hg > vg) + (hg == vg), 3 * (vg > hg) + (hg == vg))
+    usual = (hg.sum() + vg.sum()) / (2 * len(matches))
+    attack, defence = (scored + usual) / (played + 1), (conceded + usual) / (played + 1)
+    means = np.maximum(np.outer(attack, defence) / usual, 0) if usual > 0 else np.zeros((n, n))
+
+    expected, to_play = points.copy(), np.zeros(n, dtype=int)
+    table = {c: np.repeat(x[:, None], SIMULATED_SEASONS, axis=1) for c, x in
+             (("points", points), ("difference", scored - conceded), ("scored", scored))}
+    first = matches.iloc[0]
+    rng = np.random.default_rng(zlib.crc32("/".join(str(first[c]) for c in KEY).encode()))
+    past = set(zip(h, v))
+    for a, b in ((a, b) for a in range(n) for b in range(n) if a != b and (a, b) not in past):
+        high = max(means[a, b], means[b, a])
+        upto = int(high + 12 * high ** 0.5 + 30)
+        pa, pb = poisson_chances(means[a, b], upto), poisson_chances(means[b, a], upto)
+        draw, a_wins = pa @ pb, pa[1:] @ np.cumsum(pb)[:-1]
+        expected[a] += 3 * a_wins + draw
+        expected[b] += 3 * (1 - a_wins - draw) + draw
+        ag = rng.poisson(means[a, b], SIMULATED_SEASONS)
+        bg = rng.poisson(means[b, a], SIMULATED_SEASONS)
+        for team, own, other in ((a, ag, bg), (b, bg, ag)):
+            to_play[team] += 1
+            table["points"][team] += 3 * (own > other) + (own == other)
+            table["difference"][team] += own - other
+            table["scored"][team] += own
+    leads = np.ones((n, SIMULATED_SEASONS), dtype=bool)
+    for column in table.values():
+        among = np.where(leads, column, -np.inf)
+        leads &= among == among.max(axis=0)
+    return pd.DataFrame({
+        **{c: first[c] for c in KEY}, "team_id": teams, "points": points.astype(int),
+        "to_play": to_play, "expected_points": expected,
+        "title_odds": (leads / leads.sum(axis=0)).mean(axis=1)})

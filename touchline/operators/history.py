@@ -32,11 +32,11 @@ def read_stored_history(games: DataFrame, bonus: DataFrame) -> DataFrame:
                     F.coalesce(F.col("bonus_rows"), F.lit(0)).cast("bigint").alias("bonus_rows")))
 
 
-def matches_of_export(games: DataFrame, bonus: DataFrame, history: DataFrame) -> DataFrame:
-    """One games row per exported match that ``history`` lacks, with its cards where certain.
+def matches_with_cards(games: DataFrame, bonus: DataFrame) -> DataFrame:
+    """One games row per match key, with the cards of its match_id where they are certain.
 
-    ``cards`` is ok if exactly one distinct bonus row has the match_id and no other exported
-    match does, missing without a bonus row, else ambiguous; only ok rows have counters.
+    ``cards`` is ok if exactly one distinct bonus row has the match_id and no other match
+    does, missing without a bonus row, else ambiguous; only ok rows have counters.
     """
     order = ["match_id", "h_total_goals", "v_total_goals", "h_awarded_goals", "v_awarded_goals"]
     rest = [c for c in schemas.GAMES_COLUMNS if c not in schemas.MATCH_KEY and c not in order]
@@ -46,8 +46,7 @@ def matches_of_export(games: DataFrame, bonus: DataFrame, history: DataFrame) ->
         .groupBy("match_id").agg(F.count(F.lit(1)).alias("matches"))
     cards = bonus.distinct().groupBy("match_id").agg(
         F.count(F.lit(1)).alias("bonus_rows"), F.first(F.struct(*schemas.BONUS_COLUMNS)).alias("b"))
-    joined = first.join(history, schemas.MATCH_KEY, "left_anti") \
-        .join(sharing, "match_id").join(cards, "match_id", "left")
+    joined = first.join(sharing, "match_id").join(cards, "match_id", "left")
     state = (F.when(F.col("bonus_rows").isNull(), "missing")
              .when((F.col("bonus_rows") == 1) & (F.col("matches") == 1), "ok")
              .otherwise("ambiguous"))
@@ -56,6 +55,11 @@ def matches_of_export(games: DataFrame, bonus: DataFrame, history: DataFrame) ->
         *[F.when(F.col("cards") == "ok", F.col("b")[c]).alias(c) for c in schemas.BONUS_COLUMNS])
 
 
+def matches_of_export(games: DataFrame, bonus: DataFrame, history: DataFrame) -> DataFrame:
+    """The exported matches that ``history`` lacks, as ``matches_with_cards`` gives them."""
+    return matches_with_cards(games, bonus).join(history, schemas.MATCH_KEY, "left_anti")
+
+
 def games_with_bonuses(games: DataFrame, bonus: DataFrame) -> DataFrame:
     """Every (games row, bonus row) pair of equal match_id, as the match_id report pairs them."""
     g = games.select("match_id", "h_teamid", "v_teamid", "game_season_nb")

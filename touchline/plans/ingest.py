@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from touchline import schemas
+from touchline.operators import extract as X
 from touchline.operators import history as H
 from touchline.operators import leagues as L
 from touchline.operators import pages as P
@@ -201,6 +202,38 @@ def import_old_exports(spark: SparkSession, tables_dir: str,
                         "v_total_goals", "v_awarded_goals", "cards", *schemas.BONUS_COLUMNS)
 
 
+def recover_pages_without_week(spark: SparkSession, tables_dir: str,
+                               store_dir: str | None = None) -> DataFrame:
+    """Ingest pages that lost their matchweek, taking it from the results pages that link to them.
+
+    One row per page without a matchweek, with what became of it: recovered, no_link, conflict
+    (links of several weeks) or the check that it fails. Recovered pages that the store doesn't
+    hold yet are added, also those that an earlier run rejected; a second run adds nothing.
+    """
+    store_dir = store_dir or fresh_store(spark, "recover_pages")
+    lost = P.page_rows(S.match_pages(spark, tables_dir).where(F.col("game_season_nb").isNull()),
+                       P.FULL_CONTEXT).drop("game_season_nb")
+    weeks = X.extract_results_links(S.results_pages(spark, tables_dir)) \
+        .groupBy(F.col("match_url").alias("url")).agg(
+            F.min("matchweek").alias("game_season_nb"), F.max("matchweek").alias("last_week"))
+    dated = P.with_keys(P.with_validation(lost.join(weeks, "url", "left")))
+    status = (F.when(F.col("game_season_nb").isNull(), "no_link")
+              .when(F.col("game_season_nb") != F.col("last_week"), "conflict")
+              .otherwise(F.coalesce("reason", F.lit("recovered"))))
+    rows = written(dated.select("page_id", "url", status.alias("status"), *P.games_columns(),
+                                *P.bonus_counter_columns()), "pages_without_week")
+    recovered = F.col("status") == "recovered"
+    new = written(rows.where(recovered).join(store.read_games(spark, store_dir).select("page_id"),
+                                             "page_id", "left_anti"), "recovered_pages")
+    if not new.isEmpty():
+        store.commit(spark, store_dir, f"recovered-{uuid.uuid4().hex[:12]}",
+                     bonus=new.select(*store.BONUS_STORED), games=new.select(*store.GAMES_STORED))
+    week = F.when(~F.col("status").isin("no_link", "conflict"), F.col("game_season_nb"))
+    return rows.select("page_id", "url", "status", week.alias("matchweek"), *[
+        F.when(recovered, F.col(c)).alias(c)
+        for c in ("match_id", "h_teamid", "v_teamid", "h_total_goals", "v_total_goals")])
+
+
 # -- keyed tables: one row per match key ----------------------------------------
 
 KEYED_GAMES = [*schemas.MATCH_KEY, "match_id", "page_id", "fetched_at", "h_total_goals",
