@@ -64,3 +64,17 @@ def test_foreign_pages(spark):
         "page_id long, url string, html string")
     assert {r.page_id: r.reason for r in X.reject_foreign_pages(pages).collect()} == {
         1: None, 2: "no_html", 3: "no_panel", 4: "score"}
+
+
+def test_pages_spread_before_the_parse(spark):
+    html = match_page("Red", "Blue", "1 - 0", h_scorers=[("Ann", 1)])
+    pages = spark.createDataFrame([(i, html) for i in range(20)], "page_id long, html string") \
+        .coalesce(1)
+    before = sorted(X.extract_scorers(pages).collect())
+    spark.conf.set("touchline.parse.tasks", "5")
+    try:
+        spread = X.extract_scorers(pages)
+        assert spread.rdd.getNumPartitions() == 5
+        assert sorted(spread.collect()) == before and len(before) == 20
+    finally:
+        spark.conf.unset("touchline.parse.tasks")

@@ -16,6 +16,7 @@ from pyspark.sql.types import DataType, StructField, StructType
 from touchline import schemas
 from touchline.functions import columns as C
 from touchline.functions import pages as P
+from touchline.session import PARSE_TASKS_CONF
 
 PAGE = "page"
 
@@ -25,18 +26,23 @@ def _parsed_schema(df: DataFrame, html_col: str, out_col: str, ddl: str) -> Stru
     return StructType(fields + [StructField(out_col, DataType.fromDDL(ddl))])
 
 
+def _spread(pages: DataFrame) -> DataFrame:
+    tasks = pages.sparkSession.conf.get(PARSE_TASKS_CONF, None)
+    return pages.repartition(int(tasks)) if tasks else pages
+
+
 def parse_match_pages(pages: DataFrame, html_col: str = "html", out_col: str = PAGE) -> DataFrame:
     """Replace the html column with the parsed page struct; keep every other column.
 
     Also adds ``html_blank`` (html null or empty after trimming), which the
     validation needs once the html is gone. Select only the columns a job needs
     before calling: the parse is opaque to column pruning. Pages are parsed where they are
-    read; a caller with a small table in few files can ``repartition`` it first.
+    read, unless the session sets ``touchline.parse.tasks``.
     """
     pages = pages.withColumn(
         "html_blank", F.col(html_col).isNull() | (F.length(F.trim(F.col(html_col))) == 0))
     schema = _parsed_schema(pages, html_col, out_col, P.MATCH_PAGE_DDL)
-    return pages.mapInArrow(
+    return _spread(pages).mapInArrow(
         lambda it: P.parse_batches(it, html_col, out_col, "match"), schema)
 
 
@@ -44,7 +50,7 @@ def parse_results_pages(pages: DataFrame, html_col: str = "html",
                         out_col: str = PAGE) -> DataFrame:
     """Replace the html column of results pages with their label and match links."""
     schema = _parsed_schema(pages, html_col, out_col, P.RESULTS_PAGE_DDL)
-    return pages.mapInArrow(
+    return _spread(pages).mapInArrow(
         lambda it: P.parse_batches(it, html_col, out_col, "results"), schema)
 
 

@@ -16,6 +16,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 STORE_CONF = "touchline.store.dir"
 CHECKPOINT_CONF = "spark.checkpoint.dir"
+# Tasks that pages are spread over before they are parsed. For tables in fewer Parquet row
+# groups than there are cores; unset, pages are parsed where they are read.
+PARSE_TASKS_CONF = "touchline.parse.tasks"
 
 # Settings that matter at any scale: adaptive re-planning (skew splits, partition
 # coalescing, runtime broadcast of small sides), a UTC clock for calendar days.
