@@ -28,6 +28,16 @@ def test_counts_equal_the_library(spark, scratch, name):
         ((i, len((t or "").encode()), count(t or "")) for i, t, *_ in rows), key=repr)
 
 
+@pytest.mark.parametrize("blank", [" ", "\n"])
+def test_very_long_white_space(spark, scratch, blank):
+    text = "a b" + blank * 1_500_000 + "c <|endoftext|>"
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    want = len(Tokenizer.from_file(path).encode(text, add_special_tokens=False).ids)
+    docs = spark.createDataFrame([(1, text), (2, "a b")], "doc_id bigint, text string")
+    got = C.count_tokens(docs, os.path.join(scratch, "cache"), path).collect()
+    assert sorted(map(tuple, got)) == [(1, len(text), want), (2, 3, 2)]
+
+
 def test_only_missing_texts_are_encoded(spark, scratch):
     cache = os.path.join(scratch, "cache")
     schema = "doc_id bigint, text string"

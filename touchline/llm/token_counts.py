@@ -40,13 +40,19 @@ def byte_letters() -> dict[str, int]:
     return {chr(b): b for b in plain} | {chr(0x100 + i): b for i, b in enumerate(others)}
 
 
+def by_tokenizers(content: bytes, texts: list[str]) -> list[int]:
+    tokenizer = tokenizer_of(content.decode())
+    return list(map(len, tokenizer.encode_batch_fast(texts, add_special_tokens=False)))
+
+
 @lru_cache(maxsize=2)
 def counter(content: bytes) -> Callable[[list[str]], list[int]]:
     """A function that counts the tokens of texts, for the content of a tokenizer file.
 
     Plain byte-level BPE files run on tiktoken, which gives the same tokens several times
-    faster; its ranks are the ids of the vocabulary. Other JSON files run on tokenizers,
-    and all else on sentencepiece.
+    faster; its ranks are the ids of the vocabulary. Texts that it can't split, such as a
+    million blanks in a row, and other JSON files run on tokenizers, and all else on
+    sentencepiece.
     """
     if not content.startswith(b"{"):
         model = sentencepiece.SentencePieceProcessor(model_proto=content)
@@ -61,9 +67,15 @@ def counter(content: bytes) -> Callable[[list[str]], list[int]]:
                  for piece, i in spec["model"]["vocab"].items() if piece not in special}
         encoding = tiktoken.Encoding("counts", pat_str=PATTERN, mergeable_ranks=ranks,
                                      special_tokens=special)
-        return lambda texts: [len(encoding.encode(t, allowed_special="all")) for t in texts]
-    tokenizer = tokenizer_of(content.decode())
-    return lambda texts: list(map(len, tokenizer.encode_batch_fast(texts, add_special_tokens=False)))
+
+        def count(text: str) -> int:
+            try:
+                return len(encoding.encode(text, allowed_special="all"))
+            except ValueError:  # its pattern matcher ran out of stack
+                return by_tokenizers(content, [text])[0]
+
+        return lambda texts: list(map(count, texts))
+    return lambda texts: by_tokenizers(content, texts)
 
 
 def count_tokens(docs: DataFrame, cache_dir: str, tokenizer: str | None = None) -> DataFrame:
