@@ -67,6 +67,24 @@ def test_rows_without_or_with_repeated_ids(spark):
          (None, 0, None, True)], key=repr)
 
 
+@pytest.mark.parametrize("block", [N.BLOCK_SHINGLES, 3_000])
+def test_one_id_with_different_texts(spark, monkeypatch, block):
+    """Documents of two or three texts, among them some without words, in mixed buckets."""
+    monkeypatch.setattr(N, "BLOCK_SHINGLES", block)
+    rows = [(i if i % 3 else i // 2, *row) for i, *row in made_up_rows()]
+    got = N.near_duplicate_groups(spark.createDataFrame(rows, SCHEMA).repartition(6)).collect()
+    assert len(got) == len(rows)
+    assert {tuple(r) for r in got} == plain(rows)
+
+
+def test_a_text_without_words_follows_its_document(spark):
+    text = "one two three four five six seven"
+    rows = [(4, ""), (4, text), (2, text), (5, None)]
+    got = N.near_duplicate_groups(spark.createDataFrame(rows, "doc_id bigint, text string"))
+    assert sorted(map(tuple, got.collect())) == [
+        (2, 3, 2, True), (4, 0, 2, False), (4, 3, 2, False), (5, 0, 5, True)]
+
+
 def test_empty_table(spark):
     assert N.near_duplicate_groups(spark.createDataFrame([], SCHEMA)).collect() == []
 

@@ -1,7 +1,8 @@
 """Near-duplicate documents: SuperMinHash banding, exact checks and union-find grouping.
 
 1. Each text becomes a set of five-word shingles, a signature and 31 band keys. Texts
-   with equal sets are one class, which its smallest doc_id stands for from here on.
+   with equal sets are one class, known by the digest of its set. Links and groups name it
+   by its smallest doc_id, so all texts of one document are in one group.
 2. Classes that share a band key form a bucket. Each member is compared with the smallest
    member of its bucket on the full sets; links found so join classes into groups.
 3. Where a bucket still holds several groups, its other members are compared with each
@@ -34,6 +35,10 @@ PERCENT = 75
 BLOCK_SHINGLES = 200_000
 
 
+def digests(sets: list[np.ndarray]) -> pa.Array:
+    return pa.array([xxhash.xxh3_128_digest(s.tobytes()) for s in sets], pa.binary())
+
+
 def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for part, texts in chunks(batches):
         sets = shingle_sets(texts)
@@ -41,16 +46,16 @@ def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_pydict({
             "doc_id": part.column("doc_id"),
             "n_shingles": pa.array([len(s) for s in sets], pa.int64()),
-            "digest": pa.array([xxhash.xxh3_128_digest(s.tobytes()) for s in sets], pa.binary()),
+            "digest": digests(sets),
             "bands": pa.array(list(keys), pa.list_(pa.int64()))})
 
 
 def sets_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for part, texts in chunks(batches):
+    for _, texts in chunks(batches):
+        sets = shingle_sets(texts)
         yield pa.RecordBatch.from_pydict({
-            "id": part.column("doc_id"),
-            "shingles": pa.array([s.view(np.int64) for s in shingle_sets(texts)],
-                                 pa.list_(pa.int64()))})
+            "digest": digests(sets),
+            "shingles": pa.array([s.view(np.int64) for s in sets], pa.list_(pa.int64()))})
 
 
 def alike(shared: Column, a: Column, b: Column) -> Column:
@@ -129,10 +134,10 @@ def links_to_first(members: DataFrame, buckets: DataFrame, sets: DataFrame) -> D
     pairs = members.join(buckets, "bucket").where(
         (F.col("id") != F.col("first"))
         & could_be_alike(F.col("n_shingles"), F.col("first_shingles"))) \
-        .select("id", "first").distinct()
+        .select("id", "digest", "first", "first_digest").distinct()
     pairs = staged(pairs, "candidate_pairs")
-    firsts = sets.select(F.col("id").alias("first"), F.col("shingles").alias("others"))
-    both = pairs.join(sets, "id").join(firsts, "first")
+    firsts = sets.select(F.col("digest").alias("first_digest"), F.col("shingles").alias("others"))
+    both = pairs.join(sets, "digest").join(firsts, "first_digest")
     shared = F.size(F.array_intersect("shingles", "others"))
     return both.where(alike(shared, F.size("shingles"), F.size("others"))) \
         .select(F.col("first").alias("a"), F.col("id").alias("b"))
@@ -142,10 +147,11 @@ def links_among_rest(members: DataFrame, buckets: DataFrame, groups: DataFrame,
                      classes: DataFrame, sets: DataFrame) -> DataFrame:
     """Links between members of buckets that hold several groups besides their first."""
     labelled = staged(
-        members.join(buckets.select("bucket", "first"), "bucket")
-        .where(F.col("id") != F.col("first")).drop("first")
+        members.join(buckets.select("bucket", "first_digest"), "bucket")
+        .where(F.col("digest") != F.col("first_digest"))
         .join(groups, F.col("id") == F.col("node"), "left")
-        .select("bucket", "id", "n_shingles", F.coalesce("component", "id").alias("label")),
+        .select("bucket", "id", "digest", "n_shingles",
+                F.coalesce("component", "id").alias("label")),
         "labelled_members")
     mixed = staged(
         labelled.groupBy("bucket").agg(F.min("label").alias("low"), F.max("label").alias("high"),
@@ -155,15 +161,22 @@ def links_among_rest(members: DataFrame, buckets: DataFrame, groups: DataFrame,
         "mixed_buckets")
     own, other = F.col("own"), F.col("other")
     rows = labelled.join(mixed, "bucket") \
-        .withColumn("own", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")) \
+        .withColumn("own", F.pmod(F.xxhash64("digest"), F.col("blocks")).cast("int")) \
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))) \
-        .select("bucket", "id", "label", F.least(own, other).alias("i"),
+        .select("bucket", "id", "digest", "label", F.least(own, other).alias("i"),
                 F.greatest(own, other).alias("j"), (own <= other).alias("left"))
-    bands = classes.select("id", "n_shingles", "bands")
-    return rows.join(bands, "id").join(sets, "id").groupBy("bucket", "i", "j") \
+    bands = classes.select("digest", "n_shingles", "bands")
+    return rows.join(bands, "digest").join(sets, "digest").drop("digest") \
+        .groupBy("bucket", "i", "j") \
         .applyInArrow(compare_blocks, "a bigint, b bigint")
 
 
+def links_of_repeated(named: DataFrame, repeated: DataFrame, classes: DataFrame) -> DataFrame:
+    """Links (a, b) between documents of several rows and the classes of their texts."""
+    return named.join(repeated, "doc_id").select("doc_id", "digest").distinct() \
+        .join(classes, "digest").select(F.col("doc_id").alias("a"), F.col("id").alias("b"))
+
+
 def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     """(doc_id, n_shingles, component_id, kept) for every row of ``docs`` (doc_id, text).
 
@@ -181,18 +194,22 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     classes = staged(
         named.groupBy("digest").agg(F.min(F.struct("doc_id", "n_shingles", "bands")).alias("c"))
         .select("digest", F.col("c.doc_id").alias("id"), "c.n_shingles", "c.bands"), "classes")
-    members = classes.select("id", "n_shingles", F.explode("bands").alias("bucket"))
+    repeated = staged(sketches.where(F.col("doc_id").isNotNull()).groupBy("doc_id").count()
+                      .where("count > 1").select("doc_id"), "repeated_ids")
+    members = classes.select("id", "digest", "n_shingles", F.explode("bands").alias("bucket"))
     buckets = staged(
-        members.groupBy("bucket").agg(F.min(F.struct("id", "n_shingles")).alias("first"),
+        members.groupBy("bucket").agg(F.min(F.struct("id", "digest", "n_shingles")).alias("first"),
                                       F.max("id").alias("last"))
         .where(F.col("first.id") != F.col("last"))
         .select("bucket", F.col("first.id").alias("first"),
+                F.col("first.digest").alias("first_digest"),
                 F.col("first.n_shingles").alias("first_shingles")), "buckets")
     members = staged(members.join(buckets.select("bucket"), "bucket"), "members")
     wanted = members.select(F.col("id").alias("doc_id")).distinct()
     sets = staged(rows.join(wanted, "doc_id", "left_semi")
-                  .mapInArrow(sets_of, "id bigint, shingles array<bigint>"), "shingle_sets")
+                  .mapInArrow(sets_of, "digest binary, shingles array<bigint>"), "shingle_sets")
     links = staged(links_to_first(members, buckets, sets)
+                   .unionByName(links_of_repeated(named, repeated, classes))
                    .mapInArrow(joining_links, "a bigint, b bigint"), "links")
     groups = staged(connected_components(links), "groups")
     more = links_among_rest(members, buckets, groups, classes, sets)
@@ -201,10 +218,13 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     labels = staged(
         classes.join(groups, F.col("id") == F.col("node"), "left")
         .select("digest", F.coalesce("component", "id").alias("component_id")), "class_groups")
-    return sketches.join(labels, "digest", "left").select(
+    # a text without words has no class, but its document may have other texts
+    documents = repeated.join(groups, F.col("doc_id") == F.col("node")).select(
+        "doc_id", F.col("component").alias("of_document"))
+    return sketches.join(labels, "digest", "left").join(documents, "doc_id", "left").select(
         "doc_id", "n_shingles",
-        F.when(F.col("n_shingles") == 0, F.col("doc_id"))
-        .when(F.col("doc_id").isNotNull(), F.col("component_id")).alias("component_id")) \
+        F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "of_document", "doc_id"))
+        .alias("component_id")) \
         .withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
 
 
