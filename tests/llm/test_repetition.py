@@ -40,6 +40,8 @@ def test_rules(spark):
         "clean": unique(80, "w"), "short": unique(49, "w"), "null": None, "empty": "",
         "same word": "spam " * 200, "a line said twice": f"{unique(12, 'l')}\n{unique(60, 'w')}\n{unique(12, 'l')}",
         "a third in copies": f"{passage} {unique(200, 'w')} {passage}",
+        "a sentence said ten times": " ".join(
+            f"{unique(15, 's')} {unique(20, f'w{i}x')}" for i in range(10)),
         "one long copy": f"{unique(101, 'q')} {unique(900, 'w')} {unique(101, 'q')}",
         "very long": unique(200_000, "w"),
     }

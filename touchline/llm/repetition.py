@@ -22,7 +22,7 @@ MIN_WORDS = 50
 WINDOW = 3
 MAX_WINDOW_SHARE = 0.5
 # A passage counts as repeated from this many words on; shorter ones recur by chance.
-MIN_REPEAT = 20
+MIN_REPEAT = 10
 MAX_COVERED = 0.3
 MAX_REPEAT = 100
 
