@@ -1,11 +1,13 @@
 """Pages written to packages and read back; ZIP directories against Python's own writer."""
 
+import gzip
 import hashlib
 import io
 import os
 import zipfile
 from base64 import b32encode
 
+import pyarrow as pa
 import pytest
 
 from touchline.llm import web_archives as W
@@ -49,6 +51,33 @@ def test_no_pages(spark, scratch):
     assert W.read_packages(packages).collect() == []
 
 
+@pytest.mark.parametrize("index,method", [
+    ("indexes/index.cdxj", zipfile.ZIP_DEFLATED), ("indexes/index.cdx.gz", zipfile.ZIP_STORED),
+    ("indexes/index.cdx", zipfile.ZIP_STORED), (None, None)])
+def test_packages_with_other_indexes(spark, scratch, index, method):
+    """Made-up packages: the records are read whatever form the index has."""
+    info = gzip.compress(b"WARC/1.1\r\nWARC-Type: warcinfo\r\nContent-Length: 0\r\n\r\n\r\n\r\n")
+    pages = [b"<p>a</p>", b"", os.urandom(200_000), b"\r\n\r\nWARC-Type: request"]
+    path = os.path.join(scratch, "made.wacz")
+    with zipfile.ZipFile(path, "w") as made:
+        made.writestr(W.RECORDS, info + b"".join(
+            W.warc_record(i, "u", page, None, False, W.DATE) for i, page in enumerate(pages)))
+        if index:
+            made.writestr(index, b"not read", method)
+    got = W.read_packages(spark.createDataFrame([(path,)], "path string")).collect()
+    assert sorted((r.record_id, bytes(r.payload)) for r in got) == [
+        (f"urn:page:{i}", page) for i, page in enumerate(pages)]
+
+
+def test_package_without_plain_records(tmp_path):
+    path = str(tmp_path / "made.wacz")
+    for name, method in ((W.RECORDS, zipfile.ZIP_DEFLATED), ("datapackage.json", zipfile.ZIP_STORED)):
+        with zipfile.ZipFile(path, "w") as made:
+            made.writestr(name, b"x" * 100, method)
+        with pytest.raises(ValueError, match="made.wacz has no record file"):
+            list(W.record_ranges([pa.RecordBatch.from_pydict({"path": [path]})]))
+
+
 class Bytes(io.BytesIO):
     def size(self):
         return len(self.getvalue())

@@ -3,7 +3,8 @@
 A package stores, uncompressed, a file of WARC records that are each gzipped on their own,
 and an index with the place of every record. Reading needs no extraction: a task finds both
 members through the ZIP directory, reads the index, and cuts the record file into ranges of
-a few MB, which other tasks then read by offset. Folders can be in any file system that
+a few MB, which other tasks then read by offset. A record file that no such index lists is
+scanned for its records instead. Folders can be in any file system that
 pyarrow reaches; packages are written anew under names of their own, and only those that a
 finished task reports are read, so a task that is repeated leaves no double records.
 """
@@ -14,8 +15,10 @@ import base64
 import gzip
 import hashlib
 import json
+import re
 import uuid
 import zipfile
+import zlib
 from collections.abc import Iterator
 from urllib.parse import quote
 
@@ -32,6 +35,9 @@ from touchline.sources.tables import read_table
 PACKAGE_BYTES = 256_000_000
 RANGE_BYTES = 4_000_000
 RANGES_PER_TASK = 4
+SCAN_BYTES = 64_000
+# Records about a crawl or a request; indexes leave them out too.
+NO_PAGE = (b"warcinfo", b"request", b"metadata")
 RECORDS, INDEX = "archive/pages.warc.gz", "indexes/index.cdxj"
 REVISIT = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 PAGE = "urn:page:"
@@ -133,6 +139,29 @@ class _Package:
         return pa.RecordBatch.from_pydict({"path": [path], "records": [len(self.index)]})
 
 
+def scanned_records(file, start: int, size: int) -> Iterator[tuple[int, int]]:
+    """(offset, length) of every gzipped page record in a record file without an index."""
+    data, at, read, end = b"", start, start, start + size
+    while at < end:
+        record, head = zlib.decompressobj(31), b""
+        while not record.eof:
+            if not data:
+                data = file.read_at(min(SCAN_BYTES, end - read), read)
+                read += len(data)
+                if not data:
+                    raise ValueError("its last record is cut short")
+            plain = record.decompress(data)
+            if b"\r\n\r\n" not in head:
+                head += plain
+            data = record.unused_data
+        kind = re.search(rb"(?i)\r\nWARC-Type: *(\w+)", head.partition(b"\r\n\r\n")[0])
+        if not kind:
+            raise ValueError("it holds something other than WARC records")
+        if kind[1] not in NO_PAGE:
+            yield at, read - len(data) - at
+        at = read - len(data)
+
+
 def record_ranges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Byte ranges (path, start, lengths of the records) of a few MB each."""
     for batch in batches:
@@ -142,12 +171,21 @@ def record_ranges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
                 found = {m.name: m for m in members(file)}
                 start = {n: data_start(file, m) for n, m in found.items()
                          if m.method == 0 and n.startswith(("archive/", "indexes/"))}
-                spans = []
+                files = {n for n in found if n.startswith("archive/") and not n.endswith("/")}
+                if not files or not files <= start.keys():
+                    raise ValueError(f"{path} has no record file, or one that isn't stored plainly")
+                spans, listed = [], set()
                 for index in (n for n in start if n.endswith(".cdxj")):
                     for line in file.read_at(found[index].size, start[index]).splitlines():
                         place = json.loads(line[line.index(b"{"):])
                         member = f"archive/{place['filename']}"
                         spans.append((start[member] + int(place["offset"]), int(place["length"])))
+                        listed.add(member)
+                for member in files - listed:
+                    try:
+                        spans += scanned_records(file, start[member], found[member].size)
+                    except (ValueError, zlib.error) as error:
+                        raise ValueError(f"can't read {member} in {path}: {error}") from error
             starts, lengths, end = [], [], -1
             for at, length in sorted(spans):
                 if at != end or at + length - starts[-1] > RANGE_BYTES:
@@ -181,7 +219,10 @@ def parse_record(record: bytes, payloads: bool) -> dict:
 
 
 def read_packages(packages: DataFrame, payloads: bool = True) -> DataFrame:
-    """All records of the ZIP packages in column ``path``, one row each.
+    """All page records of the ZIP packages in column ``path``, one row each.
+
+    Record files that no plain CDXJ index lists are scanned. A package without a record file,
+    or with a compressed one, stops the job.
 
     ``payload_bytes`` and ``payload_digest`` describe the full payload, also for revisits,
     whose own ``payload`` is null. It is null for all records without ``payloads``. A
