@@ -1,6 +1,6 @@
 """A quality score for texts from random-indexing word vectors and a small neural network.
 
-Every word, and every word *form* (its letter case, punctuation and last letters), has a
+Every word, and every word *form* (its letter case, digits and punctuation), has a
 vector: the sum of fixed random index vectors of the words and forms around its places in
 the corpus. Words share a table of fixed size by hash. A text is the average of its words'
 and forms' vectors. A two-layer network learns the labels from such averages, and one
@@ -20,7 +20,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from touchline.llm.texts import as_bytes, chunks, offsets
+from touchline.llm.texts import BLOCKS, as_bytes, chunks, labelled_sample, offsets, summed_table
 from touchline.sources.tables import read_table
 
 WIDTH = 32
@@ -40,7 +40,7 @@ class Codes(dict):
     """Word to its hash (low 32 bits) and the hash of its form (high 32 bits), filled on demand."""
 
     def __missing__(self, word: bytes) -> int:
-        form = DIGITS.sub(b"0", UPPER.sub(b"X", LOWER.sub(b"x", word[:64])))
+        form = DIGITS.sub(b"0", UPPER.sub(b"X", LOWER.sub(b"x", word)))
         code = xxhash.xxh32_intdigest(word) | xxhash.xxh32_intdigest(form) << 32
         if len(self) >= MOST_UNITS:
             self.clear()
@@ -87,25 +87,10 @@ def count_contexts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         "sums": pa.array([b.tobytes() for b in blocks], pa.binary())})
 
 
-def add_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    totals: dict[int, np.ndarray] = {}
-    for batch in batches:
-        for block, sums in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-            totals[block] = totals.get(block, 0) + np.frombuffer(sums, np.int64)
-    yield pa.RecordBatch.from_pydict({
-        "block": pa.array(list(totals), pa.int32()),
-        "sums": pa.array([t.tobytes() for t in totals.values()], pa.binary())})
-
-
 def word_vectors(docs: DataFrame) -> np.ndarray:
     """The vector table over all texts, each row of length 1 (or 0, for unused rows)."""
-    shares = docs.select(as_bytes().alias("text")).mapInArrow(count_contexts,
-                                                              "block int, sums binary")
-    blocks = shares.repartition("block").mapInArrow(add_blocks, "block int, sums binary").collect()
-    table = np.zeros((2 * ROWS // BLOCK, BLOCK * WIDTH))
-    for block, sums in blocks:  # the table's fixed size in all
-        table[block] = np.frombuffer(sums, np.int64)
-    table = table.reshape(-1, WIDTH)
+    shares = docs.select(as_bytes().alias("text")).mapInArrow(count_contexts, BLOCKS)
+    table = summed_table(shares, 2 * ROWS // BLOCK, BLOCK * WIDTH).reshape(-1, WIDTH)
     return (table / np.maximum(np.linalg.norm(table, axis=1, keepdims=True), 1e-9)).astype(np.float32)
 
 
@@ -195,16 +180,13 @@ def quality_scores(docs: DataFrame, labels: DataFrame) -> DataFrame:
         codes = Codes()
         for part, texts in chunks(batches):
             yield pa.RecordBatch.from_pydict({
-                "quality": part.column("quality"),
+                "label": part.column("label"),
                 "x": pa.array([r.tobytes() for r in pooled(texts, table.value, codes)], pa.binary())})
 
-    chosen = labels.where(F.col("quality").isin(0, 1) & F.col("doc_id").isNotNull()).select(
-        F.col("doc_id").cast("bigint").alias("doc_id"), F.col("quality").cast("int")) \
-        .distinct().orderBy(F.xxhash64("doc_id"), "doc_id", "quality").limit(TRAINING_ROWS)
-    sample = rows.join(F.broadcast(chosen), "doc_id").select("text", "quality").mapInArrow(
-        pool, "quality int, x binary").toArrow()
+    sample = labelled_sample(rows, labels, "quality", TRAINING_ROWS).mapInArrow(
+        pool, "label int, x binary").toArrow()
     # in an order of its own, so that the fit doesn't depend on which task was first
-    known = sorted(zip(sample["x"].to_pylist(), sample["quality"].to_pylist(), strict=True))
+    known = sorted(zip(sample["x"].to_pylist(), sample["label"].to_pylist(), strict=True))
     x = np.frombuffer(b"".join(x for x, _ in known), np.float32).reshape(-1, 2 * WIDTH)
     network = fit(x.astype(np.float64), np.array([y for _, y in known], dtype=np.float64))
 
