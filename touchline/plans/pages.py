@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from touchline import schemas
 from touchline.functions import columns as C
+from touchline.functions.filters import likely_rows
 from touchline.operators import extract as X
 from touchline.operators import pages as P
 from touchline.session import fresh_store
@@ -208,26 +209,11 @@ def sample_pages_for_review(spark, tables_dir, fraction: float = 0.01, seed: int
     return chosen.select(*cols).unionByName(first_pages.select(*cols)).dropDuplicates(["page_id"])
 
 
-def _pages_of_repeated_urls(pages: DataFrame, filter_buckets: int) -> DataFrame:
-    """The pages whose url occurs more than once, and a few others, without moving any html.
-
-    Repeated urls set bits in ``filter_buckets`` bitmaps of 4 kB, which all tasks get. Their
-    size doesn't depend on the data: the more urls repeat, the more other pages pass.
-    """
-    bit = F.pmod(F.xxhash64("url"), F.lit(filter_buckets * 32768))
-    bitmaps = pages.groupBy("url").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1) \
-        .groupBy(F.bitmap_bucket_number(bit).alias("bucket")) \
-        .agg(F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bitmap"))
-    position = F.bitmap_bit_position(bit).cast("int")
-    byte = F.conv(F.hex(F.substr("bitmap", F.floor(position / 8).cast("int") + 1, F.lit(1))), 16, 10)
-    return pages.withColumn("bucket", F.bitmap_bucket_number(bit)) \
-        .join(F.broadcast(bitmaps), "bucket") \
-        .where(F.getbit(byte.cast("int"), position % 8) == 1).select(pages.columns)
-
-
 def page_refetch_changes(spark, tables_dir, filter_buckets: int = 4096):
     """For urls fetched more than once: did a later fetch change the stored values?"""
-    pages = _pages_of_repeated_urls(S.match_pages(spark, tables_dir), filter_buckets)
+    pages = S.match_pages(spark, tables_dir)
+    repeated = pages.groupBy("url").count().where("count > 1")
+    pages = likely_rows(pages, repeated, ["url"], filter_buckets)
     parsed = P.with_keys(P.with_validation(P.page_rows(pages, P.FULL_CONTEXT)))
     stored_values = F.when(F.col("reason").isNull(), F.struct(
         *[c for c in P.games_columns()], *P.bonus_counter_columns()))
