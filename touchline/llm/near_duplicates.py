@@ -24,6 +24,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from touchline.functions.filters import likely_rows
 from touchline.llm.superminhash import band_keys, shingle_sets, signatures
 from touchline.llm.texts import as_bytes, chunks, offsets
 from touchline.operators.components import connected_components
@@ -206,7 +207,7 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
                 F.col("first.n_shingles").alias("first_shingles")), "buckets")
     members = staged(members.join(buckets.select("bucket"), "bucket"), "members")
     wanted = members.select(F.col("id").alias("doc_id")).distinct()
-    sets = staged(rows.join(wanted, "doc_id", "left_semi")
+    sets = staged(likely_rows(rows, wanted, ["doc_id"]).join(wanted, "doc_id", "left_semi")
                   .mapInArrow(sets_of, "digest binary, shingles array<bigint>"), "shingle_sets")
     links = staged(links_to_first(members, buckets, sets)
                    .unionByName(links_of_repeated(named, repeated, classes))
