@@ -3,9 +3,10 @@
 Such a tokenizer gives a word the same ids wherever it stands, so each distinct word needs
 encoding only once. Spark splits and counts all words; the most frequent ones are encoded
 in a job of their own and form the word table. Every text then takes its ids from the table
-by the position of its words. The table has a fixed size, so it can go to every task. Words
-beyond it are so rare that most stand only once in the corpus; they are encoded where they
-stand. Decoding looks up the piece of each id.
+by the position of its words. The table has a fixed size, so it can go to every task, as
+sorted hashes that take a fifth of a dictionary's memory. Words beyond it are so rare that
+most stand only once in the corpus; they are encoded where they stand. Decoding looks up the
+piece of each id.
 """
 
 from __future__ import annotations
@@ -14,11 +15,11 @@ import json
 import os
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import repeat
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -28,7 +29,7 @@ from touchline.session import staged
 from touchline.sources.tables import read_table
 
 TOKENIZER = "word_bpe_49k.json"
-# Most words in the table, and most bytes of one: about 100 MB in a worker.
+# Most words in the table, and most bytes of one: about 20 MB in a worker.
 TABLE_WORDS = 1 << 19
 TABLE_WORD_BYTES = 64
 STEPS_PER_DOUBLING = 8
@@ -59,13 +60,45 @@ def encode_words(tokenizer: Tokenizer, words: list[bytes]) -> tuple[np.ndarray,
     return ids, np.fromiter(map(len, found), dtype=np.int64, count=len(found))
 
 
+class WordTable(NamedTuple):
+    """Words with their ids, in the order of the words' hashes."""
+
+    hashes: np.ndarray
+    words: bytes
+    word_starts: np.ndarray
+    ids: np.ndarray
+    sizes: np.ndarray
+
+    def find(self, words: list[bytes]) -> np.ndarray:
+        """The place of each word in the table; -1 for words that it doesn't have."""
+        if not len(self.hashes):
+            return np.full(len(words), -1)
+        hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
+        at = np.minimum(np.searchsorted(self.hashes, hashes), len(self.hashes) - 1)
+        at[self.hashes[at] != hashes] = -1
+        for i in np.flatnonzero(at >= 0):  # two words can share a hash
+            if self.words[self.word_starts[at[i]]:self.word_starts[at[i] + 1]] != words[i]:
+                at[i] = -1
+        return at
+
+
+def in_hash_order(words: list[bytes], ids: list[bytes]) -> WordTable:
+    """The table of these words; of words that share a hash it keeps one."""
+    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
+    hashes, order = np.unique(hashes, return_index=True)
+    words, ids = [words[i] for i in order], [ids[i] for i in order]
+    return WordTable(hashes, b"".join(words), offsets([len(w) for w in words]),
+                     np.frombuffer(b"".join(ids), np.uint32),
+                     np.array([len(i) // 4 for i in ids], dtype=np.int64))
+
+
 def word_counts(docs: DataFrame) -> DataFrame:
     words = docs.select(F.explode(F.split("text", r"[\x20\x09-\x0D]+")).alias("word"))
     return words.where(F.col("word") != "").groupBy("word").agg(F.count(F.lit(1)).alias("n"))
 
 
-def word_table(docs: DataFrame, content: str, most: int = TABLE_WORDS) -> pa.Table:
-    """(word, ids) of the most frequent words: all those above a count that at most ``most`` reach."""
+def word_table(docs: DataFrame, content: str, most: int = TABLE_WORDS) -> WordTable:
+    """The most frequent words: all those above a count that at most ``most`` reach."""
     step = F.floor(F.log2("n") * STEPS_PER_DOUBLING).cast("int")
     counted = staged(word_counts(docs).where(
         (F.col("n") > 1) & (F.octet_length("word") <= TABLE_WORD_BYTES))
@@ -88,7 +121,8 @@ def word_table(docs: DataFrame, content: str, most: int = TABLE_WORDS) -> pa.Tab
                                 pa.binary())})
 
     frequent = counted.where(F.col("step") >= least).select(F.col("word").cast("binary"))
-    return frequent.mapInArrow(encode, "word binary, ids binary").toArrow()
+    table = frequent.mapInArrow(encode, "word binary, ids binary").toArrow()
+    return in_hash_order(*(c.to_pylist() for c in table.columns))
 
 
 def read_tokenizer(path: str | None) -> str:
@@ -101,20 +135,21 @@ def encoder(docs: DataFrame, content: str, table_words: int):
     table = docs.sparkSession.sparkContext.broadcast(word_table(docs, content, table_words))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = {w: i for i, w in enumerate(table.value["word"].to_pylist())}
-        stored = table.value["ids"].combine_chunks()
-        ids = np.frombuffer(b"".join(stored.to_pylist()), dtype=np.uint32)
-        sizes = pc.binary_length(stored).to_numpy(zero_copy_only=False).astype(np.int64) // 4
+        known = table.value
         for part, texts in chunks(batches):
             words = [t.split() for t in texts]
             first = offsets([len(w) for w in words])
-            flat = [w for ws in words for w in ws]
-            at = np.fromiter(map(known.get, flat, repeat(-1)), dtype=np.int64, count=len(flat))
-            rare = np.flatnonzero(at < 0)
-            own = {w: i for i, w in enumerate(dict.fromkeys(flat[i] for i in rare), len(known))}
-            at[rare] = [own[flat[i]] for i in rare]
-            more, more_sizes = encode_words(tokenizer_of(content), list(own))
-            all_ids, all_sizes = np.concatenate((ids, more)), np.concatenate((sizes, more_sizes))
+            own: dict[bytes, int] = {}  # the distinct words of this part, numbered
+            number = np.fromiter((own.setdefault(w, len(own)) for ws in words for w in ws),
+                                 dtype=np.int64, count=int(first[-1]))
+            distinct = list(own)
+            place = known.find(distinct)
+            rare = np.flatnonzero(place < 0)
+            place[rare] = len(known.sizes) + np.arange(len(rare))
+            more, more_sizes = encode_words(tokenizer_of(content), [distinct[i] for i in rare])
+            all_ids = np.concatenate((known.ids, more))
+            all_sizes = np.concatenate((known.sizes, more_sizes))
+            at = place[number]
             lengths = all_sizes[at]
             into = offsets(lengths)
             source = np.repeat(offsets(all_sizes)[at] - into[:-1], lengths) + np.arange(into[-1])
