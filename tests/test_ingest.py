@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from touchline import schemas
 from touchline.operators import extract as X
+from touchline.operators import leagues as L
 from touchline.plans import ingest, report
 from touchline.sources import store
 from touchline.sources import tables as S
@@ -85,21 +86,22 @@ def _page_batches(src, scratch, n=2):
     return folders
 
 
+def _stopping(step, left):
+    """``step``, which works ``left[0]`` times and then stops the job."""
+    def call(*args, **kwargs):
+        if left[0] == 0:
+            raise InterruptedError
+        left[0] -= 1
+        return step(*args, **kwargs)
+    return call
+
+
 @pytest.mark.parametrize("job", ["resume_ingest_after_stop", "append_history"])
 def test_stopped_at_every_write(spark, odd, scratch, monkeypatch, job):
     """The job stops at its 1st, 2nd, ... write or rename; then it runs again, and once more."""
     run, left = getattr(ingest, job), [0]
-
-    def stopping(step):
-        def call(*args, **kwargs):
-            if left[0] == 0:
-                raise InterruptedError
-            left[0] -= 1
-            return step(*args, **kwargs)
-        return call
-
-    monkeypatch.setattr(store, "append", stopping(store.append))
-    monkeypatch.setattr(store, "rename", stopping(store.rename))
+    monkeypatch.setattr(store, "append", _stopping(store.append, left))
+    monkeypatch.setattr(store, "rename", _stopping(store.rename, left))
     out, stops = os.path.join(scratch, "store"), 0
     first, second = _page_batches(odd, scratch)
     for folder in (first, second, first):
@@ -135,9 +137,8 @@ def test_an_older_fetch_never_replaces_a_newer_one(spark, odd, scratch):
     late = spark.createDataFrame([("L", 1, 1, 1, "a", "b", 9, datetime(2024, 1, 1), "january"),
                                   ("L", 1, 1, 2, "a", "b", 7, datetime(2024, 1, 1), "january")],
                                  current.schema)
-    path = os.path.join(scratch, "keyed")
-    ingest._merge_into(spark, current, late, path)
-    assert sorted(r.source for r in spark.read.parquet(path).collect()) == ["january", "march"]
+    merged = ingest._merged(current, late).collect()
+    assert sorted(r.source for r in merged) == ["january", "march"]
 
 
 def test_dedupe_keeps_page_ids_and_bonus_rows(spark, odd, scratch):
@@ -275,17 +276,88 @@ def test_export_replaces_only_leagues_of_the_run(spark, odd, scratch):
 
 
 def test_upsert_rewrites_only_touched_seasons(spark, odd, scratch):
-    ingest.upsert_games_by_match_key(spark, odd, scratch)
-    path = os.path.join(scratch, "games_by_key")
-    snap = {d: sorted(os.listdir(os.path.join(path, d))) for d in os.listdir(path)
-            if d.startswith("season_nb=")}
-    pages_seasons = {f"season_nb={r.season_nb}" for r in
-                     S.match_pages(spark, odd).select("season_nb").distinct().collect()}
-    ingest.upsert_games_by_match_key(spark, odd, scratch)
-    for d, files in snap.items():
-        now = sorted(os.listdir(os.path.join(path, d)))
-        if d not in pages_seasons:
-            assert now == files
+    first, second = _page_batches(odd, scratch)
+    out = os.path.join(scratch, "store")
+    ingest.upsert_games_by_match_key(spark, first, out)
+    commits = os.path.join(out, "by_key", "commits")
+    before = set(os.listdir(commits))
+    ingest.upsert_games_by_match_key(spark, second, out)
+    run, = set(os.listdir(commits)) - before
+    touched = {f"season_nb={r.season_nb}" for r in
+               X.ingest_rows(S.match_pages(spark, second)).select("season_nb").distinct().collect()}
+    for table in ("games_by_key", "bonus_by_key"):
+        found = os.listdir(os.path.join(commits, run, f"table={table}"))
+        assert {d for d in found if d.startswith("season_nb=")} == touched
+
+
+def test_upsert_stopped_at_every_write(spark, odd, scratch, monkeypatch):
+    first, second = _page_batches(odd, scratch)
+    whole, out, stops = os.path.join(scratch, "whole"), os.path.join(scratch, "store"), 0
+    for folder in (first, second):
+        want = _rows(ingest.upsert_games_by_match_key(spark, folder, whole))
+    left = [0]
+    for name in ("append", "rename"):
+        monkeypatch.setattr(store, name, _stopping(getattr(store, name), left))
+    for folder in (first, second):
+        for allowed in range(20):
+            left[0] = allowed
+            try:
+                got = _rows(ingest.upsert_games_by_match_key(spark, folder, out))
+                break
+            except InterruptedError:
+                stops += 1
+    assert got == want and stops >= 6
+
+
+def test_compacted_store_has_the_same_rows(spark, odd, scratch):
+    first, second = _page_batches(odd, scratch)
+    out = os.path.join(scratch, "store")
+    for folder in (first, second):
+        ingest.append_history(spark, folder, out)
+    read = lambda: [_rows(table(spark, out)) for table in (store.read_games, store.read_bonus,
+                                                          store.read_quarantine)]
+    want = read()
+    store.compact(spark, out)
+    assert read() == want
+    assert store.generation(spark, out) == 1
+    ingest.append_history(spark, second, out)
+    assert read() == want
+
+
+def test_a_rewrite_never_hides_a_commit_made_meanwhile(spark, scratch, monkeypatch):
+    rows = spark.createDataFrame([(1, "url", "reason", "detail")],
+                                 "page_id long, url string, reason string, detail string")
+    store.commit(spark, scratch, "one", quarantine=rows)
+    append = store.append
+
+    def meanwhile(*args):
+        append(*args)
+        monkeypatch.setattr(store, "append", append)
+        store.commit(spark, scratch, "two", quarantine=rows)
+
+    monkeypatch.setattr(store, "append", meanwhile)
+    with pytest.raises(RuntimeError, match="changed during"):
+        store.compact(spark, scratch)
+    assert store.read_quarantine(spark, scratch).count() == 2
+
+
+def test_a_batch_reads_only_stored_ids_in_its_range(spark, odd, scratch):
+    ingest.append_history(spark, odd, scratch)
+    batch = spark.createDataFrame([(7,), (9,)], "page_id long")
+    known = store.committed_pages(spark, scratch, batch)
+    plan = known._jdf.queryExecution().toString()
+    assert "GreaterThanOrEqual(page_id,7)" in plan and "LessThanOrEqual(page_id,9)" in plan
+
+
+def test_only_chosen_weeks_are_parsed(spark, odd, scratch):
+    pages, leagues = S.match_pages(spark, odd), S.leagues(spark, odd)
+    one = leagues.where("nb_players in (4, 6, 8, 10)").limit(1).withColumn(
+        "matchweeks", F.array(F.lit(3).cast("long")))
+    every = one.withColumn("matchweeks", F.lit(None).cast("array<bigint>"))
+    for chosen in (one, every, leagues):
+        want = _rows(L.select_pages(pages, chosen, True), ["page_id"])
+        likely = _rows(L.likely_pages(pages, chosen), ["page_id"])
+        assert set(want) <= set(likely) and len(likely) == len(set(likely)) <= len(want) + 2
 
 
 def test_page_jobs_run_from_a_stored_parse(spark, odd, scratch):

@@ -150,3 +150,23 @@ def title_odds_division(matches: pd.DataFrame) -> pd.DataFrame:
         **{c: first[c] for c in KEY}, "team_id": teams, "points": points.astype(int),
         "to_play": to_play, "expected_points": expected,
         "title_odds": (leads / leads.sum(axis=0)).mean(axis=1)})
+
+
+def settle_weeks(fixtures: pd.DataFrame) -> pd.DataFrame:
+    """One division's lost fixtures, each with the weeks left to it (``weeks``).
+
+    In each round every open fixture with one week takes that week from all other open
+    fixtures that share a team with it.
+    """
+    weeks = [set(map(int, w)) for w in fixtures["weeks"]]
+    teams = [{h, v} for h, v in zip(fixtures["h_teamid"], fixtures["v_teamid"], strict=True)]
+    still = [i for i, is_open in enumerate(fixtures["open"]) if is_open]
+    changed = True
+    while changed:
+        single = [(i, next(iter(weeks[i]))) for i in still if len(weeks[i]) == 1]
+        taken = [(j, week) for i, week in single for j in still
+                 if i != j and week in weeks[j] and teams[i] & teams[j]]
+        for j, week in taken:
+            weeks[j].discard(week)
+        changed = bool(taken)
+    return fixtures.assign(weeks=[sorted(w) for w in weeks])

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from touchline import schemas
+from touchline.functions.filters import mark_likely
 from touchline.operators import bonuses as B
 from touchline.operators.history import division_sizes
 
@@ -64,6 +65,15 @@ def select_pages(pages: DataFrame, leagues: DataFrame, check_size: bool = False)
     return p.join(cw, cond, "left_semi")
 
 
+def likely_pages(pages: DataFrame, leagues: DataFrame) -> DataFrame:
+    """The pages of chosen weeks and few others, found before any page is parsed or moved."""
+    asked = config_weeks(leagues, check_size=True).withColumnRenamed("week", "game_season_nb")
+    every = asked.where(F.col("game_season_nb").isNull())
+    marked = mark_likely(pages, asked, [*schemas.DIVISION_KEY, "game_season_nb"], "week_asked")
+    marked = mark_likely(marked, every, schemas.DIVISION_KEY, "season_asked")
+    return marked.where(F.col("week_asked") | F.col("season_asked")).select(pages.columns)
+
+
 def expected_fixture_slots(leagues: DataFrame) -> DataFrame:
     rows = leagues.where(B.size_ok()).select(*CONFIG_COLS).distinct()
     weeks = F.coalesce(F.array_distinct("matchweeks"),

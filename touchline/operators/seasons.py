@@ -91,6 +91,83 @@ def scout_coming_fixtures(cards: DataFrame, leagues: DataFrame, allowances: Data
                       "v_cards", "v_unknown")
 
 
+def card_survival(cards: DataFrame, leagues: DataFrame, allowances: DataFrame) -> DataFrame:
+    """Per league size, card and week: the chance that a team hasn't played the card yet.
+
+    ``cards`` comes from ``known_cards``. A team is followed from week 1 until just before the
+    first week without a match or with unknown cards, so a season that is still running counts
+    as far as it is known (the Kaplan-Meier estimate). All steps after the first two run on a
+    few hundred rows.
+    """
+    team = [*schemas.DIVISION_KEY, "team_id"]
+    weeks = cards.select(*schemas.DIVISION_KEY, "game_season_nb", "unknown", F.inline(F.array(*[
+        F.struct(F.col(f"{side}_teamid").alias("team_id"),
+                 *[F.col(f"{side}_{b}").alias(b) for b in schemas.QUERIED_BONUSES])
+        for side in ("h", "v")]))).groupBy(*team, "game_season_nb").agg(
+            F.max("unknown").alias("unknown"), *[F.sum(b).alias(b) for b in schemas.QUERIED_BONUSES])
+    so_far = Window.partitionBy(*team).orderBy("game_season_nb")
+    gap = F.col("unknown") | (F.col("game_season_nb") != F.row_number().over(so_far))
+    followed = weeks.where(F.col("game_season_nb") >= 1).withColumn("gap", gap) \
+        .withColumn("gap", F.max("gap").over(so_far)).where(~F.col("gap"))
+    teams = followed.groupBy(*team).agg(F.max("game_season_nb").alias("last"), *[
+        F.min(F.when(F.col(b) > 0, F.col("game_season_nb"))).alias(b) for b in schemas.QUERIED_BONUSES])
+    # a team is at risk until it plays the card or isn't followed any more
+    ends = teams.join(division_sizes(leagues), schemas.DIVISION_KEY).select(
+        "nb_players", "last", F.inline(F.array(*[
+            F.struct(F.lit(b).alias("bonus"), F.col(b).alias("played")) for b in schemas.QUERIED_BONUSES]))) \
+        .groupBy("nb_players", "bonus", F.coalesce("played", "last").alias("end")).agg(
+            F.count(F.lit(1)).alias("teams"), F.count("played").alias("first_played"),
+            F.max("last").alias("last"))
+    last = ends.groupBy("nb_players").agg(F.max("last").alias("last"))
+    grid = allowances.select("nb_players", "bonus").distinct().join(last, "nb_players").select(
+        "nb_players", "bonus", F.explode(F.sequence(F.lit(1).cast("bigint"), "last")).alias("week"))
+    card = Window.partitionBy("nb_players", "bonus")
+    later = card.orderBy(F.desc("week"))
+    counts = grid.join(ends.drop("last").withColumnRenamed("end", "week"),
+                       ["nb_players", "bonus", "week"], "left") \
+        .withColumn("at_risk", F.sum(F.coalesce("teams", F.lit(0))).over(later)) \
+        .withColumn("first_played", F.coalesce("first_played", F.lit(0)))
+    kept = F.when(F.col("at_risk") > 0, 1 - F.col("first_played") / F.col("at_risk")).otherwise(1.0)
+    held = F.aggregate(F.collect_list(kept).over(card.orderBy("week")), F.lit(1.0), lambda a, x: a * x)
+    return counts.select("nb_players", "bonus", "week", "at_risk", "first_played",
+                         held.alias("still_held"))
+
+
+def weeks_from_fixtures(pages: DataFrame, matches: DataFrame) -> DataFrame:
+    """The matchweek of pages that lost it, from the rule that a team plays once a week.
+
+    ``matches`` comes from ``known_matches``. A fixture that is known has its known weeks. Any
+    other can only lie in weeks of its division in which neither team has a match; fixtures
+    with one such week then take it from others of their teams, until nothing changes.
+    """
+    fixture = [*schemas.DIVISION_KEY, "h_teamid", "v_teamid"]
+    lost = P.with_keys(P.with_validation(
+        P.page_rows(pages.where(F.col("game_season_nb").isNull()), P.FULL_CONTEXT), False)
+        .where(F.col("reason").isNull())).select("page_id", *fixture)
+    fixtures = lost.select(*fixture).distinct()
+    near = matches.join(fixtures.select(*schemas.DIVISION_KEY).distinct(), schemas.DIVISION_KEY,
+                        "left_semi")
+    known = near.groupBy(*fixture).agg(
+        F.array_sort(F.collect_set("game_season_nb")).alias("known"))
+    busy = near.select(*schemas.DIVISION_KEY, "game_season_nb", F.explode(
+        F.array("h_teamid", "v_teamid")).alias("team")) \
+        .groupBy(*schemas.DIVISION_KEY, "team").agg(F.collect_set("game_season_nb").alias("busy"))
+    every = near.groupBy(*schemas.DIVISION_KEY).agg(F.collect_set("game_season_nb").alias("every"))
+    none = F.array().cast("array<bigint>")
+    open_ = fixtures.join(known, fixture, "left").join(every, schemas.DIVISION_KEY, "left")
+    for side in ("h", "v"):
+        open_ = open_.join(busy.withColumnsRenamed({"team": f"{side}_teamid", "busy": f"{side}_busy"}),
+                           [*schemas.DIVISION_KEY, f"{side}_teamid"], "left")
+    free = F.array_except(F.coalesce("every", none), F.concat(F.coalesce("h_busy", none),
+                                                              F.coalesce("v_busy", none)))
+    weeks = open_.select(*fixture, F.col("known").isNull().alias("open"),
+                         F.coalesce("known", F.array_sort(free)).alias("weeks"))
+    # a division's fixtures are few by the rules of the game
+    settled = weeks.groupBy(*schemas.DIVISION_KEY).applyInPandas(R.settle_weeks, weeks.schema)
+    week = F.when(F.size("weeks") == 1, F.get("weeks", 0))
+    return lost.join(settled, fixture).select("page_id", *fixture, "weeks", week.alias("matchweek"))
+
+
 def _points(goals_for, goals_against):
     return F.when(goals_for > goals_against, 3).when(goals_for == goals_against, 1).otherwise(0)
 

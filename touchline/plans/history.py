@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from touchline import schemas
 from touchline.operators import history as H
 from touchline.operators import leagues as L
+from touchline.operators import names as N
 from touchline.operators import pages as P
 from touchline.session import fresh_store
 from touchline.sources import tables as S
@@ -150,3 +151,9 @@ def matchweek_progress(spark, tables_dir):
     valid = P.valid_pages_with_keys(S.match_pages(spark, tables_dir))
     return L.matchweek_progress(S.leagues(spark, tables_dir), valid,
                                 S.games_history(spark, tables_dir))
+
+
+def match_names_to_teams(spark: SparkSession, tables_dir: str, max_edits: int = 2) -> DataFrame:
+    """The team that each manager's request means, names being typed from memory."""
+    return N.match_names_to_teams(S.read_table(spark, tables_dir, "team_requests"),
+                                  S.teams(spark, tables_dir), max_edits)

@@ -65,7 +65,7 @@ def commit_staged(spark: SparkSession, staged: DataFrame, store_dir: str) -> Dat
     Pages that an earlier commit holds are left out, so a batch can be given again after a
     stop. Returns the games rows of all ingestible pages of the batch.
     """
-    new = staged.join(store.committed_pages(spark, store_dir), "page_id", "left_anti")
+    new = staged.join(store.committed_pages(spark, store_dir, staged), "page_id", "left_anti")
     ok = new.where(F.col("reason").isNull())
     store.commit(
         spark, store_dir, f"pages-{uuid.uuid4().hex[:12]}",
@@ -118,7 +118,7 @@ def ingest_league_matchweeks(spark: SparkSession, tables_dir: str,
     checked.where(~F.col("valid")).write.mode("append").parquet(
         os.path.join(store_dir, "league_quarantine"))
     _, staged = ingest_pages(
-        spark, S.match_pages(spark, tables_dir), store_dir,
+        spark, L.likely_pages(S.match_pages(spark, tables_dir), leagues), store_dir,
         choose=lambda rows: written(L.select_pages(rows, leagues, check_size=True), "chosen_pages"))
     return staged.groupBy(*schemas.DIVISION_KEY).agg(
         F.array_sort(F.collect_set(F.when(F.col("reason").isNull(), F.col("game_season_nb"))))
@@ -139,7 +139,7 @@ def append_history(spark: SparkSession, tables_dir: str,
 
 def resume_ingest_after_stop(spark: SparkSession, tables_dir: str,
                              store_dir: str | None = None) -> DataFrame:
-    """Ingest the pages that no earlier run has committed; returns all stored page rows.
+    """Ingest the pages that no earlier run has committed; returns the batch's rows as stored.
 
     History and pages are committed by one rename each, so a run can stop anywhere and be
     started again, with the same pages or with more, and every row is stored once.
@@ -147,8 +147,10 @@ def resume_ingest_after_stop(spark: SparkSession, tables_dir: str,
     store_dir = store_dir or fresh_store(spark, "resume_ingest")
     store.import_history(spark, store_dir, S.games_history(spark, tables_dir),
                          S.bonus_history(spark, tables_dir))
-    ingest_pages(spark, S.match_pages(spark, tables_dir), store_dir)
-    games = store.read_games(spark, store_dir).where(F.col("page_id").isNotNull())
+    batch, _ = ingest_pages(spark, S.match_pages(spark, tables_dir), store_dir)
+    low, high = batch.agg(F.min("page_id"), F.max("page_id")).first()
+    games = store.read_games(spark, store_dir).where(F.col("page_id").between(low, high)) \
+        .join(batch.select("page_id"), "page_id", "left_semi")
     return games.select("page_id", "match_id", "h_teamid", "v_teamid", "h_total_goals",
                         "v_total_goals", "game_season_nb")
 
@@ -242,27 +244,19 @@ KEYED_GAMES = [*schemas.MATCH_KEY, "match_id", "page_id", "fetched_at", "h_total
 KEYED_BONUS = [*schemas.MATCH_KEY, "match_id", "page_id", "fetched_at", *schemas.BONUS_COLUMNS]
 
 
-def _merge_into(spark: SparkSession, current: DataFrame, incoming: DataFrame, path: str) -> None:
-    """Replace the season partitions ``incoming`` touches with the merged rows.
+def _keyed_store(spark: SparkSession, store_dir: str | None) -> str:
+    """The keyed tables' own folder: their rewrites must not replace the appended tables."""
+    return os.path.join(store_dir or fresh_store(spark, "upsert"), "by_key")
 
-    Per match key the row with the latest (fetched_at, page_id) stays, stored or incoming;
-    history rows have no fetch time and give way to any page. The merge is staged first
-    because a table cannot be overwritten while it is read.
-    """
-    seasons = incoming.select("season_nb").distinct()
-    touched = current.join(seasons, "season_nb", "left_semi")
-    merged = P.latest_per_match_key(touched.unionByName(incoming))
-    staging = f"{path}.merge-{uuid.uuid4().hex[:8]}"
-    merged.write.mode("errorifexists").partitionBy("season_nb").parquet(staging)
-    spark.read.schema(merged.schema).parquet(staging).write.mode("overwrite") \
-        .option("partitionOverwriteMode", "dynamic").partitionBy("season_nb").parquet(path)
-    store.delete_own(spark, staging)
 
+def _merged(current: DataFrame, incoming: DataFrame) -> DataFrame:
+    """The rows of the seasons that ``incoming`` touches, one for each match key.
 
-def _read_keyed(spark: SparkSession, path: str, like: DataFrame) -> DataFrame:
-    if store.exists(spark, path):
-        return spark.read.schema(like.schema).parquet(path).select(*like.columns)
-    return spark.createDataFrame([], like.schema)
+    The row with the latest (fetched_at, page_id) stays, stored or incoming; history rows
+    have no fetch time and give way to any page.
+    """
+    touched = current.join(incoming.select("season_nb").distinct(), "season_nb", "left_semi")
+    return P.latest_per_match_key(touched.unionByName(incoming))
 
 
 def _latest_page_rows(spark: SparkSession, tables_dir: str, store_dir: str) -> DataFrame:
@@ -275,36 +269,37 @@ def upsert_games_by_match_key(spark: SparkSession, tables_dir: str,
                               store_dir: str | None = None) -> DataFrame:
     """Merge ingested pages into a games table keyed by match key (latest fetch wins).
 
-    The keyed table starts from the history with copies collapsed; only the
-    season partitions the new pages touch are rewritten, and the keyed bonus
-    table is merged on the same key in the same run. Rerunning changes nothing.
+    The keyed table starts from the history with copies collapsed. Later runs write only the
+    seasons that their pages touch, games and bonus rows in one commit: a run can stop
+    anywhere, and rerunning changes nothing.
     """
-    store_dir = store_dir or fresh_store(spark, "upsert")
-    games_path = os.path.join(store_dir, "games_by_key")
-    bonus_path = os.path.join(store_dir, "bonus_by_key")
+    store_dir = _keyed_store(spark, store_dir)
     latest = _latest_page_rows(spark, tables_dir, store_dir)
     incoming = latest.withColumn("source", F.lit("page")).select(*KEYED_GAMES)
-    if not store.exists(spark, games_path):
-        hist = H.dedupe_stored_history(S.games_history(spark, tables_dir)).select(
+    bonus_in = latest.select(*KEYED_BONUS)
+    if not store.committed(spark, store_dir, "keyed-history"):
+        history = H.dedupe_stored_history(S.games_history(spark, tables_dir)).select(
             *schemas.MATCH_KEY, "match_id", F.lit(None).cast("bigint").alias("page_id"),
             F.lit(None).cast("timestamp").alias("fetched_at"),
             *[c for c in KEYED_GAMES if c.startswith(("h_", "v_")) and c not in
               ("h_teamid", "v_teamid")], F.lit("history").alias("source"))
-        hist.write.partitionBy("season_nb").parquet(games_path)
-    _merge_into(spark, _read_keyed(spark, games_path, incoming), incoming, games_path)
-    bonus_in = latest.select(*KEYED_BONUS)
-    _merge_into(spark, _read_keyed(spark, bonus_path, bonus_in), bonus_in, bonus_path)
-    out = _read_keyed(spark, games_path, incoming)
+        store.commit(spark, store_dir, "keyed-history", rewrite=True, games_by_key=history)
+    games = store.read_seasons(spark, store_dir, "games_by_key", incoming.schema)
+    bonus = store.read_seasons(spark, store_dir, "bonus_by_key", bonus_in.schema)
+    store.commit(spark, store_dir, f"keyed-{uuid.uuid4().hex[:12]}", rewrite=True,
+                 games_by_key=_merged(games, incoming), bonus_by_key=_merged(bonus, bonus_in))
+    out = store.read_seasons(spark, store_dir, "games_by_key", incoming.schema)
     return out.select(*schemas.MATCH_KEY, "match_id", "h_total_goals", "v_total_goals", "source")
 
 
 def upsert_bonus_by_match_key(spark: SparkSession, tables_dir: str,
                               store_dir: str | None = None) -> DataFrame:
     """Merge the latest bonus row of every match key into a keyed bonus table."""
-    store_dir = store_dir or fresh_store(spark, "upsert_bonus")
-    bonus_path = os.path.join(store_dir, "bonus_by_key")
+    store_dir = _keyed_store(spark, store_dir)
     bonus_in = _latest_page_rows(spark, tables_dir, store_dir).select(*KEYED_BONUS)
-    _merge_into(spark, _read_keyed(spark, bonus_path, bonus_in), bonus_in, bonus_path)
-    out = _read_keyed(spark, bonus_path, bonus_in)
+    bonus = store.read_seasons(spark, store_dir, "bonus_by_key", bonus_in.schema)
+    store.commit(spark, store_dir, f"keyed-{uuid.uuid4().hex[:12]}", rewrite=True,
+                 bonus_by_key=_merged(bonus, bonus_in))
+    out = store.read_seasons(spark, store_dir, "bonus_by_key", bonus_in.schema)
     return out.select(*schemas.MATCH_KEY, "page_id", "h_ubereats", "v_ubereats", "h_valise",
                       "v_valise")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import uuid
+from itertools import combinations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -13,7 +14,10 @@ from touchline.functions import columns as C
 from touchline.functions.filters import likely_rows
 from touchline.operators import extract as X
 from touchline.operators import pages as P
+from touchline.operators import reach as R
+from touchline.operators import versions as V
 from touchline.session import fresh_store
+from touchline.sources import store
 from touchline.sources import tables as S
 
 
@@ -240,6 +244,46 @@ def bonus_usage_by_matchweek(spark, tables_dir):
     return agg.where(F.col("cards") > 0)
 
 
+def card_usage_all_levels(spark, tables_dir):
+    """Cards played by league, season, division and week, with the totals of every subset of them."""
+    valid = P.valid_pages_with_keys(S.match_pages(spark, tables_dir), P.FULL_CONTEXT)
+    rows = P.latest_per_match_key(valid.select(
+        *schemas.MATCH_KEY, "page_id", "fetched_at", *P.bonus_counter_columns()))
+    cards = rows.select(*schemas.MATCH_KEY, F.inline(F.array(*[
+        F.struct(F.lit(c).alias("bonus"), F.col(f"h_{c}").alias("h"), F.col(f"v_{c}").alias("v"))
+        for c in schemas.STORED_COUNTERS]))).where(F.col("h") + F.col("v") > 0)
+    # one row for each side that played the card; the first of a match's rows counts the match
+    sides = cards.select("*", F.inline(F.array(*[
+        F.struct(F.col(f"{side}_teamid").alias("team_id"), F.col(side).alias("cards"),
+                 first.cast("int").alias("match"))
+        for side, first in (("h", F.col("h") > 0), ("v", F.col("h") == 0))]))).where(F.col("cards") > 0)
+    keys = [*schemas.DIVISION_KEY, "game_season_nb"]
+    levels = [[*level, "bonus"] for n in range(5) for level in combinations(keys, n)]
+    return sides.groupingSets(levels, *keys, "bonus").agg(
+        F.sum("cards").alias("cards"), F.sum("match").alias("matches"),
+        F.count_distinct("team_id").alias("teams"))
+
+
+def result_versions(spark, tables_dir):
+    """Every version of every match's result, with the time during which it was on record."""
+    return V.result_versions(S.match_pages(spark, tables_dir),
+                             S.read_table(spark, tables_dir, "corrected_pages"))
+
+
+def reach_by_period(spark, tables_dir, store_dir: str | None = None):
+    """Distinct managers and scorers of every period of months, from a stored summary a month.
+
+    Only pages of months without a summary are read, so leave out a month that isn't over.
+    """
+    store_dir = store_dir or fresh_store(spark, "reach")
+    schema = spark.createDataFrame([], R.SUMMARIES).schema
+    known = [r.month for r in store.read_committed(spark, store_dir, "months", schema)
+             .select("month").collect()]  # one row a month
+    pages = S.match_pages(spark, tables_dir).where(~R.month_of().isin(known))
+    store.commit(spark, store_dir, f"months-{uuid.uuid4().hex[:12]}", months=R.month_summaries(pages))
+    return R.reach_by_period(store.read_committed(spark, store_dir, "months", schema))
+
+
 def bonus_result_effect(spark, tables_dir):
     """Win, draw and loss rates of sides that played each card, and of sides that played none."""
     valid = P.valid_pages_with_keys(S.match_pages(spark, tables_dir), P.FULL_CONTEXT)

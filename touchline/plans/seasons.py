@@ -40,3 +40,16 @@ def manager_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     directory = X.team_directory(pages)
     matches = N.known_matches(pages, S.games_history(spark, tables_dir))
     return N.manager_records(matches, directory, R.franchise_links(directory))
+
+
+def card_survival(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The chance that a card is still unplayed after each week, by league size."""
+    cards = staged(N.known_cards(S.match_pages(spark, tables_dir), S.games_history(spark, tables_dir),
+                                 S.bonus_history(spark, tables_dir)), "known_cards")
+    return N.card_survival(cards, S.leagues(spark, tables_dir), S.allowances(spark, tables_dir))
+
+
+def weeks_from_fixtures(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The matchweek of pages that lost it, from the weeks in which their teams have no match."""
+    matches = staged(_known_matches(spark, tables_dir), "known_matches")
+    return N.weeks_from_fixtures(S.match_pages(spark, tables_dir), matches)

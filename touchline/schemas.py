@@ -91,6 +91,8 @@ LEAGUES = _fields(
     "matchweeks array<long>")
 TEAMS = _fields("team_id string, nb_players int")
 ALLOWANCES = _fields("nb_players int, bonus string, allowance long")
+TEAM_REQUESTS = _fields(
+    "request_id long, asked_at timestamp, league_id string, season_nb long, team_name string")
 CRAWLED_PAGES = _fields("page_id long, url string, html string")
 
 GAMES_COUNTERS = ["total_goals", "awarded_goals", "real_goals", "own_goals", "red_cards"]
@@ -105,9 +107,11 @@ GAMES_COLUMNS = [f.name for f in GAMES_HISTORY.fields]
 
 TABLE_SCHEMAS = {
     "match_pages": MATCH_PAGES,
+    "corrected_pages": MATCH_PAGES,
     "results_pages": RESULTS_PAGES,
     "leagues": LEAGUES,
     "teams": TEAMS,
+    "team_requests": TEAM_REQUESTS,
     "allowances": ALLOWANCES,
     "games_history": GAMES_HISTORY,
     "bonus_history": BONUS_HISTORY,

@@ -55,13 +55,6 @@ def rename(spark: SparkSession, src: str, dst: str) -> None:
         raise OSError(f"could not move {src} to {dst}")
 
 
-def delete_own(spark: SparkSession, path: str) -> None:
-    """Delete a folder this run created itself (never one passed in by a caller)."""
-    fs, p = _fs(spark, path)
-    if fs.exists(p):
-        fs.delete(p, True)
-
-
 def list_dirs(spark: SparkSession, path: str) -> list:
     fs, p = _fs(spark, path)
     if not fs.exists(p):
@@ -83,16 +76,21 @@ def commit(spark: SparkSession, store_dir: str, run: str, rewrite: bool = False,
            **tables: DataFrame) -> None:
     """Write ``tables`` together and make them visible in one step.
 
-    With ``rewrite`` they replace everything stored so far. What they replace stays on disk.
-    A run that is committed already is left as it is.
+    With ``rewrite`` they replace everything stored so far, or for ``read_seasons`` the
+    seasons that they hold. What they replace stays on disk. A rewrite fails if another run
+    commits while it is written, as it doesn't have that run's rows. A run that is committed
+    already is left as it is.
     """
     if committed(spark, store_dir, run):
         return
+    before = list_dirs(spark, os.path.join(store_dir, COMMITS))
     number = generation(spark, store_dir) + int(rewrite)
     incoming = os.path.join(store_dir, "_incoming", f"{run}-{uuid.uuid4().hex[:8]}")
     for table, rows in tables.items():
         append(rows, os.path.join(incoming, f"table={table}"),
                ("season_nb",) if "season_nb" in rows.columns else ())
+    if rewrite and list_dirs(spark, os.path.join(store_dir, COMMITS)) != before:
+        raise RuntimeError(f"{store_dir} changed during the rewrite; run it again")
     rename(spark, incoming, os.path.join(store_dir, COMMITS, f"run=g{number:06d}-{run}"))
 
 
@@ -107,6 +105,30 @@ def read_committed(spark: SparkSession, store_dir: str, table: str, schema) -> D
         *schema.fieldNames())
 
 
+def read_seasons(spark: SparkSession, store_dir: str, table: str, schema) -> DataFrame:
+    """A table stored season by season: of each season the rows of its last commit."""
+    base, latest = os.path.join(store_dir, COMMITS), {}
+    for run in sorted(list_dirs(spark, base)):
+        folder = os.path.join(base, run, f"table={table}")
+        latest |= {season: os.path.join(folder, season) for season in list_dirs(spark, folder)}
+    if not latest:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).option("basePath", base).parquet(*latest.values()).select(
+        *schema.fieldNames())
+
+
+def compact(spark: SparkSession, store_dir: str) -> None:
+    """Fold the files of all commits into one commit; readers keep working all the while."""
+    base = os.path.join(store_dir, COMMITS)
+    runs = [n for n in list_dirs(spark, base) if int(n[5:11]) == generation(spark, store_dir)]
+    tables = {t[6:] for run in runs for t in list_dirs(spark, os.path.join(base, run))}
+    commit(spark, store_dir, f"compact-{uuid.uuid4().hex[:12]}", rewrite=True, **{
+        t: spark.read.option("basePath", base).option("mergeSchema", "true").parquet(
+            *[os.path.join(base, run, f"table={t}") for run in runs
+              if exists(spark, os.path.join(base, run, f"table={t}"))]).drop("run", "table")
+        for t in sorted(tables)})
+
+
 def append(df: DataFrame, path: str, partition_by=("season_nb",)) -> None:
     """Add files to a table folder; existing files are never touched.
 
@@ -174,7 +196,13 @@ def read_quarantine(spark: SparkSession, store_dir: str) -> DataFrame:
     return read_committed(spark, store_dir, QUARANTINE, schema)
 
 
-def committed_pages(spark: SparkSession, store_dir: str) -> DataFrame:
-    """page_id of every page that an earlier run stored or rejected."""
+def committed_pages(spark: SparkSession, store_dir: str, batch: DataFrame) -> DataFrame:
+    """page_id of the pages that an earlier run stored or rejected, as far as ``batch`` needs them.
+
+    Only ids between the batch's smallest and largest are read. Ids rise with time, so most
+    files of a large store are skipped by their statistics.
+    """
+    low, high = batch.agg(F.min("page_id"), F.max("page_id")).first()
     return read_games(spark, store_dir).select("page_id").unionByName(
-        read_quarantine(spark, store_dir).select("page_id")).where(F.col("page_id").isNotNull())
+        read_quarantine(spark, store_dir).select("page_id")) \
+        .where(F.col("page_id").between(low, high))
