@@ -314,7 +314,7 @@ def test_compacted_store_has_the_same_rows(spark, odd, scratch):
     out = os.path.join(scratch, "store")
     for folder in (first, second):
         ingest.append_history(spark, folder, out)
-    read = lambda: [_rows(table(spark, out)) for table in (store.read_games, store.read_bonus,
+    read = lambda: [sorted(map(repr, table(spark, out).collect())) for table in (store.read_games, store.read_bonus,
                                                           store.read_quarantine)]
     want = read()
     store.compact(spark, out)
