@@ -25,6 +25,20 @@ def test_stages_keep_columns_and_take_effect(spark):
     assert all(len(np.frombuffer(r.ids, "<u4")) > 80 for r in seen[4].collect())
 
 
+def test_columns_and_repeated_rows(spark):
+    text = " ".join(f"word{i}" for i in range(90))
+    docs = spark.createDataFrame(
+        [(1, text, "s", "a", 7), (1, text, "s", "b", 7), (2, text + " x", "s", "c", 7),
+         (3, text.upper()[::-1], "s", "d", 7), (None, text[::-1], "s", "e", 7)],
+        "doc_id long, text string, source string, lines string, mix int")
+    stages = dict(P.STAGES)
+    assert sorted(r.lines for r in stages["line dedup"](spark, docs, None).collect()) == list("abcde")
+    left = stages["near-duplicates"](spark, docs, None)
+    assert left.columns == docs.columns and sorted(r.lines for r in left.collect()) == ["a", "d", "e"]
+    mixed = stages["source mix"](spark, docs, None)
+    assert mixed.columns == docs.columns and {r.mix for r in mixed.collect()} == {7}
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string, lang string, source string, n_chars long")
     for _, stage in P.STAGES:

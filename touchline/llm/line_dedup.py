@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from touchline.functions.filters import mark_likely
 from touchline.llm.texts import as_bytes, chunks
 from touchline.session import staged
 from touchline.sources.tables import read_table
@@ -192,8 +193,13 @@ def drop_shared_lines(docs: DataFrame, filter_bits: int = FILTER_BITS) -> DataFr
     packed = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), as_bytes().alias("text"),
                          F.struct(*[c for c in docs.columns if c not in ("text", "lines")])
                          .alias("row"))
-    joined = packed.join(drops.withColumnRenamed("doc_id", "id"),
-                         F.col("doc_id").eqNullSafe(F.col("id")), "left")
+    drops = staged(drops.withColumnRenamed("doc_id", "id"), "lines_to_drop")
+    # texts that lose no line stay where they are
+    marked = mark_likely(packed, drops.select(F.col("id").alias("doc_id")), ["doc_id"], "loses")
+    joined = marked.where("loses").join(drops, F.col("doc_id").eqNullSafe(F.col("id")), "left") \
+        .select("row", "text", "keys") \
+        .unionByName(marked.where("not loses").select(
+            "row", "text", F.lit(None).cast("array<binary>").alias("keys")))
     cut = joined.select("row", without_lines("text", "keys").alias("cut"))
     return cut.select(*[F.col("cut.text") if c == "text" else F.col("row")[c].alias(c)
                         for c in docs.columns if c != "lines"],
