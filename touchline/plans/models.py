@@ -26,7 +26,7 @@ def franchise_links(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def predict_match_outcome(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Home win / draw / away win forecasts for each division's last stored week."""
+    """Home win / draw / away win forecasts for every fixture still to come."""
     return ML.predict_match_outcome(S.games_history(spark, tables_dir),
                                     S.bonus_history(spark, tables_dir))
 
