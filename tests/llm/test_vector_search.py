@@ -53,3 +53,16 @@ def test_few_and_no_rows(spark):
         (0, 1, 1, 2 * 1024 * 1024)]
     none = few.where("vec_id > 9")
     assert V.nearest_vectors(none, none).collect() == []
+
+
+def test_products_that_cancel_out(monkeypatch):
+    monkeypatch.setattr(V, "LEAF_ROWS", 1)
+    rng = np.random.default_rng(8)
+    for _ in range(40):
+        rows = np.floor(rng.normal(size=(60, 8)) * 1e5 * 1024)
+        query = np.floor(rng.normal(size=8) * 1e5 * 1024)
+        rows[:, 0] = np.floor(-(rows[:, 1:] @ query[1:]) / query[0])  # all products are near 0
+        best = V.Best(-1, 3, -np.inf)
+        V.search(V.grow(np.arange(60), rows), query[None], [best])
+        scores = [sum(int(a) * int(b) for a, b in zip(r, query)) for r in rows]
+        assert best.ids.tolist() == sorted(range(60), key=lambda i: (-scores[i], i))[:3]

@@ -121,7 +121,9 @@ def search(tree: dict, queries: np.ndarray, best: list[Best]) -> None:
     # a box reaches its largest product at its upper side where the query is positive
     bounds = (np.maximum(queries, 0) @ fill(tree["high"]).T
               + np.minimum(queries, 0) @ fill(tree["low"]).T)
-    bounds += 1e-9 * np.abs(bounds)  # for rounding beyond 2^53
+    # large products can cancel out, but their rounding beyond 2^53 stays
+    bounds += 1e-9 * (np.abs(queries) @ np.maximum(np.abs(fill(tree["high"])),
+                                                   np.abs(fill(tree["low"]))).T)
     first, last, child = tree["first"].tolist(), tree["last"].tolist(), tree["child"].tolist()
     for query, bound, own in zip(queries, bounds.tolist(), best, strict=True):
         todo = [(-bound[0], 0)]
