@@ -76,36 +76,34 @@ def division_deltas(key, batches, state):
 
 
 DIVISION = ["league_id", "season_nb", "division"]
-SEEN_DDL = "fetched_us array<bigint>, page_ids array<bigint>, weeks array<bigint>"
-ALERT_DDL = ("league_id string, season_nb bigint, division bigint, page_id bigint, "
-             "game_season_nb bigint, fetched_us bigint, ahead_by bigint")
+PEAKS_DDL = "fetched_us array<bigint>, page_ids array<bigint>, weeks array<bigint>"
+SEEN_DDL = ("league_id string, season_nb bigint, division bigint, page_id bigint, "
+            "game_season_nb bigint, fetched_us bigint, "
+            "peaks array<struct<fetched_us:bigint,page_id:bigint,game_season_nb:bigint>>")
 
 
-def division_alerts(key, batches, state):
-    """Keep a division's (fetch time, page, week) rows; emit its current late pages.
+def division_peaks(key, batches, state):
+    """Pass a division's new pages on and keep the pages that raised its week.
 
-    A page is late when an earlier row (by fetch time, then page id) of the
-    division has a larger week. Rows can arrive out of order, so the whole
-    division is re-judged; the first emitted row (page_id null) marks the
-    division as re-judged even when nothing in it is late.
+    In order of fetch time, then page id, a page is late when a page before it has a larger
+    week. The pages that set a new largest week are enough to tell, whatever arrives later,
+    and there are at most as many as matchweeks. They come out in one row without a page_id.
     """
-    if state.exists:
-        fetched, pages, weeks = (list(x) for x in state.get)
-    else:
-        fetched, pages, weeks = [], [], []
-    for pdf in batches:
-        fetched += [int(x) for x in pdf["fetched_us"]]
-        pages += [int(x) for x in pdf["page_id"]]
-        weeks += [int(x) for x in pdf["game_season_nb"]]
-    state.update((fetched, pages, weeks))
-    order = np.lexsort((np.array(pages), np.array(fetched)))
+    known = list(zip(*state.get)) if state.exists else []
     league, season, division = key
-    out = [[league, season, division, None, None, None, None]]
-    best = None
-    for i in order:
-        if best is not None and best > weeks[i]:
-            out.append([league, season, division, pages[i], weeks[i], fetched[i],
-                        best - weeks[i]])
-        best = weeks[i] if best is None else max(best, weeks[i])
-    yield pd.DataFrame(out, columns=["league_id", "season_nb", "division", "page_id",
-                                     "game_season_nb", "fetched_us", "ahead_by"])
+    out = []
+    for pdf in batches:
+        new = [tuple(map(int, r)) for r in zip(pdf["fetched_us"], pdf["page_id"],
+                                                pdf["game_season_nb"])]
+        out += [[league, season, division, page, week, at, None] for at, page, week in new]
+        peaks = []
+        for row in sorted(known + new):
+            if not peaks or row[2] > peaks[-1][2]:
+                peaks.append(row)
+        known = peaks
+    state.update(tuple([int(r[i]) for r in known] for i in range(3)))
+    out.append([league, season, division, None, None, None,
+                [dict(zip(("fetched_us", "page_id", "game_season_nb"), map(int, r))) for r in known]])
+    columns = ["league_id", "season_nb", "division", "page_id", "game_season_nb", "fetched_us", "peaks"]
+    yield pd.DataFrame(out, columns=columns).astype(
+        {c: "Int64" for c in ("page_id", "game_season_nb", "fetched_us")})

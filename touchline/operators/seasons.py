@@ -36,16 +36,17 @@ def known_matches(pages: DataFrame, games: DataFrame) -> DataFrame:
     return _pages_over_history(saved, dedupe_stored_history(games).select(*schemas.MATCH_KEY, *goals))
 
 
-def known_cards(pages: DataFrame, games: DataFrame, bonus: DataFrame) -> DataFrame:
-    """Match key and tracked card counters of every known match.
+def known_cards(pages: DataFrame, games: DataFrame, bonus: DataFrame,
+                bonuses=schemas.QUERIED_BONUSES) -> DataFrame:
+    """Match key and card counters (by default the tracked ones) of every known match.
 
     ``unknown`` marks history matches without a bonus row that is certainly theirs; they
     count no cards.
     """
-    counters = [f"{side}_{b}" for side in ("h", "v") for b in schemas.QUERIED_BONUSES]
+    counters = [f"{side}_{schemas.COUNTER_SUFFIX[b]}" for side in ("h", "v") for b in bonuses]
     saved = P.valid_pages_with_keys(pages, P.FULL_CONTEXT).select(
         *schemas.MATCH_KEY, "page_id", "fetched_at", F.lit(False).alias("unknown"),
-        *P.bonus_counter_columns(schemas.QUERIED_BONUSES))
+        *P.bonus_counter_columns(bonuses))
     stored = matches_with_cards(games, bonus).select(
         *schemas.MATCH_KEY, (F.col("cards") != "ok").alias("unknown"),
         *[F.coalesce(c, F.lit(0)).alias(c) for c in counters])

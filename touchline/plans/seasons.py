@@ -2,13 +2,20 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from touchline import schemas
 from touchline.operators import extract as X
 from touchline.operators import ratings as R
+from touchline.operators import reconcile as C
 from touchline.operators import seasons as N
+from touchline.operators import sequences as Q
 from touchline.plans.ingest import stage_parsed
-from touchline.session import staged
+from touchline.session import fresh_store, staged
+from touchline.sources import store
 from touchline.sources import tables as S
 
 
@@ -53,3 +60,32 @@ def weeks_from_fixtures(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The matchweek of pages that lost it, from the weeks in which their teams have no match."""
     matches = staged(_known_matches(spark, tables_dir), "known_matches")
     return N.weeks_from_fixtures(S.match_pages(spark, tables_dir), matches)
+
+
+def card_sequences(spark: SparkSession, tables_dir: str, min_share: float = 0.02,
+                   min_teams: int = 3) -> DataFrame:
+    """The orders in which teams tend to play their cards, with the share that follows each."""
+    cards = N.known_cards(S.match_pages(spark, tables_dir), S.games_history(spark, tables_dir),
+                          S.bonus_history(spark, tables_dir), schemas.STORED_BONUSES)
+    return Q.card_sequences(cards, min_share, min_teams)
+
+
+def reconcile_match_sources(spark: SparkSession, tables_dir: str,
+                            store_dir: str | None = None) -> DataFrame:
+    """What pages, corrections, history and exports say about each match.
+
+    Matches with several results are also added to the store's table ``disagreements``, for
+    review, with the time of the check.
+    """
+    store_dir = store_dir or fresh_store(spark, "reconcile")
+    export = S.renamed(spark, tables_dir, "games_export", schemas.GAMES_HISTORY)
+    results = C.page_results(S.match_pages(spark, tables_dir), "match_pages", 0) \
+        .unionByName(C.page_results(S.read_table(spark, tables_dir, "corrected_pages"),
+                                    "corrected_pages", 1)) \
+        .unionByName(C.stored_results(S.games_history(spark, tables_dir), "games_history", 1)) \
+        .unionByName(C.stored_results(export, "games_export", 2))
+    matches = staged(C.reconcile(results), "reconciled")
+    store.commit(spark, store_dir, f"reconcile-{uuid.uuid4().hex[:12]}",
+                 disagreements=matches.where("disagree").withColumn("checked_at",
+                                                                    F.current_timestamp()))
+    return matches
