@@ -4,7 +4,7 @@ import random
 
 import pytest
 
-from touchline.llm.line_dedup import drop_shared_lines
+from touchline.llm.line_dedup import drop_shared_lines, suspected_lines
 
 BLANK = " \t\n\v\f\r"
 SCHEMA = "doc_id bigint, text string, lines int, n_lines string, key int, row int"
@@ -46,7 +46,7 @@ def made_up_rows():
     return rows
 
 
-@pytest.mark.parametrize("bits", [1 << 14, 1 << 22])
+@pytest.mark.parametrize("bits", [0.1, 16])
 def test_equals_a_plain_count(spark, bits):
     """A filter that is far too small gives the same result."""
     rows = made_up_rows()
@@ -58,3 +58,12 @@ def test_equals_a_plain_count(spark, bits):
 
 def test_empty_table(spark):
     assert drop_shared_lines(spark.createDataFrame([], SCHEMA)).collect() == []
+
+
+def test_few_unique_lines_are_suspected(spark):
+    """Also with shards of their own size; every shared line is suspected."""
+    rows = spark.range(40_000).selectExpr("id AS doc_id", "cast(concat_ws('\\n', concat('only line of ', "
+                                          "id), concat('line of two: ', id div 2)) AS binary) AS text")
+    found = suspected_lines(rows.repartition(5, "doc_id")).collect()
+    assert 40_000 <= len(found) < 40_400
+    assert len({r.doc_id for r in found}) == 40_000

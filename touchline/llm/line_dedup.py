@@ -1,17 +1,20 @@
 """Removal of lines that many documents share.
 
-Two Bloom filters find the lines worth a closer look. The *once* filter holds every
-line hash seen so far; a hash that is already there goes into the *twice* filter. The
-once filter is split by hash over the tasks. The twice filter has a fixed size and goes
-to all tasks, which scan the texts again and pass on only lines it knows. For these
-suspects, exact keys are grouped: a key of one document was a false alarm, others stay
-only in the document with the smallest id. A filter too small for the corpus lets more
-lines through to that exact step; it never changes the result.
+Two Bloom filters find the lines worth a closer look. The *once* filter holds every line
+digest seen so far; a digest that is already there goes into the *twice* filter. Both are
+split by digest into shards of bounded size, whose number follows the number of lines, so
+they work alike on small and large tables and no task holds all of them. The digests then
+meet the twice filter of their shard. For those that it knows, exact keys are grouped: a key
+of one document was a false alarm, others stay only in the document with the smallest id.
+
+A line that several documents of one task hold is known to be shared and skips the filter,
+so a line that most documents have doesn't pile up in its shard.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -26,9 +29,13 @@ from touchline.session import staged
 from touchline.sources.tables import read_table
 
 MIN_CODE_POINTS = 10
-# Bits of each filter over the whole corpus; 2^27 bits are 16 MB.
-FILTER_BITS = 1 << 27
-SHARDS = 256
+# Bits of a filter for each line of the corpus; with 16 about 1 in 200 unique lines is suspected.
+BITS_PER_LINE = 16
+# Lines of a shard; its filters take 2 MB each.
+SHARD_LINES = 1 << 20
+MIN_SHARDS = 64
+SHARED = -1  # stands for the shard of lines that need no filter
+ENTRIES = "shard int, digests binary, docs array<bigint>"
 PROBES = 3
 CONTINUATIONS = bytes(range(0x80, 0xC0))
 FLUSH = 1_000_000
@@ -49,16 +56,9 @@ def keys_of(text: bytes) -> set[bytes]:
     return {k for k in map(line_key, text.split(b"\n")) if k is not None}
 
 
-def hashes_of(keys) -> np.ndarray:
-    return np.fromiter(map(xxhash.xxh3_64_intdigest, keys), dtype=np.uint64)
-
-
 def probes(hashes: np.ndarray, bits: int) -> np.ndarray:
-    """Bit positions of each hash within its shard, one column per probe.
-
-    The lowest 8 bits choose the shard and take no part.
-    """
-    low, high = (hashes >> np.uint64(8)) & np.uint64(0xFFFFFFF), hashes >> np.uint64(36)
+    """Bit positions of each hash in a filter, one column per probe."""
+    low, high = hashes & np.uint64(0xFFFFFFFF), hashes >> np.uint64(32)
     steps = np.arange(PROBES, dtype=np.uint64)
     return ((low[:, None] + steps * (high[:, None] | np.uint64(1))) % np.uint64(bits)).astype(
         np.int64)
@@ -73,81 +73,137 @@ def set_bits(packed: np.ndarray, at: np.ndarray) -> None:
     np.bitwise_or.at(packed, at >> 3, np.left_shift(1, at & 7).astype(np.uint8))
 
 
-def _shard_hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Line hashes by shard; a hash that several documents of the task hold comes twice."""
-    held, size = [], 0
-
-    def flush():
-        found, counts = np.unique(np.concatenate(held), return_counts=True)
-        found = np.concatenate((found, found[counts > 1]))
-        shards = (found & np.uint64(SHARDS - 1)).astype(np.int64)
-        found = found[np.argsort(shards, kind="stable")]
-        parts = np.split(found, np.cumsum(np.bincount(shards, minlength=SHARDS))[:-1])
-        full = [i for i, x in enumerate(parts) if len(x)]
-        return pa.RecordBatch.from_pydict({
-            "shard": pa.array(full, pa.int32()),
-            "hashes": pa.array([parts[i].tobytes() for i in full], pa.binary())})
-
-    for _, texts in chunks(batches):
-        for text in texts:
-            held.append(hashes_of(keys_of(text)))
-            size += len(held[-1])
-        if size >= FLUSH:
-            yield flush()
-            held, size = [], 0
-    if size:
-        yield flush()
-
-
-def _twice_filter(bits: int):
-    """Builds both filters of each shard a task gets and returns the twice filter."""
-    def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        filters: dict[int, tuple[np.ndarray, np.ndarray]] = {}
-        for batch in batches:
-            for shard, data in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                once, twice = filters.setdefault(
-                    shard, (np.zeros(bits // 8, np.uint8), np.zeros(bits // 8, np.uint8)))
-                found, counts = np.unique(np.frombuffer(data, np.uint64), return_counts=True)
-                at = probes(found, bits)
-                set_bits(twice, at[has_bits(once, at) | (counts > 1)])
-                set_bits(once, at)
-        if filters:
-            yield pa.RecordBatch.from_pydict({
-                "shard": pa.array(list(filters), pa.int32()),
-                "twice": pa.array([t.tobytes() for _, t in filters.values()], pa.binary())})
-    return build
+def _table(digests: list[bytes]) -> np.ndarray:
+    """128-bit digests as two columns: the first chooses the shard, the second the bits."""
+    return np.frombuffer(b"".join(digests), np.uint64).reshape(-1, 2)
 
 
-def suspected_lines(rows: DataFrame, filter_bits: int = FILTER_BITS) -> DataFrame:
-    """(doc_id, key) of lines that the twice filter knows; ``key`` is a 128-bit digest."""
-    spark, bits = rows.sparkSession, max(64, filter_bits // SHARDS)
-    hashes = rows.select("text").mapInArrow(_shard_hashes, "shard int, hashes binary")
-    filters = hashes.repartition(F.col("shard")).mapInArrow(
-        _twice_filter(bits), "shard int, twice binary").collect()  # filter_bits in all
-    table = np.zeros((SHARDS, bits // 8), np.uint8)
-    for shard, twice in filters:
-        table[shard] = np.frombuffer(twice, np.uint8)
-    known = spark.sparkContext.broadcast(table)
+def _by_shard(table: np.ndarray, shard: np.ndarray, docs: pa.Array | None) -> pa.RecordBatch:
+    """One row per shard with its digests and the documents that hold them, if given."""
+    order = np.argsort(shard, kind="stable")
+    table, shard = table[order], shard[order]
+    starts = np.flatnonzero(np.diff(shard, prepend=SHARED - 1))
+    ends = np.append(starts, len(shard))
+    return pa.RecordBatch.from_pydict({
+        "shard": pa.array(shard[starts], pa.int32()),
+        "digests": pa.array([table[a:b].tobytes() for a, b in pairwise(ends)], pa.binary()),
+        "docs": pa.nulls(len(starts), pa.list_(pa.int64())) if docs is None else
+        pa.ListArray.from_arrays(pa.array(ends, pa.int32()), docs.take(pa.array(order)))})
 
-    def suspects(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        packed = known.value.ravel()
-        for part, texts in chunks(batches):
-            keys = [list(keys_of(t)) for t in texts]
-            flat = [k for ks in keys for k in ks]
-            hashes = hashes_of(flat)
-            shift = (hashes & np.uint64(SHARDS - 1)).astype(np.int64) * bits
-            hit = np.flatnonzero(has_bits(packed, probes(hashes, bits) + shift[:, None]))
-            owner = np.repeat(np.arange(len(texts)), [len(ks) for ks in keys])[hit]
-            yield pa.RecordBatch.from_pydict({
-                "doc_id": part.column("doc_id").take(pa.array(owner)),
-                "key": pa.array([xxhash.xxh3_128_digest(flat[i]) for i in hit], pa.binary())})
 
-    return rows.mapInArrow(suspects, "doc_id bigint, key binary")
+def _line_entries(shards: int):
+    """Digests of all lines by shard.
 
+    Digests that several documents of a task hold come once without documents, for the
+    filters, and with all their documents as ``SHARED``.
+    """
+    def entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        digests, docs = [], []
+
+        def flush():
+            table, owners = _table(digests), pa.concat_arrays(docs)
+            shard = (table[:, 0] % np.uint64(shards)).astype(np.int64)
+            _, first, group, counts = np.unique(table[:, 1], return_index=True, return_inverse=True,
+                                                return_counts=True)
+            known = first[counts > 1]
+            yield _by_shard(table, np.where(counts[group] > 1, SHARED, shard), owners)
+            yield _by_shard(table[known], shard[known], None)
 
-def lines_to_drop(rows: DataFrame, filter_bits: int = FILTER_BITS) -> DataFrame:
+        for part, texts in chunks(batches):
+            keys = [keys_of(t) for t in texts]
+            owner = np.repeat(np.arange(len(texts)), [len(ks) for ks in keys])
+            digests += [xxhash.xxh3_128_digest(k) for ks in keys for k in ks]
+            docs.append(part.column("doc_id").take(pa.array(owner)))
+            if len(digests) >= FLUSH:
+                yield from flush()
+                digests, docs = [], []
+        if digests:
+            yield from flush()
+    return entries
+
+
+def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordBatch]]:
+    """Stretches of rows of one shard, from rows sorted by shard."""
+    for batch in batches:
+        shards = batch.column("shard").to_numpy()
+        for a, b in pairwise([*np.flatnonzero(np.diff(shards, prepend=SHARED - 1)), len(shards)]):
+            yield int(shards[a]), batch.slice(a, b - a)
+
+
+def _twice_filters(bits: int):
+    """The twice filter of each shard; a task holds the filters of one shard at a time."""
+    def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def done():
+            return pa.RecordBatch.from_pydict({"shard": pa.array([current], pa.int32()),
+                                               "twice": pa.array([twice.tobytes()], pa.binary())})
+
+        current = None
+        for shard, rows in _runs(batches):
+            if shard != current:
+                if current is not None:
+                    yield done()
+                current = shard
+                once, twice = np.zeros(bits // 8, np.uint8), np.zeros(bits // 8, np.uint8)
+            digests = rows.column("digests").to_pylist()
+            known = [d for d, k in zip(digests, rows.column("known").to_pylist(), strict=True) if k]
+            found, counts = np.unique(_table(digests + known)[:, 1], return_counts=True)
+            at = probes(found, bits)
+            set_bits(twice, at[has_bits(once, at) | (counts > 1)])
+            set_bits(once, at)
+        if current is not None:
+            yield done()
+    return build
+
+
+def _suspects(bits: int):
+    """(doc_id, key) of the entries that their shard's twice filter, which comes first, knows."""
+    def suspects(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        twice = None
+        for _, rows in _runs(batches):
+            if rows.column("twice")[0].is_valid:
+                twice = np.frombuffer(rows.column("twice")[0].as_py(), np.uint8)
+                rows = rows.slice(1)
+            table = _table(rows.column("digests").to_pylist())
+            hit = np.flatnonzero(has_bits(twice, probes(table[:, 1], bits)))
+            yield _pairs(table[hit], rows.column("docs").flatten().take(pa.array(hit)))
+    return suspects
+
+
+def _pairs(table: np.ndarray, docs: pa.Array) -> pa.RecordBatch:
+    keys = pa.FixedSizeBinaryArray.from_buffers(
+        pa.binary(16), len(table), [None, pa.py_buffer(np.ascontiguousarray(table))])
+    return pa.RecordBatch.from_pydict({"doc_id": docs, "key": keys.cast(pa.binary())})
+
+
+def _shared_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        yield _pairs(_table(batch.column("digests").to_pylist()), batch.column("docs").flatten())
+
+
+def suspected_lines(rows: DataFrame, bits_per_line: float = BITS_PER_LINE) -> DataFrame:
+    """(doc_id, key) of lines that may be in several documents; ``key`` is a 128-bit digest."""
+    text = F.col("text").cast("string")
+    breaks = F.octet_length(text) - F.octet_length(F.replace(text, F.lit("\n"), F.lit("")))
+    lines = rows.agg(F.coalesce(F.sum(breaks + 1), F.lit(0))).first()[0]
+    shards = max(MIN_SHARDS, -(-lines // SHARD_LINES))
+    bits = max(64, int(lines * bits_per_line / shards) // 8 * 8)
+    entries = staged(rows.select("doc_id", "text").mapInArrow(_line_entries(shards), ENTRIES),
+                     "line_digests")
+    sharded = entries.where(F.col("shard") != SHARED)
+    filters = sharded.select("shard", "digests", F.col("docs").isNull().alias("known")) \
+        .repartition("shard").sortWithinPartitions("shard") \
+        .mapInArrow(_twice_filters(bits), "shard int, twice binary")
+    asked = sharded.where(F.col("docs").isNotNull()).unionByName(filters, allowMissingColumns=True) \
+        .repartition("shard").sortWithinPartitions("shard", F.col("twice").isNull())
+    pairs = "doc_id bigint, key binary"
+    return asked.mapInArrow(_suspects(bits), pairs).unionByName(
+        entries.where(F.col("shard") == SHARED).select("digests", "docs")
+        .mapInArrow(_shared_pairs, pairs))
+
+
+def lines_to_drop(rows: DataFrame, bits_per_line: float = BITS_PER_LINE) -> DataFrame:
     """(doc_id, keys): the keys whose lines a document loses to one with a smaller id."""
-    suspects = staged(suspected_lines(rows, filter_bits), "suspected_lines")
+    suspects = staged(suspected_lines(rows, bits_per_line), "suspected_lines")
     shared = staged(
         suspects.groupBy("key").agg(F.min("doc_id").alias("keeper"),
                                     F.max("doc_id").alias("last"),
@@ -176,7 +232,7 @@ def without_lines(texts: pa.Array, keys: pa.Array) -> pa.Array:
          pa.array(n_dropped, pa.int64())], ["text", "n_lines", "n_dropped"])
 
 
-def drop_shared_lines(docs: DataFrame, filter_bits: int = FILTER_BITS) -> DataFrame:
+def drop_shared_lines(docs: DataFrame, bits_per_line: float = BITS_PER_LINE) -> DataFrame:
     """``docs`` with each text cut to the lines it keeps, and a struct column ``lines``.
 
     A line's key is the line without outer white space, lower-cased (A-Z). A key of 10
@@ -189,7 +245,7 @@ def drop_shared_lines(docs: DataFrame, filter_bits: int = FILTER_BITS) -> DataFr
     an empty result.
     """
     rows = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), as_bytes().alias("text"))
-    drops = lines_to_drop(rows, filter_bits)
+    drops = lines_to_drop(rows, bits_per_line)
     packed = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), as_bytes().alias("text"),
                          F.struct(*[c for c in docs.columns if c not in ("text", "lines")])
                          .alias("row"))
