@@ -61,3 +61,9 @@ def test_counts():
         assert got["n_dup_lines"][i] == len(lines) - len(set(lines))
         assert got["n_symbols"][i] == sum(c in "#*$%&|<>" for c in t)
         assert got["word_chars"][i] == sum(c not in BLANK for c in t)
+
+
+def test_one_word_repeated_a_million_times():
+    got = measure([b"x y z", b"word " * 1_000_000, b"word word"])
+    assert got["n_repeat_words"].tolist() == [0, 1_000_000, 0]
+    assert got["longest_repeat"].tolist() == [0, 999_999, 0]

@@ -53,6 +53,15 @@ def test_only_missing_texts_are_encoded(spark, scratch):
     assert spark.read.parquet(cache + "2").count() == 3
 
 
+def test_stored_texts_are_not_moved(spark, scratch, monkeypatch):
+    cache, asked = os.path.join(scratch, "cache"), []
+    docs = spark.createDataFrame([(i, f"text {i % 50}") for i in range(200)], "doc_id bigint, text string")
+    likely_rows = C.likely_rows
+    monkeypatch.setattr(C, "likely_rows", lambda *a: asked.append(likely_rows(*a)) or asked[-1])
+    first, second = (sorted(map(tuple, C.count_tokens(docs, cache).collect())) for _ in range(2))
+    assert first == second and [rows.count() for rows in asked] == [200, 0]
+
+
 def test_empty_table(spark, scratch):
     docs = spark.createDataFrame([], "doc_id bigint, text string")
     assert C.count_tokens(docs, os.path.join(scratch, "cache")).collect() == []

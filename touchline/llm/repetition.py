@@ -26,6 +26,9 @@ MIN_REPEAT = 10
 MAX_COVERED = 0.3
 MAX_REPEAT = 100
 
+POSITION = np.int32  # a string column's text is shorter than 2 GB
+COMPARED = 1 << 16  # words compared at once
+
 SYMBOLS = b"#*$%&|<>"
 BLANKS_AND_CONTINUATIONS = b" \t\n\v\f\r" + bytes(range(0x80, 0xC0))
 
@@ -36,56 +39,76 @@ VERDICT = T.StructType([T.StructField(k, T.LongType()) for k in FIGURES]
                        + [T.StructField(k, T.BooleanType()) for k in VERDICTS])
 
 
-def suffix_order(codes: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
+def suffix_order(codes: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """Suffix array of many texts laid end to end, by prefix doubling.
 
     ``codes`` are word codes that no two texts share; ``ends[i]`` is where the
-    text holding position i ends. Also returns, for each level, ranks that are
-    equal exactly where the next 1, 2, 4, ... words are equal. Only suffixes
-    that are still tied are sorted again.
+    text holding position i ends. Only suffixes that are still tied are sorted again.
     """
     n = len(codes)
-    order = np.argsort(codes, kind="stable")
-    ranks, tied = np.empty(n, dtype=np.int64), np.arange(n)
-    keys, slots, length, levels = codes[order], np.arange(n), 1, []
-    placed = order
+    order = np.argsort(codes, kind="stable").astype(POSITION)
+    ranks, keys, placed = np.empty(n, dtype=POSITION), codes[order], order.copy()
+    slots, length = np.arange(n, dtype=POSITION), 1
     while True:
         opens = np.concatenate(([True], keys[1:] != keys[:-1]))
         first = np.flatnonzero(opens)
-        group = np.cumsum(opens) - 1
-        ranks[placed] = slots[first][group]
-        levels.append(ranks.copy())
-        again = np.diff(np.append(first, len(keys)))[group] > 1
-        tied = placed[again]
+        ranks[placed] = np.repeat(slots[first], np.diff(first, append=len(keys)))
+        again = ~(opens & np.append(opens[1:], True))
+        tied, slots = placed[again], slots[again]
         if not len(tied):
-            return order, levels
-        slots = slots[again]
-        after = tied + length
-        inside = after < ends[tied]
-        keys = ranks[tied] * (n + 1)
-        keys[inside] += ranks[after[inside]] + 1
+            return order
+        keys = ranks[tied].astype(np.int64) * (n + 1)
+        inside = np.flatnonzero(tied + length < ends[tied])
+        keys[inside] += ranks[tied[inside] + length] + 1
         by = np.argsort(keys, kind="stable")
         placed, keys = tied[by], keys[by]
         order[slots] = placed
         length *= 2
 
 
+def common_words(codes: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """How many words from ``left[i]`` on equal those from ``right[i]`` on."""
+    codes = np.append(codes, ~codes[-1])  # what follows the last text equals no word
+    common, active = np.zeros(len(left), dtype=POSITION), np.arange(len(left))
+    while len(active):
+        steps = np.arange(max(4, COMPARED // len(active)))
+        going = []
+        for start in range(0, len(active), COMPARED):
+            part = active[start:start + COMPARED]
+            at = common[part][:, None] + steps
+            differ = (codes[np.minimum(left[part][:, None] + at, len(codes) - 1)]
+                      != codes[np.minimum(right[part][:, None] + at, len(codes) - 1)])
+            ended = differ.any(axis=1)
+            common[part] += np.where(ended, differ.argmax(axis=1), len(steps)).astype(POSITION)
+            going.append(part[~ended])
+        active = np.concatenate(going)
+    return common
+
+
 def repeat_lengths(codes: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """Words in the longest passage that starts at each position and occurs again."""
-    longest = np.zeros(len(codes), dtype=np.int64)
-    if len(codes) < 2:
-        return longest
-    order, levels = suffix_order(codes, ends)
-    pair = np.flatnonzero(codes[order[1:]] == codes[order[:-1]])
-    left, right = order[pair], order[pair + 1]
-    common = np.zeros(len(pair), dtype=np.int64)
-    for level in range(len(levels) - 1, -1, -1):
-        a, b = left + common, right + common
-        open_ = np.flatnonzero((a < ends[left]) & (b < ends[right]))
-        same = levels[level][a[open_]] == levels[level][b[open_]]
-        common[open_[same]] += 1 << level
-    np.maximum.at(longest, left, common)
-    np.maximum.at(longest, right, common)
+    """Words in the longest passage that starts at each position and occurs again.
+
+    Where a suffix and its neighbour in the suffix array follow the same word, their common
+    prefix is one word shorter than that of the suffixes before them. Only the others are
+    compared word by word, so memory doesn't grow with the length of a repeat.
+    """
+    n = len(codes)
+    if n < 2:
+        return np.zeros(n, dtype=POSITION)
+    order = suffix_order(codes, ends)
+    before = np.full(n, -1, dtype=POSITION)  # the neighbour of each suffix; -1: nothing in common
+    same = codes[order[1:]] == codes[order[:-1]]
+    before[order[1:][same]] = order[:-1][same]
+    follows = np.zeros(n, dtype=bool)
+    follows[1:] = (before[1:] > 0) & (codes[:-1] == codes[before[1:] - 1])
+    heads = np.flatnonzero(~follows)
+    lengths, paired = np.zeros(len(heads), dtype=POSITION), np.flatnonzero(before[heads] >= 0)
+    lengths[paired] = common_words(codes, heads[paired], before[heads[paired]])
+    # a stretch of followers counts down from its head
+    longest = np.repeat(lengths + heads.astype(POSITION), np.diff(heads, append=n)) \
+        - np.arange(n, dtype=POSITION)
+    common = longest[order]
+    longest[order[:-1]] = np.maximum(common[:-1], common[1:])
     return longest
 
 

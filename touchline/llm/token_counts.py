@@ -1,7 +1,8 @@
 """Token counts of texts, kept in a cache so that no text is ever encoded twice.
 
 The cache is a Parquet folder of (tokenizer digest, content digest, n_tokens). A run looks
-its distinct texts up there, encodes only those that are missing, and appends their counts.
+the digests of its distinct texts up there, encodes only those that are missing, and appends
+their counts. Texts whose counts are stored stay where they are.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from touchline.functions.filters import likely_rows
 from touchline.llm.texts import as_bytes, chunks
 from touchline.llm.word_bpe import tokenizer_of, tokenizer_path
 from touchline.session import fresh_store, staged
@@ -112,9 +114,12 @@ def count_tokens(docs: DataFrame, cache_dir: str, tokenizer: str | None = None)
     keys = staged(rows.select("doc_id", "content",
                               F.octet_length("text").cast("bigint").alias("n_bytes")),
                   "content_digests")
-    missing = rows.select("content", "text").dropDuplicates(["content"]).join(
-        stored(), "content", "left_anti")
-    missing.mapInArrow(encode, "content binary, n_tokens bigint") \
+    missing = staged(keys.select("content").distinct().join(stored(), "content", "left_anti"),
+                     "missing_counts")
+    # the cache is asked with digests; only texts that it lacks are moved
+    texts = likely_rows(rows.select("content", "text"), missing, ["content"]) \
+        .dropDuplicates(["content"]).join(missing, "content", "left_semi")
+    texts.mapInArrow(encode, "content binary, n_tokens bigint") \
         .select(F.lit(version).alias("tokenizer"), "content", "n_tokens") \
         .write.mode("append").partitionBy("tokenizer").parquet(cache_dir)
     counts = staged(keys.select("content").distinct().join(stored(), "content"), "token_counts")
