@@ -267,12 +267,37 @@ def _feed(reader, html):
     return reader
 
 
-def read_match_page(html):
+class _ElementLister(HTMLParser):
+    def __init__(self):
+        super().__init__(convert_charrefs=True)
+        self.tags = []
+        self.classes = []
+
+    def handle_starttag(self, tag, attrs):
+        self.tags.append(tag)
+        self.classes.append(next((v for k, v in attrs if k == "class"), None))
+
+    def finish(self):
+        self.close()
+
+
+def list_elements(batches):
+    """mapInArrow body: (build, url, tags, classes) with every start tag of a page, in order."""
+    for batch in batches:
+        pages = [_feed(_ElementLister(), html) for html in batch.column("html").to_pylist()]
+        yield pa.RecordBatch.from_arrays(
+            [batch.column("build"), batch.column("url"),
+             pa.array([p.tags for p in pages], pa.list_(pa.string())),
+             pa.array([p.classes for p in pages], pa.list_(pa.string()))],
+            names=["build", "url", "tags", "classes"])
+
+
+def read_match_page(html, selectors=MATCH_SELECTORS):
     """Raw facts of one match page, as a dict matching ``MATCH_PAGE_TYPE``."""
     if html is None:
         return {"has_panel": False, "teams": [], "managers": [], "score_text": None,
                 "scorers": [], "cards": []}
-    r = _feed(_PageReader(MATCH_SELECTORS), html)
+    r = _feed(_PageReader(selectors), html)
     cards = sorted(r.cards, key=lambda c: (c["side"] != "h", c["position"]))
     return {
         "has_panel": r.has_panel,
@@ -315,14 +340,22 @@ MATCH_PAGE_DDL = (
 RESULTS_PAGE_DDL = "struct<label:string,links:array<string>>"
 
 
-def parse_batches(batches, html_col, out_col, kind):
-    """mapInArrow body: drop the html column, append the parsed struct."""
+def parse_batches(batches, html_col, out_col, kind, selectors_col=None):
+    """mapInArrow body: drop the html column, append the parsed struct.
+
+    ``selectors_col`` names a map column with the selectors of each match page.
+    """
     reader, arrow_type = ((read_match_page, MATCH_PAGE_ARROW) if kind == "match"
                           else (read_results_page, RESULTS_PAGE_ARROW))
     for batch in batches:
         names = batch.schema.names
         idx = names.index(html_col)
-        parsed = [reader(h) for h in batch.column(idx).to_pylist()]
+        pages = batch.column(idx).to_pylist()
+        if selectors_col is None:
+            parsed = [reader(h) for h in pages]
+        else:
+            selectors = batch.column(names.index(selectors_col)).to_pylist()
+            parsed = [reader(h, dict(s)) for h, s in zip(pages, selectors, strict=True)]
         cols = [batch.column(i) for i in range(len(names)) if i != idx]
         out_names = [n for i, n in enumerate(names) if i != idx] + [out_col]
         cols.append(pa.array(parsed, type=arrow_type))

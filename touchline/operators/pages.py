@@ -31,19 +31,21 @@ def _spread(pages: DataFrame) -> DataFrame:
     return pages.repartition(int(tasks)) if tasks else pages
 
 
-def parse_match_pages(pages: DataFrame, html_col: str = "html", out_col: str = PAGE) -> DataFrame:
+def parse_match_pages(pages: DataFrame, html_col: str = "html", out_col: str = PAGE,
+                      selectors_col: str | None = None) -> DataFrame:
     """Replace the html column with the parsed page struct; keep every other column.
 
     Also adds ``html_blank`` (html null or empty after trimming), which the
     validation needs once the html is gone. Select only the columns a job needs
     before calling: the parse is opaque to column pruning. Pages are parsed where they are
-    read, unless the session sets ``touchline.parse.tasks``.
+    read, unless the session sets ``touchline.parse.tasks``. ``selectors_col`` names a map
+    column with the class names of each page, for pages of another layout.
     """
     pages = pages.withColumn(
         "html_blank", F.col(html_col).isNull() | (F.length(F.trim(F.col(html_col))) == 0))
     schema = _parsed_schema(pages, html_col, out_col, P.MATCH_PAGE_DDL)
     return _spread(pages).mapInArrow(
-        lambda it: P.parse_batches(it, html_col, out_col, "match"), schema)
+        lambda it: P.parse_batches(it, html_col, out_col, "match", selectors_col), schema)
 
 
 def parse_results_pages(pages: DataFrame, html_col: str = "html",

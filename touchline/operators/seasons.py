@@ -6,7 +6,7 @@ once a season. A division has few teams, so its fixture list is short.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from touchline import schemas
@@ -36,6 +36,25 @@ def known_matches(pages: DataFrame, games: DataFrame) -> DataFrame:
     return _pages_over_history(saved, dedupe_stored_history(games).select(*schemas.MATCH_KEY, *goals))
 
 
+def cards_of_pages(pages: DataFrame, bonuses=schemas.QUERIED_BONUSES) -> DataFrame:
+    """Match key, page and card counters of every ingestible page; none is ``unknown``."""
+    return P.valid_pages_with_keys(pages, P.FULL_CONTEXT).select(
+        *schemas.MATCH_KEY, "page_id", "fetched_at", F.lit(False).alias("unknown"),
+        *P.bonus_counter_columns(bonuses))
+
+
+def cards_of_history(games: DataFrame, bonus: DataFrame,
+                     bonuses=schemas.QUERIED_BONUSES) -> DataFrame:
+    """Match key and card counters of every match of the history.
+
+    A match without a bonus row that is certainly its own is ``unknown`` and counts no cards.
+    """
+    counters = [f"{side}_{schemas.COUNTER_SUFFIX[b]}" for side in ("h", "v") for b in bonuses]
+    return matches_with_cards(games, bonus).select(
+        *schemas.MATCH_KEY, (F.col("cards") != "ok").alias("unknown"),
+        *[F.coalesce(c, F.lit(0)).alias(c) for c in counters])
+
+
 def known_cards(pages: DataFrame, games: DataFrame, bonus: DataFrame,
                 bonuses=schemas.QUERIED_BONUSES) -> DataFrame:
     """Match key and card counters (by default the tracked ones) of every known match.
@@ -43,14 +62,24 @@ def known_cards(pages: DataFrame, games: DataFrame, bonus: DataFrame,
     ``unknown`` marks history matches without a bonus row that is certainly theirs; they
     count no cards.
     """
-    counters = [f"{side}_{schemas.COUNTER_SUFFIX[b]}" for side in ("h", "v") for b in bonuses]
-    saved = P.valid_pages_with_keys(pages, P.FULL_CONTEXT).select(
-        *schemas.MATCH_KEY, "page_id", "fetched_at", F.lit(False).alias("unknown"),
-        *P.bonus_counter_columns(bonuses))
-    stored = matches_with_cards(games, bonus).select(
-        *schemas.MATCH_KEY, (F.col("cards") != "ok").alias("unknown"),
-        *[F.coalesce(c, F.lit(0)).alias(c) for c in counters])
-    return _pages_over_history(saved, stored)
+    return _pages_over_history(cards_of_pages(pages, bonuses),
+                               cards_of_history(games, bonus, bonuses))
+
+
+def stock_by_size(allowances: DataFrame) -> DataFrame:
+    """(nb_players, stock): the season's cards as a map, one row per valid league size."""
+    return B.allowance_grid(allowances).groupBy("nb_players").agg(
+        F.map_from_entries(F.collect_list(F.struct("bonus", "allowance"))).alias("stock"))
+
+
+def cards_left() -> Column:
+    """What ``stock`` has beyond the cards played, which are in one column per bonus.
+
+    A card left twice is listed twice; overspent ones are left out.
+    """
+    return F.flatten(F.array(*[
+        F.array_repeat(F.lit(b), F.greatest(F.col("stock")[b] - F.coalesce(b, F.lit(0)), F.lit(0))
+                       .cast("int")) for b in sorted(schemas.QUERIED_BONUSES)]))
 
 
 def fixtures_to_come(matches: DataFrame) -> DataFrame:
@@ -69,20 +98,15 @@ def scout_coming_fixtures(cards: DataFrame, leagues: DataFrame, allowances: Data
     ``cards`` comes from ``known_cards``. Only divisions with one valid league size have a
     stock. A card that a side holds twice is listed twice; overspent ones are left out.
     """
-    # one row per valid league size
-    stock = B.allowance_grid(allowances).groupBy("nb_players").agg(
-        F.map_from_entries(F.collect_list(F.struct("bonus", "allowance"))).alias("stock"))
     sides = cards.select(*schemas.DIVISION_KEY, F.inline(F.array(*[
         F.struct(F.col(f"{side}_teamid").alias("team_id"), "unknown",
                  *[F.col(f"{side}_{b}").alias(b) for b in schemas.QUERIED_BONUSES])
         for side in ("h", "v")])))
     spent = sides.groupBy(*schemas.DIVISION_KEY, "team_id").agg(
         F.count_if("unknown").alias("unknown"), *[F.sum(b).alias(b) for b in schemas.QUERIED_BONUSES])
-    left = [F.array_repeat(F.lit(b), F.greatest(F.col("stock")[b] - F.col(b), F.lit(0)).cast("int"))
-            for b in sorted(schemas.QUERIED_BONUSES)]
     held = spent.join(division_sizes(leagues), schemas.DIVISION_KEY) \
-        .join(F.broadcast(stock), "nb_players") \
-        .select(*schemas.DIVISION_KEY, "team_id", F.flatten(F.array(*left)).alias("cards"), "unknown")
+        .join(F.broadcast(stock_by_size(allowances)), "nb_players") \
+        .select(*schemas.DIVISION_KEY, "team_id", cards_left().alias("cards"), "unknown")
     out = fixtures_to_come(cards)
     for side in ("h", "v"):
         out = out.join(held.withColumnsRenamed(

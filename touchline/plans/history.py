@@ -13,6 +13,7 @@ from touchline.operators import history as H
 from touchline.operators import leagues as L
 from touchline.operators import names as N
 from touchline.operators import pages as P
+from touchline.operators import requests as Q
 from touchline.session import fresh_store
 from touchline.sources import tables as S
 from touchline.sources import store
@@ -157,3 +158,12 @@ def match_names_to_teams(spark: SparkSession, tables_dir: str, max_edits: int =
     """The team that each manager's request means, names being typed from memory."""
     return N.match_names_to_teams(S.read_table(spark, tables_dir, "team_requests"),
                                   S.teams(spark, tables_dir), max_edits)
+
+
+def answer_team_requests(spark: SparkSession, tables_dir: str, max_edits: int = 2) -> DataFrame:
+    """The cards that the team of each request still held, as far as was known at that time."""
+    requests = S.read_table(spark, tables_dir, "team_requests")
+    teams = S.teams(spark, tables_dir)
+    return Q.answer_team_requests(
+        requests, N.match_names_to_teams(requests, teams, max_edits), teams,
+        S.match_pages(spark, tables_dir), *_gb(spark, tables_dir), S.allowances(spark, tables_dir))

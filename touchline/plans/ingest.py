@@ -22,6 +22,7 @@ from touchline.operators import extract as X
 from touchline.operators import history as H
 from touchline.operators import leagues as L
 from touchline.operators import pages as P
+from touchline.operators import redesigns as D
 from touchline.session import fresh_store
 from touchline.session import staged as written
 from touchline.sources import store
@@ -303,3 +304,26 @@ def upsert_bonus_by_match_key(spark: SparkSession, tables_dir: str,
     out = store.read_seasons(spark, store_dir, "bonus_by_key", bonus_in.schema)
     return out.select(*schemas.MATCH_KEY, "page_id", "h_ubereats", "v_ubereats", "h_valise",
                       "v_valise")
+
+
+def ingest_redesigned_pages(spark: SparkSession, tables_dir: str,
+                            store_dir: str | None = None) -> DataFrame:
+    """Matches, goals and cards from pages of site builds that name their classes anew.
+
+    The names are found from matches that were also saved in the known layout. The store gets
+    them as table ``build_classes``, rejected pages as ``quarantine`` and builds whose names
+    can't all be found as ``builds_left_out``.
+    """
+    store_dir = store_dir or fresh_store(spark, "redesigned")
+    pages = S.read_table(spark, tables_dir, "redesigned_pages")
+    names = written(D.build_class_names(pages, S.match_pages(spark, tables_dir)), "build_classes")
+    builds = written(D.usable_builds(names), "usable_builds")
+    checked = written(D.read_redesigned_pages(pages, builds), "redesigned_pages")
+    left_out = pages.groupBy("build").agg(F.count(F.lit(1)).alias("pages")) \
+        .join(builds, "build", "left_anti")
+    detail = F.when(F.col("reason") == "unknown_bonus", P.reject_detail())
+    rejected = checked.where(F.col("reason").isNotNull()).select(
+        "page_id", "url", "build", "reason", detail.alias("detail"))
+    store.commit(spark, store_dir, f"redesigned-{uuid.uuid4().hex[:12]}", build_classes=names,
+                 quarantine=rejected, builds_left_out=left_out)
+    return D.redesigned_matches(checked)

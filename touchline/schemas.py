@@ -93,6 +93,7 @@ TEAMS = _fields("team_id string, nb_players int")
 ALLOWANCES = _fields("nb_players int, bonus string, allowance long")
 TEAM_REQUESTS = _fields(
     "request_id long, asked_at timestamp, league_id string, season_nb long, team_name string")
+REDESIGNED_PAGES = StructType([*MATCH_PAGES.fields, StructField("build", StringType())])
 CRAWLED_PAGES = _fields("page_id long, url string, html string")
 
 GAMES_COUNTERS = ["total_goals", "awarded_goals", "real_goals", "own_goals", "red_cards"]
@@ -108,6 +109,7 @@ GAMES_COLUMNS = [f.name for f in GAMES_HISTORY.fields]
 TABLE_SCHEMAS = {
     "match_pages": MATCH_PAGES,
     "corrected_pages": MATCH_PAGES,
+    "redesigned_pages": REDESIGNED_PAGES,
     "results_pages": RESULTS_PAGES,
     "leagues": LEAGUES,
     "teams": TEAMS,
