@@ -274,7 +274,7 @@ class _ElementLister(HTMLParser):
         self.classes = []
 
     def handle_starttag(self, tag, attrs):
-        self.tags.append(tag)
+        self.tags.append("block" if tag in _CLOSES_P and tag != "p" else tag)
         self.classes.append(next((v for k, v in attrs if k == "class"), None))
 
     def finish(self):
@@ -282,7 +282,10 @@ class _ElementLister(HTMLParser):
 
 
 def list_elements(batches):
-    """mapInArrow body: (build, url, tags, classes) with every start tag of a page, in order."""
+    """mapInArrow body: (build, url, tags, classes) with every start tag of a page, in order.
+
+    Block elements count as one tag: a page served again may have a nav where a div was.
+    """
     for batch in batches:
         pages = [_feed(_ElementLister(), html) for html in batch.column("html").to_pylist()]
         yield pa.RecordBatch.from_arrays(
