@@ -209,6 +209,20 @@ def test_bonus_forecast_beats_constant_rate_on_held_out_week(spark, sf):
     assert scores.model <= scores.constant
 
 
+def _joins_by_broadcast(df, key):
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    return [line for line in plan.splitlines() if "BroadcastHashJoin" in line and key in line]
+
+
+def test_card_forecast_broadcasts_no_team_or_match(spark, sf):
+    from touchline.operators import learn as ML
+
+    examples = ML._bonus_examples(S.games_history(spark, sf), S.bonus_history(spark, sf),
+                                  S.teams(spark, sf), S.allowances(spark, sf))
+    assert _joins_by_broadcast(examples, "nb_players")  # the grid of league sizes
+    assert not _joins_by_broadcast(examples, "team_id") + _joins_by_broadcast(examples, "match_id")
+
+
 def test_top_scorers_against_pandas_rank(spark, sf):
     got = sorted(tuple(r) for r in pages.top_scorers(spark, sf).collect())
     from touchline.plans.pages import _latest_scorer_rows

@@ -3,6 +3,9 @@
 Both are fitted and scored with Spark (features by window functions, model
 by Spark ML), and both report on a held-out matchweek -- the last stored week
 of every division -- so their accuracy can be checked against what happened.
+
+Tables that grow with the history are joined with the hint ``merge``: their files are so much
+smaller than their rows that Spark would otherwise broadcast them through the driver.
 """
 
 from __future__ import annotations
@@ -13,6 +16,7 @@ from pyspark.sql import functions as F
 from touchline import schemas
 from touchline.operators import bonuses as B
 from touchline.operators.history import one_copy_per_match
+from touchline.session import staged
 
 OUTCOMES = ["H", "D", "A"]
 
@@ -116,38 +120,49 @@ def backtest_match_outcome(games: DataFrame, bonus: DataFrame) -> DataFrame:
     return _outcomes(_outcome_model(data.where(~held_out)).transform(data.where(held_out)), "label")
 
 
-def _bonus_examples(games: DataFrame, bonus: DataFrame, teams: DataFrame,
-                    allowances: DataFrame) -> DataFrame:
-    """One row per (team, bonus, week the team played): stock left before the week,
-    season progress, the team's card rate so far, and whether it played the card."""
+def _card_weeks(games: DataFrame, bonus: DataFrame, teams: DataFrame) -> DataFrame:
+    """One row per team, league size and week the team played, with a column per bonus: how
+    many it played that week, and (``before_<bonus>``) in the weeks before."""
     from touchline.operators.history import _pair_sides
 
-    grid = B.allowance_grid(allowances)
-    stock = B.starting_stock(teams, grid)
-    sides = _pair_sides(games, bonus, schemas.QUERIED_BONUSES)
-    cells = sides.select("team_id", "game_season_nb", F.inline(F.array(*[
-        F.struct(F.lit(b).alias("bonus"), (F.col("rows") * F.col(b)).alias("n"))
-        for b in schemas.QUERIED_BONUSES])))
-    weekly = cells.groupBy("team_id", "bonus", "game_season_nb").agg(F.sum("n").alias("n"))
+    cards = schemas.QUERIED_BONUSES
+    weekly = _pair_sides(games, bonus, cards).groupBy("team_id", "game_season_nb").agg(
+        *[F.sum(F.col("rows") * F.col(b)).alias(b) for b in cards])
     weeks = games.select(F.explode(F.array("h_teamid", "v_teamid")).alias("team_id"),
                          "game_season_nb").distinct()
-    rows = (stock.join(weeks, "team_id")
-            .join(weekly, ["team_id", "bonus", "game_season_nb"], "left").fillna(0, ["n"]))
-    w = Window.partitionBy("team_id", "nb_players", "bonus").orderBy("game_season_nb") \
+    rows = weeks.join(weekly.hint("merge"), ["team_id", "game_season_nb"], "left").fillna(0, cards) \
+        .join(B.distinct_sized_teams(teams).hint("merge"), "team_id")
+    before = Window.partitionBy("team_id", "nb_players").orderBy("game_season_nb") \
         .rowsBetween(Window.unboundedPreceding, -1)
-    tw = Window.partitionBy("team_id", "nb_players").orderBy("game_season_nb") \
-        .rangeBetween(Window.unboundedPreceding, -1)
-    before = F.coalesce(F.sum("n").over(w), F.lit(0))
-    team_before = F.coalesce(F.sum("n").over(tw), F.lit(0)) / F.lit(len(schemas.QUERIED_BONUSES))
+    return rows.select("team_id", "nb_players", "game_season_nb", *cards, *[
+        F.coalesce(F.sum(b).over(before), F.lit(0)).alias(f"before_{b}") for b in cards])
+
+
+def _examples(weeks: DataFrame, allowances: DataFrame) -> DataFrame:
+    """One row per bonus of each row of ``_card_weeks``: stock left before the week, season
+    progress, the team's card rate so far, and whether it played the card."""
+    cards = schemas.QUERIED_BONUSES
+    cells = weeks.select(
+        "team_id", "nb_players", "game_season_nb",
+        (sum(F.col(f"before_{b}") for b in cards) / F.lit(len(cards))).alias("team_before"),
+        F.inline(F.array(*[F.struct(F.lit(b).alias("bonus"), F.col(b).alias("n"),
+                                    F.col(f"before_{b}").alias("before")) for b in cards])))
+    rows = cells.join(F.broadcast(B.allowance_grid(allowances)), ["nb_players", "bonus"])
     season = (2 * (F.col("nb_players") - 1)).cast("double")
     return rows.select(
         "team_id", "nb_players", "bonus", "allowance", "game_season_nb",
-        (F.col("allowance") - before).alias("remaining"),
+        (F.col("allowance") - F.col("before")).alias("remaining"),
         ((F.col("game_season_nb") - 1) / season).alias("progress"),
-        (team_before / F.greatest(F.col("game_season_nb") - 1, F.lit(1))).alias("team_rate"),
+        (F.col("team_before") / F.greatest(F.col("game_season_nb") - 1, F.lit(1))).alias("team_rate"),
         F.col("n"), (F.col("n") > 0).cast("double").alias("label"))
 
 
+def _bonus_examples(games: DataFrame, bonus: DataFrame, teams: DataFrame,
+                    allowances: DataFrame) -> DataFrame:
+    """What the card forecast learns from: one row per (team, bonus, week the team played)."""
+    return _examples(_card_weeks(games, bonus, teams), allowances)
+
+
 def _bonus_features(df: DataFrame) -> DataFrame:
     left = F.greatest(F.col("remaining"), F.lit(0)).cast("double")
     weeks_left = F.greatest((1 - F.col("progress")) * 2 * (F.col("nb_players") - 1), F.lit(1.0))
@@ -179,21 +194,19 @@ def forecast_bonus_play(games: DataFrame, bonus: DataFrame, teams: DataFrame,
     from pyspark.ml.feature import VectorAssembler
     from pyspark.ml.functions import vector_to_array
 
-    examples = _bonus_features(_bonus_examples(games, bonus, teams, allowances))
+    weeks = staged(_card_weeks(games, bonus, teams), "card_weeks")
     model = Pipeline(stages=[
         VectorAssembler(inputCols=BONUS_FEATURES, outputCol="features"),
         LogisticRegression(maxIter=50, regParam=0.001),
-    ]).fit(examples)
-    last = examples.groupBy("team_id", "nb_players", "bonus").agg(
-        F.max_by(F.struct("game_season_nb", "remaining", "n", "allowance", "team_rate"),
-                 F.col("game_season_nb")).alias("l"),
-        F.count(F.lit(1)).alias("played_weeks"))
-    nxt = last.select(
-        "team_id", "nb_players", "bonus", F.col("l.allowance").alias("allowance"),
-        (F.col("l.game_season_nb") + 1).alias("game_season_nb"),
-        (F.col("l.remaining") - F.col("l.n")).alias("remaining"),
-        ((F.col("l.game_season_nb")) / (2 * (F.col("nb_players") - 1))).alias("progress"),
-        F.col("l.team_rate").alias("team_rate"))
+    ]).fit(_bonus_features(_examples(weeks, allowances)))
+    last = weeks.groupBy("team_id", "nb_players").agg(
+        F.max_by(F.struct(*weeks.columns[2:]), "game_season_nb").alias("l"))
+    nxt = _examples(last.select("team_id", "nb_players", "l.*"), allowances).select(
+        "team_id", "nb_players", "bonus", "allowance",
+        (F.col("game_season_nb") + 1).alias("game_season_nb"),
+        (F.col("remaining") - F.col("n")).alias("remaining"),
+        (F.col("game_season_nb") / (2 * (F.col("nb_players") - 1))).alias("progress"),
+        "team_rate")
     scored = model.transform(_bonus_features(nxt))
     p = vector_to_array("probability")[1]
     return scored.select("team_id", "nb_players", "bonus",
