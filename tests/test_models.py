@@ -223,6 +223,14 @@ def test_card_forecast_broadcasts_no_team_or_match(spark, sf):
     assert not _joins_by_broadcast(examples, "team_id") + _joins_by_broadcast(examples, "match_id")
 
 
+def test_outcome_forecast_broadcasts_no_match(spark, sf):
+    from touchline.operators import learn as ML
+
+    matches, weeks = ML._team_weeks(S.games_history(spark, sf), S.bonus_history(spark, sf))
+    for rows in (weeks, ML.match_features(matches, weeks), ML.coming_fixtures(matches, weeks)):
+        assert not _joins_by_broadcast(rows, "")
+
+
 def test_top_scorers_against_pandas_rank(spark, sf):
     got = sorted(tuple(r) for r in pages.top_scorers(spark, sf).collect())
     from touchline.plans.pages import _latest_scorer_rows

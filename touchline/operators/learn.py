@@ -32,7 +32,8 @@ def _team_weeks(games: DataFrame, bonus: DataFrame) -> tuple[DataFrame, DataFram
         F.avg(sum(F.col(f"{s}_{b}") for b in schemas.QUERIED_BONUSES)).alias(f"{s}_cards")
         for s in ("h", "v")])
     matches = one_copy_per_match(games)
-    played = matches.join(ids, schemas.MATCH_KEY).join(cards, "match_id", "left")
+    played = matches.join(ids.hint("merge"), schemas.MATCH_KEY) \
+        .join(cards.hint("merge"), "match_id", "left")
 
     def side(own: str, other: str):
         lead = F.col(f"{own}_total_goals") - F.col(f"{other}_total_goals")
@@ -53,7 +54,7 @@ def _with_form(matches: DataFrame, form: DataFrame, key: list) -> DataFrame:
         averages = form.select(*key, F.col("team_id").alias(f"{side}_teamid"), *[
             (F.coalesce(f, F.lit(0)) / F.greatest("n", F.lit(1))).cast("double")
             .alias(f"{side}_{f}") for f in FORM])
-        matches = matches.join(averages, [*key, f"{side}_teamid"])
+        matches = matches.join(averages.hint("merge"), [*key, f"{side}_teamid"])
     return matches
 
 
@@ -74,9 +75,9 @@ def coming_fixtures(matches: DataFrame, weeks: DataFrame) -> DataFrame:
         *[F.sum(f).alias(f) for f in ("n", *FORM)])
     teams = form.select(*schemas.DIVISION_KEY, "team_id")  # a division has at most ten
     pairs = teams.withColumnRenamed("team_id", "h_teamid").join(
-        teams.withColumnRenamed("team_id", "v_teamid"), schemas.DIVISION_KEY) \
+        teams.withColumnRenamed("team_id", "v_teamid").hint("merge"), schemas.DIVISION_KEY) \
         .where(F.col("h_teamid") != F.col("v_teamid"))
-    open_ = pairs.join(matches, [*schemas.DIVISION_KEY, "h_teamid", "v_teamid"], "left_anti")
+    open_ = pairs.join(matches.hint("merge"), [*schemas.DIVISION_KEY, "h_teamid", "v_teamid"], "left_anti")
     return _with_form(open_, form, schemas.DIVISION_KEY)
 
 
@@ -115,7 +116,7 @@ def backtest_match_outcome(games: DataFrame, bonus: DataFrame) -> DataFrame:
     """The same model learnt without each division's last week, and that week's results."""
     data = match_features(*_team_weeks(games, bonus))
     last = data.groupBy(*schemas.DIVISION_KEY).agg(F.max("game_season_nb").alias("_last"))
-    data = data.join(last, schemas.DIVISION_KEY)
+    data = data.join(last.hint("merge"), schemas.DIVISION_KEY)
     held_out = F.col("game_season_nb") == F.col("_last")
     return _outcomes(_outcome_model(data.where(~held_out)).transform(data.where(held_out)), "label")
 
