@@ -182,3 +182,14 @@ def test_page_folder_as_table_and_stream(spark, scratch):
     for _ in range(2):
         got = J.stream_page_folder(spark, folder, out).select("page_id", "html", "bytes").collect()
         assert sorted(map(tuple, got)) == rows(7, 8, 9)
+
+
+def test_small_page_files_share_tasks(spark, scratch):
+    folder = os.path.join(scratch, "many +é%20")
+    os.makedirs(folder)
+    for i in range(600):
+        with open(os.path.join(folder, f"a+b %é {i}.html"), "w") as out:
+            out.write("x" * (i % 3))
+    pages = page_folder(spark, folder)
+    assert sorted(map(tuple, pages.collect())) == [(i, "x" * (i % 3), i % 3) for i in range(600)]
+    assert pages.where("bytes > 0").rdd.getNumPartitions() <= 2 * spark.sparkContext.defaultParallelism

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 # Fields of Spark's binaryFile source, which a stream has to state.
 FILES = "path string, modificationTime timestamp, length long, content binary"
+FILES_PER_TASK = 1000
 
 
 def _pages(files: DataFrame) -> DataFrame:
@@ -17,8 +18,20 @@ def _pages(files: DataFrame) -> DataFrame:
         F.col("content").cast("string").alias("html"), F.col("length").alias("bytes"))
 
 
-def _files(spark: SparkSession, folder: str) -> DataFrame:
-    return spark.read.format("binaryFile").option("pathGlobFilter", "*.html").load(folder)
+def _files(spark: SparkSession, folder: str) -> tuple[DataFrame, list[str]]:
+    """The files with content, and the paths of all files. Spark alone would read 32 files a task."""
+    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.html").load(folder)
+    joined = spark.sparkContext._jvm.org.apache.hadoop.util.StringUtils.join(  # one call, not one a file
+        "\n", files._jdf.inputFiles())
+    paths = joined.split("\n") if joined else []
+    return files.coalesce(max(len(paths) // FILES_PER_TASK, spark.sparkContext.defaultParallelism)), paths
+
+
+def _empty(files: DataFrame, paths: list[str]) -> DataFrame:
+    names = [(unquote(f.rsplit("/", 1)[1]),) for f in paths]
+    read = files.select(F.regexp_extract("path", "([^/]+)$", 1).alias("path"))
+    empty = files.sparkSession.createDataFrame(names, "path string").join(read, "path", "left_anti")
+    return _pages(empty.select("path", F.lit(b"").alias("content"), F.lit(0).cast("long").alias("length")))
 
 
 def empty_pages(spark: SparkSession, folder: str) -> DataFrame:
@@ -26,11 +39,7 @@ def empty_pages(spark: SparkSession, folder: str) -> DataFrame:
 
     They are the listed names without a row. Only names and sizes are compared; no text is read.
     """
-    files = _files(spark, folder)
-    names = [(unquote(f.rsplit("/", 1)[1]),) for f in files.inputFiles()]
-    read = files.select(F.regexp_extract("path", "([^/]+)$", 1).alias("path"))
-    empty = spark.createDataFrame(names, "path string").join(read, "path", "left_anti")
-    return _pages(empty.select("path", F.lit(b"").alias("content"), F.lit(0).cast("long").alias("length")))
+    return _empty(*_files(spark, folder))
 
 
 def page_folder(spark: SparkSession, folder: str) -> DataFrame:
@@ -39,7 +48,8 @@ def page_folder(spark: SparkSession, folder: str) -> DataFrame:
     The text is the file's whole content, unchanged; an empty file gives the empty text. A
     name that doesn't end in a number gives a null page_id. Other files are ignored.
     """
-    return _pages(_files(spark, folder)).unionByName(empty_pages(spark, folder))
+    files, paths = _files(spark, folder)
+    return _pages(files).unionByName(_empty(files, paths))
 
 
 def page_folder_stream(spark: SparkSession, folder: str, files_per_batch: int = 100_000) -> DataFrame:
