@@ -213,11 +213,15 @@ def sample_pages_for_review(spark, tables_dir, fraction: float = 0.01, seed: int
     return chosen.select(*cols).unionByName(first_pages.select(*cols)).dropDuplicates(["page_id"])
 
 
+def _pages_of_repeated_urls(pages: DataFrame, filter_buckets: int) -> DataFrame:
+    """The pages whose url comes several times, and a few others."""
+    repeated = pages.groupBy("url").count().where("count > 1")
+    return likely_rows(pages, repeated, ["url"], filter_buckets)
+
+
 def page_refetch_changes(spark, tables_dir, filter_buckets: int = 4096):
     """For urls fetched more than once: did a later fetch change the stored values?"""
-    pages = S.match_pages(spark, tables_dir)
-    repeated = pages.groupBy("url").count().where("count > 1")
-    pages = likely_rows(pages, repeated, ["url"], filter_buckets)
+    pages = _pages_of_repeated_urls(S.match_pages(spark, tables_dir), filter_buckets)
     parsed = P.with_keys(P.with_validation(P.page_rows(pages, P.FULL_CONTEXT)))
     stored_values = F.when(F.col("reason").isNull(), F.struct(
         *[c for c in P.games_columns()], *P.bonus_counter_columns()))
