@@ -103,3 +103,13 @@ def test_signatures_estimate_similarity_better_than_chance_alone():
 def test_shingles_of_short_and_empty_texts():
     assert [len(s) for s in shingle_sets([b"", b" \n", b"a", b"a b c d", b"a b c d e", b"a " * 9])
             ] == [0, 0, 1, 1, 1, 1]
+
+
+def test_filter_keeps_wanted_band_keys(spark):
+    from touchline.functions.filters import likely_rows
+
+    rows = spark.range(1000).selectExpr("id", "id % 100 AS bucket")
+    wanted = spark.range(3).selectExpr("id AS bucket")
+    left = [(r.id, r.bucket) for r in likely_rows(rows, wanted, ["bucket"]).collect()]
+    assert all(i % 100 == b for i, b in left)
+    assert {i for i in range(1000) if i % 100 < 3} <= {i for i, _ in left} and len(left) < 100

@@ -18,13 +18,13 @@ def mark_likely(rows: DataFrame, keys: DataFrame, columns: list[str], mark: str,
     """
     bit = F.pmod(F.xxhash64(*columns), F.lit(bitmaps * BITMAP_BITS))
     found = keys.select(bit.alias("bit")) \
-        .groupBy(F.bitmap_bucket_number(F.col("bit")).alias("bucket")) \
+        .groupBy(F.bitmap_bucket_number(F.col("bit")).alias("_bitmap")) \
         .agg(F.bitmap_construct_agg(F.bitmap_bit_position(F.col("bit"))).alias("bitmap"))
     position = F.bitmap_bit_position(bit).cast("int")
     byte = F.conv(F.hex(F.substr("bitmap", F.floor(position / 8).cast("int") + 1, F.lit(1))), 16, 10)
     is_set = F.getbit(byte.cast("int"), position % 8) == 1
-    return rows.withColumn("bucket", F.bitmap_bucket_number(bit)) \
-        .join(F.broadcast(found), "bucket", "left") \
+    return rows.withColumn("_bitmap", F.bitmap_bucket_number(bit)) \
+        .join(F.broadcast(found), "_bitmap", "left") \
         .select(*rows.columns, F.coalesce(is_set, F.lit(False)).alias(mark))
 
 

@@ -198,14 +198,16 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     repeated = staged(sketches.where(F.col("doc_id").isNotNull()).groupBy("doc_id").count()
                       .where("count > 1").select("doc_id"), "repeated_ids")
     members = classes.select("id", "digest", "n_shingles", F.explode("bands").alias("bucket"))
+    # most band keys have one class: only ids move until those are left out
+    shared = staged(
+        members.groupBy("bucket").agg(F.min("id").alias("low"), F.max("id").alias("high"))
+        .where(F.col("low") != F.col("high")).select("bucket"), "shared_bands")
+    members = staged(likely_rows(members, shared, ["bucket"]).join(shared, "bucket"), "members")
     buckets = staged(
-        members.groupBy("bucket").agg(F.min(F.struct("id", "digest", "n_shingles")).alias("first"),
-                                      F.max("id").alias("last"))
-        .where(F.col("first.id") != F.col("last"))
+        members.groupBy("bucket").agg(F.min(F.struct("id", "digest", "n_shingles")).alias("first"))
         .select("bucket", F.col("first.id").alias("first"),
                 F.col("first.digest").alias("first_digest"),
                 F.col("first.n_shingles").alias("first_shingles")), "buckets")
-    members = staged(members.join(buckets.select("bucket"), "bucket"), "members")
     wanted = members.select(F.col("id").alias("doc_id")).distinct()
     sets = staged(likely_rows(rows, wanted, ["doc_id"]).join(wanted, "doc_id", "left_semi")
                   .mapInArrow(sets_of, "digest binary, shingles array<bigint>"), "shingle_sets")
